@@ -8,18 +8,20 @@ read back from storage, which also cuts the lineage of everything before it.
 
 from __future__ import annotations
 
-import datetime as dt
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import cohorts, fact as fact_ops, reporting, revenue, risk, rollups, segments
-from tidemark.session import default_output_dir
+from tidemark.operators import analysis, cohorts, fact as fact_ops, lifecycle, quality, reporting, revenue, risk, rollups, segments
+from tidemark.config import DEFAULT_AS_OF
+from tidemark.operators.catalogue import read_catalogue
+from tidemark.session import default_output_dir, ensure_checkpoint_dir
 from tidemark.sources.readers import read_source, read_sources
 from tidemark.sources.schemas import CORE_SOURCES
 from tidemark.sources.writers import write_table
 
 
 def _out(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
+    ensure_checkpoint_dir(spark)
     return (output_dir or default_output_dir(spark, source_dir)).rstrip("/")
 
 
@@ -210,5 +212,162 @@ def risk_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting.risk_digest(_watchlist(spark, source_dir))
 
 
-def _date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+# -- subscription lifecycle -----------------------------------------------------------------------
+
+
+def _catalogue(spark: SparkSession, source_dir: str):
+    return read_catalogue(read_source(spark, source_dir, "plans"))
+
+
+def _lifecycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return lifecycle.subscription_lifecycle(read_source(spark, source_dir, "contracts"), _catalogue(spark, source_dir), as_of)
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["customers", "subscriptions"])
+    return lifecycle.customer_profile(src["customers"], src["subscriptions"])
+
+
+def subscription_lifecycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _lifecycle(spark, source_dir, as_of)
+
+
+def subscription_months(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return lifecycle.subscription_months(read_source(spark, source_dir, "subscriptions"), as_of)
+
+
+def plan_schedule(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return lifecycle.plan_schedule(read_source(spark, source_dir, "subscriptions"), _catalogue(spark, source_dir), as_of)
+
+
+def subscription_days(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, from_date="2023-01-01", to_date=None
+) -> DataFrame:
+    src = read_sources(spark, source_dir, ["subscriptions", "customers"])
+    return lifecycle.subscription_days(
+        src["subscriptions"], src["customers"], _catalogue(spark, source_dir), as_of, from_date, to_date
+    )
+
+
+def billing_ledger(spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build the expected ledger and publish it in the billing-events layout."""
+    src = read_sources(spark, source_dir, ["subscriptions", "payment_attempts"])
+    ledger = lifecycle.billing_ledger(src["subscriptions"], _catalogue(spark, source_dir), src["payment_attempts"], as_of)
+    path = f"{_out(spark, source_dir, output_dir)}/billing_ledger"
+    write_table(ledger, path)
+    return spark.read.parquet(path).select(*lifecycle.LEDGER_COLUMNS)
+
+
+def subscription_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merge contract-derived state into the published subscriptions table.
+
+    The target is the published table when one exists, else the raw subscriptions.
+    The merged result is checkpointed before it replaces the target, so the write
+    never reads the files it overwrites.
+    """
+    path = f"{_out(spark, source_dir, output_dir)}/subscriptions"
+    src = read_sources(spark, source_dir, ["subscriptions", "customers"])
+    try:
+        target = spark.read.parquet(path).select(*lifecycle.SUBSCRIPTION_COLUMNS)
+    except AnalysisException:  # no published table yet: start from the raw feed
+        target = src["subscriptions"]
+    merged = lifecycle.subscription_upsert(target, src["customers"], _lifecycle(spark, source_dir, as_of))
+    write_table(merged.checkpoint(), path)
+    return spark.read.parquet(path).select(*lifecycle.SUBSCRIPTION_COLUMNS)
+
+
+def contract_subscription_drift(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return lifecycle.contract_subscription_drift(
+        _lifecycle(spark, source_dir, as_of), read_source(spark, source_dir, "subscriptions")
+    )
+
+
+def plan_migration_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.plan_migration_matrix(read_source(spark, source_dir, "subscriptions"), _catalogue(spark, source_dir))
+
+
+# -- data quality -------------------------------------------------------------------------------
+
+
+def billing_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.billing_event_dedup(read_source(spark, source_dir, "billing_events"))
+
+
+def _validated(spark, source_dir, output_dir, name, validate, source):
+    """Run a validation, publish clean and quarantined rows and the per-rule counts."""
+    src = read_sources(spark, source_dir, [source, "customers"])
+    out = _out(spark, source_dir, output_dir)
+    checked = validate(src[source], src["customers"]).checkpoint()
+    write_table(checked.where("rule IS NULL").drop("rule"), f"{out}/{name}_clean")
+    write_table(checked.where("rule IS NOT NULL"), f"{out}/{name}_quarantine")
+    write_table(quality.rule_counts(checked), f"{out}/{name}_rule_counts")
+    return checked
+
+
+def billing_validation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _validated(spark, source_dir, output_dir, "billing_events", quality.billing_validation, "billing_events")
+
+
+def usage_validation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _validated(spark, source_dir, output_dir, "daily_product_usage", quality.usage_validation, "daily_product_usage")
+
+
+def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_quality_report(read_sources(spark, source_dir, CORE_SOURCES))
+
+
+def orphan_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["billing_events", "daily_product_usage", "support_tickets", "customers"])
+    return quality.orphan_accounts(
+        src["billing_events"], src["daily_product_usage"], src["support_tickets"], src["customers"]
+    )
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str, allowed_delay_days: int = 7) -> DataFrame:
+    src = read_sources(spark, source_dir, ["billing_events", "daily_product_usage"])
+    return quality.late_arrivals_report(src["billing_events"], src["daily_product_usage"], allowed_delay_days)
+
+
+def late_data_restatement(spark: SparkSession, source_dir: str, cutoff="2026-01-01 00:00:00") -> DataFrame:
+    return quality.late_data_restatement(read_source(spark, source_dir, "billing_events"), cutoff)
+
+
+def payment_outcome_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["billing_events", "payment_attempts"])
+    return quality.payment_outcome_reconciliation(src["billing_events"], src["payment_attempts"])
+
+
+# -- operational analyses -----------------------------------------------------------------------
+
+
+def payment_failure_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.payment_failure_rates(read_source(spark, source_dir, "billing_events"))
+
+
+def customer_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.customer_lifetime_revenue(rollups.monthly_billing(read_source(spark, source_dir, "billing_events")))
+
+
+def dunning_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.dunning_recovery(rollups.monthly_billing(read_source(spark, source_dir, "billing_events")))
+
+
+def usage_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["daily_product_usage", "customers"])
+    return analysis.usage_weekday_profile(src["daily_product_usage"], src["customers"])
+
+
+def ticket_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.ticket_mix_monthly(read_source(spark, source_dir, "support_tickets"))
+
+
+def approx_monthly_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.approx_monthly_active_accounts(read_source(spark, source_dir, "daily_product_usage"))
+
+
+def approx_usage_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.approx_usage_percentiles(read_source(spark, source_dir, "daily_product_usage"))
+
+
+def approx_top_api_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.top_api_accounts(read_source(spark, source_dir, "daily_product_usage"))

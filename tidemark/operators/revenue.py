@@ -123,9 +123,9 @@ def revenue_anomalies(kpis: DataFrame, policy: AnomalyPolicy = DEFAULT_ANOMALY)
     """
     everything = Window.partitionBy()
     growth = F.col("mrr_growth_pct").cast("decimal(20,2)")
-    kept = kpis.where(
-        F.col("metric_month") >= F.add_months(F.min("metric_month").over(everything), policy.warmup_months)
-    )
+    kept = kpis.withColumn(
+        "_from", F.add_months(F.min("metric_month").over(everything), policy.warmup_months)
+    ).where(F.col("metric_month") >= F.col("_from"))
     stats = (
         kept.withColumn("_n", F.count(growth).over(everything).cast("decimal(20,0)"))
         .withColumn("_s1", F.sum(growth).over(everything))
