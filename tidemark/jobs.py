@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import analysis, cohorts, fact as fact_ops, lifecycle, quality, reporting, revenue, risk, rollups, segments
 from tidemark.config import DEFAULT_AS_OF
 from tidemark.operators.catalogue import read_catalogue
+from tidemark.plans import catalog, refresh
+from tidemark.plans.catalog import run_sql
 from tidemark.session import default_output_dir, ensure_checkpoint_dir
 from tidemark.sources.readers import read_source, read_sources
 from tidemark.sources.schemas import CORE_SOURCES
@@ -137,7 +139,42 @@ def revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def high_risk_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.high_risk_accounts(build_fact(spark, source_dir))
+    return run_sql(spark, catalog.HIGH_RISK_ACCOUNTS, customer_monthly_metrics=build_fact(spark, source_dir))
+
+
+def monthly_plan_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_sql(spark, catalog.MONTHLY_PLAN_MIX, customer_monthly_metrics=build_fact(spark, source_dir))
+
+
+def regional_health_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_sql(spark, catalog.REGIONAL_HEALTH_SUMMARY, customer_monthly_metrics=build_fact(spark, source_dir))
+
+
+def plan_mix_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_sql(spark, catalog.PLAN_MIX_LISTING, customer_monthly_metrics=build_fact(spark, source_dir))
+
+
+def regional_health_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_sql(spark, catalog.REGIONAL_HEALTH_LISTING, customer_monthly_metrics=build_fact(spark, source_dir))
+
+
+# -- publishing --------------------------------------------------------------------------------
+
+
+def source_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    return refresh.source_load(spark, source_dir, _out(spark, source_dir, output_dir))
+
+
+def analytics_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    return refresh.analytics_refresh(spark, source_dir, _out(spark, source_dir, output_dir))
+
+
+def sql_catalog_publish(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    return refresh.sql_catalog_publish(spark, source_dir, _out(spark, source_dir, output_dir))
+
+
+def analytics_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    return refresh.analytics_report(spark, source_dir, _out(spark, source_dir, output_dir))
 
 
 def latest_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +197,7 @@ def risk_band_steady_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_kpi_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reporting.latest_kpi_snapshot(_kpis(spark, source_dir))
+    return run_sql(spark, catalog.LATEST_KPI_SNAPSHOT, monthly_kpis=_kpis(spark, source_dir))
 
 
 def kpi_trends(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,7 +209,7 @@ def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.cohort_listing(_cohorts(spark, source_dir))
+    return run_sql(spark, catalog.COHORT_LISTING, cohort_retention=_cohorts(spark, source_dir))
 
 
 def cohort_matrix(spark: SparkSession, source_dir: str, max_tenure: int = 41) -> DataFrame:
