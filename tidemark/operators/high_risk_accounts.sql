@@ -1,0 +1,6 @@
+-- Reference result of high_risk_accounts, in DuckDB SQL over the raw tables.
+SELECT customer_id, company_name, region, plan_name, ending_mrr, risk_score, risk_band,
+       payment_failures, high_priority_tickets, avg_csat
+FROM customer_monthly_metrics
+WHERE metric_month = (SELECT MAX(metric_month) FROM customer_monthly_metrics) AND risk_band = 'high'
+ORDER BY risk_score DESC, ending_mrr DESC, customer_id
