@@ -1,0 +1,26 @@
+"""Each query with reference SQL returns exactly what that SQL returns in DuckDB."""
+
+import pytest
+
+from tidemark import jobs
+from tidemark.plans.oracles import oracle_queries
+
+from .compare import duck, normalised
+
+ORACLES = oracle_queries()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_query_matches_reference_sql(spark, data_root, scale, name):
+    folder = f"{data_root}/{scale}"
+    con = duck(folder)
+    expected = con.execute(ORACLES[name]).fetchall()
+    expected_cols = [c[0] for c in con.description]
+    df = getattr(jobs, name)(spark, folder)
+    assert df.columns == expected_cols
+    assert normalised(df.collect()) == normalised(expected)
+
+
+def test_every_reference_names_a_job():
+    assert all(callable(getattr(jobs, n, None)) for n in ORACLES)

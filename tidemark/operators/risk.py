@@ -21,7 +21,11 @@ SNAPSHOT_COLUMNS = [
 ]
 BANDS = ("high", "medium", "low")
 
-RISK_ORDER = [F.desc("risk_score"), F.desc("ending_mrr"), F.asc("customer_id")]
+
+
+def risk_order() -> list:
+    """Riskiest first: score, then MRR, descending; customer id breaks ties."""
+    return [F.desc("risk_score"), F.desc("ending_mrr"), F.asc("customer_id")]
 
 
 def churn_risk_watchlist(fact: DataFrame, top_n: int = 20) -> DataFrame:
@@ -30,19 +34,19 @@ def churn_risk_watchlist(fact: DataFrame, top_n: int = 20) -> DataFrame:
     An ordered limit plans as a top-k (each task keeps only its best ``top_n``), not as
     a full sort.
     """
-    return latest_month_rows(fact).orderBy(*RISK_ORDER).limit(top_n).select(*WATCHLIST_COLUMNS)
+    return latest_month_rows(fact).orderBy(*risk_order()).limit(top_n).select(*WATCHLIST_COLUMNS)
 
 
 def high_risk_accounts(fact: DataFrame) -> DataFrame:
     """Every high-band account of the latest month, riskiest first; no limit."""
     return (
-        latest_month_rows(fact).where(F.col("risk_band") == "high").orderBy(*RISK_ORDER).select(*HIGH_RISK_COLUMNS)
+        latest_month_rows(fact).where(F.col("risk_band") == "high").orderBy(*risk_order()).select(*HIGH_RISK_COLUMNS)
     )
 
 
 def latest_customer_snapshot(fact: DataFrame) -> DataFrame:
     """Every latest-month account with MRR, usage, tickets, failures and risk; riskiest first."""
-    return latest_month_rows(fact).orderBy(*RISK_ORDER).select(*SNAPSHOT_COLUMNS)
+    return latest_month_rows(fact).orderBy(*risk_order()).select(*SNAPSHOT_COLUMNS)
 
 
 def churned_accounts_listing(fact: DataFrame) -> DataFrame:
