@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import analysis, cohorts, fact as fact_ops, lifecycle, quality, reporting, revenue, risk, rollups, segments
 from tidemark.config import DEFAULT_AS_OF
 from tidemark.operators.catalogue import read_catalogue
-from tidemark.plans import catalog, refresh
+from tidemark.plans import catalog, incremental, refresh
 from tidemark.plans.catalog import run_sql
 from tidemark.session import default_output_dir, ensure_checkpoint_dir
 from tidemark.sources.readers import read_source, read_sources
@@ -408,3 +408,24 @@ def approx_usage_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_top_api_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.top_api_accounts(read_source(spark, source_dir, "daily_product_usage"))
+
+
+def incremental_fact_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cuts=None
+) -> DataFrame:
+    """Refresh the stored fact at each cut in turn; return it after the last cut.
+
+    By default the cuts lie 180 and 30 days before the latest arrival and at it, so
+    the final stored fact covers every row.  State is kept below the output folder,
+    so a stopped run resumes where it left off.  The result tables are rebuilt from
+    the stored fact after each refresh that changed it.
+    """
+    sources = read_sources(spark, source_dir, CORE_SOURCES)
+    state = f"{_out(spark, source_dir, output_dir)}/incremental"
+    for cut in cuts if cuts is not None else incremental.default_cuts(sources):
+        if incremental.refresh(spark, sources, state, cut):
+            stored = spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
+            for name, df in refresh.build_outputs(stored).items():
+                write_table(df, f"{state}/{name}")
+    return spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
+

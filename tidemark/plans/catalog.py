@@ -117,7 +117,7 @@ def publish(spark: SparkSession, tables: dict[str, str], database: str, location
     for name, path in tables.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-        if any(c.isPartition for c in spark.catalog.listColumns(name, database)):
+        if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
             spark.catalog.recoverPartitions(f"{database}.{name}")
     current = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)

@@ -23,6 +23,10 @@ def write_table(
     The row count is observed during the write itself, so it costs no second scan.
     """
     obs = Observation("rows_written")
+    if partition_by:
+        # Cluster rows by the partition columns so each task writes few files; adaptive
+        # execution sizes the tasks, splitting a large partition value over several.
+        df = df.hint("rebalance", *partition_by)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic" if replace_partitions_only else "static"
