@@ -429,3 +429,47 @@ def incremental_fact_refresh(
                 write_table(df, f"{state}/{name}")
     return spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
 
+
+# -- predictive jobs ---------------------------------------------------------------------------
+
+
+def churn_model_training(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the churn classifier, save it and return its held-out quality metrics."""
+    from tidemark.operators import models
+
+    fact = build_fact(spark, source_dir).checkpoint()
+    model, metrics = models.train_churn_model(fact)
+    model.write().overwrite().save(f"{_out(spark, source_dir, output_dir)}/churn_model")
+    return metrics
+
+
+def churn_propensity_scoring(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score latest-month accounts with the saved churn model (trained first if absent)."""
+    from pyspark.ml import PipelineModel
+
+    from tidemark.operators import models
+
+    path = f"{_out(spark, source_dir, output_dir)}/churn_model"
+    fact = build_fact(spark, source_dir).checkpoint()
+    try:
+        model = PipelineModel.load(path)
+    except Exception:  # no saved model yet (Spark raises several error types for a missing path)
+        model, _ = models.train_churn_model(fact)
+        model.write().overwrite().save(path)
+    return models.score_latest(fact, model)
+
+
+def customer_usage_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """Behaviour segments of customers and the profile of each."""
+    from tidemark.operators import models
+
+    _, profile = models.customer_usage_clusters(build_fact(spark, source_dir).checkpoint(), k)
+    return profile
+
+
+def mrr_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
+    """Linear-trend forecast of MRR and active accounts for the coming months."""
+    from tidemark.operators import models
+
+    return models.linear_trend_forecast(_kpis(spark, source_dir), horizon)
+
