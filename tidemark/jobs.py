@@ -143,11 +143,19 @@ def high_risk_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_plan_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_sql(spark, catalog.MONTHLY_PLAN_MIX, customer_monthly_metrics=build_fact(spark, source_dir))
+    """Define the saved view ``monthly_plan_mix`` over the fact and return it."""
+    run_sql(spark, catalog.MONTHLY_PLAN_MIX, customer_monthly_metrics=build_fact(spark, source_dir)).createOrReplaceTempView(
+        "monthly_plan_mix"
+    )
+    return spark.table("monthly_plan_mix")
 
 
 def regional_health_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_sql(spark, catalog.REGIONAL_HEALTH_SUMMARY, customer_monthly_metrics=build_fact(spark, source_dir))
+    """Define the saved view ``regional_health_summary`` over the fact and return it."""
+    run_sql(
+        spark, catalog.REGIONAL_HEALTH_SUMMARY, customer_monthly_metrics=build_fact(spark, source_dir)
+    ).createOrReplaceTempView("regional_health_summary")
+    return spark.table("regional_health_summary")
 
 
 def plan_mix_listing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,10 +37,6 @@ def cohort_retention(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def cohort_listing(retention: DataFrame) -> DataFrame:
-    return retention.select(*COHORT_COLUMNS).orderBy("signup_month", "months_since_signup")
-
-
 def cohort_matrix(retention: DataFrame, max_tenure: int = 41) -> DataFrame:
     """Pivot retention to one row per cohort and one column per tenure 0..max_tenure.
 

@@ -130,7 +130,7 @@ def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
             *[F.count(F.col(f"`{c}`")).alias(f"_nn_{i}") for i, c in enumerate(cols)],
             *[F.count_distinct(F.col(f"`{c}`")).alias(f"_nd_{i}") for i, c in enumerate(cols)],
         )
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
+        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows")).withColumn("_one", F.lit(1))
         per_column = F.explode(
             F.array(
                 *[
@@ -144,7 +144,7 @@ def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
             )
         ).alias("p")
         parts.append(
-            stats.crossJoin(distinct_rows).select(
+            stats.withColumn("_one", F.lit(1)).join(distinct_rows, "_one").select(
                 F.lit(name).alias("table_name"),
                 "_rows",
                 (F.col("_rows") - F.col("_distinct_rows")).alias("repeated_rows"),

@@ -14,17 +14,6 @@ from tidemark.functions.text import fixed2, text_or_empty
 NO_ANOMALY_MESSAGE = "No material revenue anomalies were flagged in the current series."
 
 
-def latest_kpi_snapshot(kpis: DataFrame, months: int = 6) -> DataFrame:
-    """The ``months`` most recent months of headline KPIs, newest first."""
-    return (
-        kpis.orderBy(F.desc("metric_month"))
-        .limit(months)
-        .select(
-            "metric_month", "active_customers", "mrr", "arpa", "logo_churn_rate_pct", "net_revenue_retention_pct"
-        )
-    )
-
-
 def kpi_trends(kpis: DataFrame) -> DataFrame:
     return kpis.select(
         "metric_month", "mrr", "collected_revenue", "net_revenue_retention_pct", "logo_churn_rate_pct"
@@ -32,23 +21,18 @@ def kpi_trends(kpis: DataFrame) -> DataFrame:
 
 
 def kpi_scorecard(kpis: DataFrame) -> DataFrame:
-    """Latest month's headline figures and the change in active accounts."""
-    latest_two = kpis.orderBy(F.desc("metric_month")).limit(2)
-    prev = latest_two.select(
-        F.min("metric_month").alias("_prev_month"),
-        F.min_by("active_customers", "metric_month").alias("_prev_active"),
-        F.count(F.lit(1)).alias("_n"),
+    """Latest month's headline figures and the change in active accounts.
+
+    The change comes from a previous-row window over the month series (one row per
+    month), so it is null when there is only one month.
+    """
+    order = Window.orderBy("metric_month")
+    with_change = kpis.withColumn(
+        "active_change", (F.col("active_customers") - F.lag("active_customers").over(order)).cast("bigint")
     )
-    latest = latest_two.orderBy(F.desc("metric_month")).limit(1)
-    return latest.crossJoin(prev).select(
-        "metric_month",
-        "active_customers",
-        F.when(F.col("_n") == 2, F.col("active_customers") - F.col("_prev_active")).cast("bigint").alias("active_change"),
-        "mrr",
-        "mrr_growth_pct",
-        "arpa",
-        "net_revenue_retention_pct",
-        "logo_churn_rate_pct",
+    return with_change.orderBy(F.desc("metric_month")).limit(1).select(
+        "metric_month", "active_customers", "active_change", "mrr", "mrr_growth_pct", "arpa",
+        "net_revenue_retention_pct", "logo_churn_rate_pct",
     )
 
 
@@ -62,10 +46,11 @@ def executive_summary(kpis: DataFrame, region: DataFrame, plan: DataFrame) -> Da
         "metric_month", "active_customers", "mrr", "arpa", "net_revenue_retention_pct",
         "logo_churn_rate_pct", "avg_csat",
     )
-    r = region.select(F.col("region").alias("top_region"), F.col("mrr").alias("top_region_mrr"))
-    p = plan.select(F.col("plan_name").alias("top_plan"), F.col("mrr").alias("top_plan_mrr"))
-    # Each side has at most one row, so these joins cannot fan out.
-    return latest.join(r, F.lit(True), "left").join(p, F.lit(True), "left")
+    one = F.lit(1).alias("_one")
+    r = region.select(one, F.col("region").alias("top_region"), F.col("mrr").alias("top_region_mrr"))
+    p = plan.select(one, F.col("plan_name").alias("top_plan"), F.col("mrr").alias("top_plan_mrr"))
+    # Every side has at most one row, all with the same key, so the joins cannot fan out.
+    return latest.withColumn("_one", F.lit(1)).join(r, "_one", "left").join(p, "_one", "left").drop("_one")
 
 
 def anomaly_listing(anomalies: DataFrame) -> DataFrame:

@@ -11,10 +11,6 @@ WATCHLIST_COLUMNS = [
     "customer_id", "company_name", "region", "plan_name", "ending_mrr", "risk_score", "risk_band",
     "usage_ratio_vs_trailing_3m", "payment_failures", "high_priority_tickets", "avg_csat",
 ]
-HIGH_RISK_COLUMNS = [
-    "customer_id", "company_name", "region", "plan_name", "ending_mrr", "risk_score", "risk_band",
-    "payment_failures", "high_priority_tickets", "avg_csat",
-]
 SNAPSHOT_COLUMNS = [
     "customer_id", "company_name", "region", "plan_name", "ending_mrr", "active_users_avg", "ticket_count",
     "payment_failures", "risk_score", "risk_band",
@@ -37,13 +33,6 @@ def churn_risk_watchlist(fact: DataFrame, top_n: int = 20) -> DataFrame:
     return latest_month_rows(fact).orderBy(*risk_order()).limit(top_n).select(*WATCHLIST_COLUMNS)
 
 
-def high_risk_accounts(fact: DataFrame) -> DataFrame:
-    """Every high-band account of the latest month, riskiest first; no limit."""
-    return (
-        latest_month_rows(fact).where(F.col("risk_band") == "high").orderBy(*risk_order()).select(*HIGH_RISK_COLUMNS)
-    )
-
-
 def latest_customer_snapshot(fact: DataFrame) -> DataFrame:
     """Every latest-month account with MRR, usage, tickets, failures and risk; riskiest first."""
     return latest_month_rows(fact).orderBy(*risk_order()).select(*SNAPSHOT_COLUMNS)

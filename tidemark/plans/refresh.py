@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cohorts, fact as fact_ops, reporting, revenue, risk, segments
-from tidemark.plans.catalog import VIEWS, publish, run_sql
+from tidemark.plans.catalog import VIEWS, publish
 from tidemark.sources.readers import read_sources
 from tidemark.sources.schemas import CORE_SOURCES
 from tidemark.sources.writers import write_table, write_text
@@ -179,8 +179,3 @@ def sql_catalog_publish(spark: SparkSession, source_dir: str, output_dir: str, d
     rows = [(name, "table", int(counts[name])) for name in paths]
     rows += [(view, "view", spark.table(f"`{database}`.`{view}`").count()) for view in VIEWS]
     return _counts_frame(spark, rows, "object_name string, object_type string, row_count bigint")
-
-
-def saved_query(spark: SparkSession, sql: str, fact: DataFrame, **extra: DataFrame) -> DataFrame:
-    """Run a saved query with the fact (and any derived tables) bound by name."""
-    return run_sql(spark, sql, customer_monthly_metrics=fact, **extra)
