@@ -39,8 +39,13 @@ def billing_event_dedup(billing_events: DataFrame) -> DataFrame:
 
 
 def _first_of_group(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """Mark (as ``_kept``) exactly one row per group: the smallest by ``order``, then row id."""
-    keep = rows.groupBy(*group).agg(F.min(F.struct(*order, "_rid"))["_rid"].alias("_rid")).select("_rid")
+    """Mark (as ``_kept``) exactly one row per group: the smallest by ``order``, then row id.
+
+    Without an order the smallest row id is kept, a fixed-width minimum that runs as a
+    hash aggregate.
+    """
+    pick = F.min(F.struct(*order, "_rid"))["_rid"] if order else F.min("_rid")
+    keep = rows.groupBy(*group).agg(pick.alias("_rid")).select("_rid")
     return rows.join(keep.withColumn("_kept", F.lit(True)), "_rid", "left").withColumn(
         "_kept", F.coalesce(F.col("_kept"), F.lit(False))
     )
