@@ -108,3 +108,27 @@ def test_late_restatement_cutoff_filter_reaches_scan(spark, data_root):
     billing = read_source(spark, f"{data_root}/sf0.001", "billing_events")
     plan = _plan(late_data_restatement(billing, dt.datetime(2026, 1, 1)))
     assert "PushedFilters: [IsNotNull(received_at), LessThanOrEqual(received_at" in plan
+
+
+def test_published_outputs_read_back_and_export(spark, data_root, out_dir):
+    from tidemark.sources.readers import load_outputs
+    from tidemark.sources.writers import export_csv
+
+    folder = f"{data_root}/sf0.001"
+    counts = {r.output_name: r.row_count for r in jobs.analytics_refresh(spark, folder, out_dir).collect()}
+    outputs = load_outputs(spark, out_dir)
+    for name in ("monthly_kpis", "cohort_retention", "segment_summary", "churn_risk_watchlist", "revenue_anomalies"):
+        assert outputs[name].count() == counts[name]
+    assert dict(outputs["monthly_kpis"].dtypes)["metric_month"] == "date"
+    kpis = outputs["monthly_kpis"]
+    assert export_csv(kpis, f"{out_dir}/export/monthly_kpis") == kpis.count()
+    back = spark.read.schema(kpis.schema).option("header", True).csv(f"{out_dir}/export/monthly_kpis")
+    assert sorted(back.collect()) == sorted(kpis.collect())
+
+
+def test_closing_mrr_equals_mrr_and_tenure_zero_is_full(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    kpis = jobs.monthly_kpis(spark, folder)
+    assert kpis.where(F.col("closing_mrr") != F.col("mrr")).count() == 0
+    cohorts = jobs.cohort_retention(spark, folder)
+    assert cohorts.where((F.col("months_since_signup") == 0) & (F.col("retention_rate_pct") != 100.0)).count() == 0

@@ -40,8 +40,12 @@ def _kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.monthly_kpis(build_fact(spark, source_dir))
 
 
+def _latest(spark: SparkSession, source_dir: str):
+    return fact_ops.latest_billed_month(read_source(spark, source_dir, "billing_events"))
+
+
 def _segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_summary(build_fact(spark, source_dir))
+    return segments.segment_summary(build_fact(spark, source_dir), latest=_latest(spark, source_dir))
 
 
 def _anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def _cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.churn_risk_watchlist(build_fact(spark, source_dir))
+    return risk.churn_risk_watchlist(build_fact(spark, source_dir), latest=_latest(spark, source_dir))
 
 
 # -- customer-month rollups -------------------------------------------------------------
@@ -186,7 +190,7 @@ def analytics_report(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def latest_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.latest_customer_snapshot(build_fact(spark, source_dir))
+    return risk.latest_customer_snapshot(build_fact(spark, source_dir), latest=_latest(spark, source_dir))
 
 
 def churned_accounts_listing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -149,6 +149,22 @@ def risk_bands(fact: DataFrame) -> DataFrame:
     return fact.select("customer_id", "metric_month", "risk_score", "risk_band")
 
 
-def latest_month_rows(fact: DataFrame) -> DataFrame:
-    """Rows of the fact's latest ``metric_month`` (an uncorrelated scalar subquery)."""
-    return fact.where(F.col("metric_month") == fact.select(F.max("metric_month")).scalar())
+def latest_billed_month(billing_events: DataFrame) -> Column:
+    """The fact's latest month, from billing alone (billing drives the fact).
+
+    An uncorrelated scalar subquery that reads one column of one table, so a query on
+    a lazily built fact does not build the fact a second time to find its last month.
+    """
+    valid = billing_events.where(F.col("customer_id").isNotNull() & F.col("billing_month").isNotNull())
+    return valid.select(F.max(month_start("billing_month"))).scalar()
+
+
+def latest_month_rows(fact: DataFrame, latest: Column | None = None) -> DataFrame:
+    """Rows of the fact's latest ``metric_month``.
+
+    ``latest`` may name that month (see :func:`latest_billed_month`); by default it is
+    a scalar subquery over the fact itself, which is cheap on a stored fact.
+    """
+    if latest is None:
+        latest = fact.select(F.max("metric_month")).scalar()
+    return fact.where(F.col("metric_month") == latest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.fact import latest_month_rows
@@ -24,18 +24,18 @@ def risk_order() -> list:
     return [F.desc("risk_score"), F.desc("ending_mrr"), F.asc("customer_id")]
 
 
-def churn_risk_watchlist(fact: DataFrame, top_n: int = 20) -> DataFrame:
+def churn_risk_watchlist(fact: DataFrame, top_n: int = 20, latest: Column | None = None) -> DataFrame:
     """The ``top_n`` latest-month accounts by risk score, then MRR; any band, active or not.
 
     An ordered limit plans as a top-k (each task keeps only its best ``top_n``), not as
     a full sort.
     """
-    return latest_month_rows(fact).orderBy(*risk_order()).limit(top_n).select(*WATCHLIST_COLUMNS)
+    return latest_month_rows(fact, latest).orderBy(*risk_order()).limit(top_n).select(*WATCHLIST_COLUMNS)
 
 
-def latest_customer_snapshot(fact: DataFrame) -> DataFrame:
+def latest_customer_snapshot(fact: DataFrame, latest: Column | None = None) -> DataFrame:
     """Every latest-month account with MRR, usage, tickets, failures and risk; riskiest first."""
-    return latest_month_rows(fact).orderBy(*risk_order()).select(*SNAPSHOT_COLUMNS)
+    return latest_month_rows(fact, latest).orderBy(*risk_order()).select(*SNAPSHOT_COLUMNS)
 
 
 def churned_accounts_listing(fact: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import mean_half_even
@@ -35,14 +35,14 @@ def segment_history(fact: DataFrame) -> DataFrame:
     )
 
 
-def segment_summary(fact: DataFrame) -> DataFrame:
+def segment_summary(fact: DataFrame, latest: Column | None = None) -> DataFrame:
     """Latest-month summary by plan and region, inactive and churned accounts included.
 
     Listed by MRR, then accounts, descending, then plan and region ascending.
     """
-    latest = latest_month_rows(fact).where(F.col("plan_name").isNotNull() & F.col("region").isNotNull())
+    rows = latest_month_rows(fact, latest).where(F.col("plan_name").isNotNull() & F.col("region").isNotNull())
     return (
-        latest.groupBy("plan_name", "region")
+        rows.groupBy("plan_name", "region")
         .agg(*_segment_aggregates())
         .select(*SEGMENT_COLUMNS)
         .orderBy(F.desc("mrr"), F.desc("active_customers"), "plan_name", "region")

@@ -40,3 +40,10 @@ def write_table(
 def write_text(lines: DataFrame, path: str) -> None:
     """Write a one-column frame of text lines as a single ordered text file."""
     lines.coalesce(1).write.mode("overwrite").text(path)
+
+
+def export_csv(df: DataFrame, path: str) -> int:
+    """Write ``df`` as CSV with a header row, replacing ``path``; returns rows written."""
+    obs = Observation("rows_exported")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(path)
+    return int(obs.get["rows"])
