@@ -8,11 +8,13 @@ read back from storage, which also cuts the lineage of everything before it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import analysis, cohorts, fact as fact_ops, lifecycle, quality, reporting, revenue, risk, rollups, segments
 from tidemark.config import DEFAULT_AS_OF
+from tidemark.operators import analysis, cohorts, fact as fact_ops, lifecycle, quality, reporting, revenue, risk, rollups, segments
 from tidemark.operators.catalogue import read_catalogue
 from tidemark.plans import catalog, incremental, refresh
 from tidemark.plans.catalog import run_sql
@@ -27,6 +29,17 @@ def _out(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
     return (output_dir or default_output_dir(spark, source_dir)).rstrip("/")
 
 
+def _fingerprint(parts) -> str:
+    """Short stable tag of what stored state depends on, so a change starts fresh state."""
+    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:10]
+
+
+def _model_path(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
+    from tidemark.operators.models import CHURN_FEATURES
+
+    return f"{_out(spark, source_dir, output_dir)}/churn_model-{_fingerprint(CHURN_FEATURES)}"
+
+
 def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scored customer-month fact over the five core feeds (lazy, unpublished)."""
     src = read_sources(spark, source_dir, CORE_SOURCES)
@@ -433,7 +446,7 @@ def incremental_fact_refresh(
     the stored fact after each refresh that changed it.
     """
     sources = read_sources(spark, source_dir, CORE_SOURCES)
-    state = f"{_out(spark, source_dir, output_dir)}/incremental"
+    state = f"{_out(spark, source_dir, output_dir)}/incremental-{_fingerprint(fact_ops.FACT_COLUMNS)}"
     for cut in cuts if cuts is not None else incremental.default_cuts(sources):
         if incremental.refresh(spark, sources, state, cut):
             stored = spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
@@ -451,7 +464,7 @@ def churn_model_training(spark: SparkSession, source_dir: str, output_dir: str |
 
     fact = build_fact(spark, source_dir).checkpoint()
     model, metrics = models.train_churn_model(fact)
-    model.write().overwrite().save(f"{_out(spark, source_dir, output_dir)}/churn_model")
+    model.write().overwrite().save(_model_path(spark, source_dir, output_dir))
     return metrics
 
 
@@ -461,7 +474,7 @@ def churn_propensity_scoring(spark: SparkSession, source_dir: str, output_dir: s
 
     from tidemark.operators import models
 
-    path = f"{_out(spark, source_dir, output_dir)}/churn_model"
+    path = _model_path(spark, source_dir, output_dir)
     fact = build_fact(spark, source_dir).checkpoint()
     try:
         model = PipelineModel.load(path)

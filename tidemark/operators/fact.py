@@ -90,7 +90,7 @@ def with_risk(df: DataFrame, policy: RiskPolicy = DEFAULT_RISK) -> DataFrame:
         F.col("contraction_mrr"),
         policy,
     )
-    return df.withColumn("risk_score", score).withColumn("risk_band", risk_band_expr(F.col("risk_score"), policy))
+    return df.withColumns({"risk_score": score, "risk_band": risk_band_expr(score, policy)})
 
 
 def assemble_fact(
@@ -116,8 +116,12 @@ def assemble_fact(
         .join(cust, "customer_id", "left")
         .join(subs, "customer_id", "left")
         .fillna(FILL_DEFAULTS)
-        .withColumn("signup_month", month_start("signup_date"))
-        .withColumn("months_since_signup", calendar_month_diff("metric_month", "signup_month"))
+        .withColumns(
+            {
+                "signup_month": month_start("signup_date"),
+                "months_since_signup": calendar_month_diff("metric_month", month_start("signup_date")),
+            }
+        )
     )
     return with_risk(fact, policy).select(*FACT_COLUMNS)
 

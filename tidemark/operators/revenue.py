@@ -97,21 +97,20 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
     )
     order = Window.orderBy("metric_month")
     first = F.col("prior_month_mrr").isNull()
-    return (
-        per_month.withColumn("prior_month_mrr", F.lag("mrr").over(order))
-        .withColumn("prior_month_active", F.lag("active_customers").over(order))
-        .withColumn("arpa", ratio_half_even(F.col("mrr"), F.col("active_customers"), 2))
-        .withColumn(
-            "mrr_growth_pct",
-            _rate_vs_prior(F.col("mrr") - F.col("prior_month_mrr"), F.col("prior_month_mrr"), first),
-        )
-        .withColumn(
-            "logo_churn_rate_pct",
-            _rate_vs_prior(F.col("churned_customers"), F.col("prior_month_active"), first),
-        )
-        .withColumn("net_revenue_retention_pct", net_revenue_retention())
-        .select(*KPI_COLUMNS)
+    with_prior = per_month.withColumns(
+        {
+            "prior_month_mrr": F.lag("mrr").over(order),
+            "prior_month_active": F.lag("active_customers").over(order),
+        }
     )
+    return with_prior.withColumns(
+        {
+            "arpa": ratio_half_even(F.col("mrr"), F.col("active_customers"), 2),
+            "mrr_growth_pct": _rate_vs_prior(F.col("mrr") - F.col("prior_month_mrr"), F.col("prior_month_mrr"), first),
+            "logo_churn_rate_pct": _rate_vs_prior(F.col("churned_customers"), F.col("prior_month_active"), first),
+            "net_revenue_retention_pct": net_revenue_retention(),
+        }
+    ).select(*KPI_COLUMNS)
 
 
 def revenue_anomalies(kpis: DataFrame, policy: AnomalyPolicy = DEFAULT_ANOMALY) -> DataFrame:

@@ -8,6 +8,7 @@ file whose columns differ in name or type from the declared schema.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,10 @@ def read_sources(
     unknown = [n for n in names if n not in SOURCE_SCHEMAS]
     if unknown:
         raise SourceError(f"unknown sources: {unknown}")
-    opened = {n: _open(spark, source_path(folder, n, fmt), n, fmt) for n in names}
+    # Opening infers each file's schema from its footer; the files are independent, so
+    # they are opened concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        opened = dict(zip(names, pool.map(lambda n: _open(spark, source_path(folder, n, fmt), n, fmt), names)))
     return {n: _conform(df, n) for n, df in opened.items()}
 
 
