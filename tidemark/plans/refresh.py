@@ -120,7 +120,7 @@ def analytics_refresh(spark: SparkSession, source_dir: str, output_dir: str, dat
     Steps: open and check all five inputs (failing before any write), store the
     sources unchanged, write the fact once partitioned by month, derive and write the
     five result tables from the stored fact, define the two saved views, write the
-    report, and count the rows of every output (counted while writing).
+    report, and count the rows of every output (from the written files).
     """
     sources = read_sources(spark, source_dir, CORE_SOURCES)
     store_sources(sources, output_dir)

@@ -7,8 +7,7 @@ replace only the partitions they recompute (dynamic overwrite).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def write_table(
@@ -18,23 +17,22 @@ def write_table(
     fmt: str = "parquet",
     replace_partitions_only: bool = False,
 ) -> int:
-    """Write ``df`` to ``path`` and return the number of rows written.
+    """Write ``df`` to ``path`` and return the number of rows now stored there.
 
-    The row count is observed during the write itself, so it costs no second scan.
+    The count is read back from the written files; for Parquet it comes from the file
+    footers, so it scans no data.
     """
-    obs = Observation("rows_written")
     if partition_by:
         # Cluster rows by the partition columns so each task writes few files; adaptive
         # execution sizes the tasks, splitting a large partition value over several.
         df = df.hint("rebalance", *partition_by)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").option(
+    writer = df.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic" if replace_partitions_only else "static"
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.format(fmt).load(path).count()
 
 
 def write_text(lines: DataFrame, path: str) -> None:
@@ -44,6 +42,5 @@ def write_text(lines: DataFrame, path: str) -> None:
 
 def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header row, replacing ``path``; returns rows written."""
-    obs = Observation("rows_exported")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(path)
-    return int(obs.get["rows"])
+    df.write.mode("overwrite").option("header", True).csv(path)
+    return df.sparkSession.read.option("header", True).csv(path).count()
