@@ -31,9 +31,17 @@ def exact_mean(c: Column | str, scale: int = 6, precision: int = 18, sum_scale:
     double.  Lower ``sum_scale`` for columns whose sums may exceed 10^20.
     """
     value = as_decimal(c, scale, precision)
-    total = F.sum(value).cast(f"decimal(38,{sum_scale})")
-    count = F.count(value).cast("decimal(19,0)")
-    return F.try_divide(total, F.when(count > 0, count))
+    return quotient(F.sum(value), F.count(value), sum_scale)
+
+
+def quotient(total: Column, count: Column, sum_scale: int = 18) -> Column:
+    """``total / count`` as an exact decimal quotient with ``sum_scale`` places; null on 0.
+
+    Used both on live aggregates and on stored sums and counts, so a mean finalised
+    from merged partial sums equals the mean over all rows at once.
+    """
+    count = count.cast("decimal(19,0)")
+    return F.try_divide(total.cast(f"decimal(38,{sum_scale})"), F.when(count > 0, count))
 
 
 def mean_half_even(c: Column | str, places: int, scale: int = 6, precision: int = 18) -> Column:

@@ -446,7 +446,7 @@ def incremental_fact_refresh(
     the stored fact after each refresh that changed it.
     """
     sources = read_sources(spark, source_dir, CORE_SOURCES)
-    state = f"{_out(spark, source_dir, output_dir)}/incremental-{_fingerprint(fact_ops.FACT_COLUMNS)}"
+    state = f"{_out(spark, source_dir, output_dir)}/incremental-{_fingerprint([incremental.STATE_FORMAT, *fact_ops.FACT_COLUMNS])}"
     for cut in cuts if cuts is not None else incremental.default_cuts(sources):
         if incremental.refresh(spark, sources, state, cut):
             stored = spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)

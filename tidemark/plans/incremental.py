@@ -1,99 +1,167 @@
-"""Restartable incremental refresh of the stored customer-month fact.
+"""Restartable incremental maintenance of the stored customer-month fact.
 
 Rows become available when they arrive: billing and usage at ``received_at``,
-tickets at ``opened_at``.  A refresh to cut time T recomputes, from all rows
-available by T, every month of each customer that has a row arriving after the
-previous cut, because a late usage row also moves the trailing ratio of later
-months.  Only the month partitions those customers touch are rewritten (dynamic
-partition overwrite); the cut reached is recorded after the write.  A refresh that
-stops midway is simply run again: it recomputes the same customers from the
-sources, so no row is lost or counted twice, and a cut already reached is a no-op.
+tickets at ``opened_at``.  The state folder keeps, per feed, the mergeable partial
+rollups (decimal sums and counts, the last event's ordering key and values) and
+the fact itself, both partitioned by month.  Applying a delta of newly arrived rows:
+
+1. turns the new rows into partial rollups and merges them into the stored partials
+   of the months they touch; each partial row records the version (cut time or
+   micro-batch) that last changed it, so a rerun skips keys already at this version
+   and never counts a row twice;
+2. rebuilds the fact rows of every customer the new rows mention, from their stored
+   partials (one row per customer-month, not their raw history), because a late usage
+   row also moves the trailing ratio of later months;
+3. replaces the fact's month partitions those customers touch.
+
+The work of a refresh grows with the new rows and the affected customers' months,
+not with the raw history, even for an account that reports all day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import fact as fact_ops
-from tidemark.sources.writers import write_table
+from tidemark.operators import rollups
+from tidemark.sources.writers import stored_table, write_table
 
 ARRIVAL = {"billing_events": "received_at", "daily_product_usage": "received_at", "support_tickets": "opened_at"}
 
+PARTIALS = {
+    "billing_events": (rollups.billing_partials, rollups.merge_billing),
+    "daily_product_usage": (rollups.usage_partials, rollups.merge_usage),
+    "support_tickets": (rollups.ticket_partials, rollups.merge_tickets),
+}
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+# Layout of the state folder; part of the folder name, so a new layout starts fresh state.
+STATE_FORMAT = 2
+
 
 def _ts(value) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def cut_version(cut: dt.datetime) -> int:
+    """A cut time as an increasing integer version (microseconds since 1970)."""
+    return (cut - EPOCH) // dt.timedelta(microseconds=1)
+
+
 def reached_cut(spark: SparkSession, state_dir: str):
     """The latest cut time a refresh has completed, or None."""
-    try:
-        row = spark.read.parquet(f"{state_dir}/progress").agg(F.max("cut").alias("cut")).first()
-    except AnalysisException:
+    progress = stored_table(spark, f"{state_dir}/progress")
+    if progress is None:
         return None
-    return row["cut"] if row else None
+    return progress.agg(F.max("cut").alias("cut")).first()["cut"]
 
 
-def _available(sources: dict[str, DataFrame], cut) -> dict[str, DataFrame]:
-    out = dict(sources)
-    for name, col in ARRIVAL.items():
-        out[name] = sources[name].where(F.col(col) <= _ts(cut))
-    return out
+def merge_partials(stored: DataFrame | None, delta: DataFrame, merge, version: int) -> DataFrame:
+    """New content of the month partitions ``delta`` touches.
 
+    Keys absent from the delta keep their rows; keys already at ``version`` were
+    merged by an earlier attempt and keep theirs too; the rest merge old and new.
+    """
+    if stored is None:
+        return merge(delta).withColumn("version", F.lit(version))
+    cols = delta.columns
+    touched = delta.select("metric_month").distinct()
+    old = stored.join(touched, "metric_month", "left_semi").join(
+        delta.select(*rollups.KEY).distinct().withColumn("_in_delta", F.lit(True)), rollups.KEY, "left"
+    )
+    done = F.col("version") == F.lit(version)
+    keep = old.where(F.col("_in_delta").isNull() | done).select(*cols, "version")
+    applied = old.where(F.col("_in_delta").isNotNull() & done).select(*rollups.KEY)
+    pending_old = old.where(F.col("_in_delta").isNotNull() & ~done).select(*cols)
+    pending_new = delta.join(applied, rollups.KEY, "left_anti").select(*cols)
+    merged = merge(pending_old.unionByName(pending_new)).withColumn("version", F.lit(version))
+    return keep.unionByName(merged)
+
+
+def rebuild_customers(
+    spark: SparkSession, state_dir: str, affected: DataFrame, customers: DataFrame, subscriptions: DataFrame
+) -> DataFrame:
+    """The fact rows of the ``affected`` customers, from their stored partials."""
+    parts = {}
+    for feed in PARTIALS:
+        stored = stored_table(spark, f"{state_dir}/partials/{feed}")
+        if stored is None:
+            stored = PARTIALS[feed][0](spark.createDataFrame([], _feed_schema(feed)))
+        parts[feed] = stored.join(affected, "customer_id", "left_semi").drop("version")
+    return fact_ops.assemble_fact(
+        rollups.finalize_billing(parts["billing_events"]),
+        rollups.usage_trend(rollups.finalize_usage(parts["daily_product_usage"])),
+        rollups.finalize_tickets(parts["support_tickets"]),
+        customers,
+        subscriptions,
+    )
 
-def affected_customers(sources: dict[str, DataFrame], after, upto) -> DataFrame:
-    """Customers with a billing, usage or ticket row arriving in ``(after, upto]``."""
-    parts = []
-    for name, col in ARRIVAL.items():
-        arriving = sources[name].where((F.col(col) > _ts(after)) & (F.col(col) <= _ts(upto)))
-        parts.append(arriving.select("customer_id").where(F.col("customer_id").isNotNull()))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.distinct()
 
+def _feed_schema(feed: str):
+    from tidemark.sources.schemas import SOURCE_SCHEMAS
 
-def fact_for(sources: dict[str, DataFrame], customers_subset: DataFrame | None = None) -> DataFrame:
-    """The fact over ``sources``, optionally only for the customers in ``customers_subset``.
-
-    Each feed is restricted by a semi-join before any rollup, so the work is
-    proportional to the affected customers' rows.
-    """
-    src = dict(sources)
-    if customers_subset is not None:
-        for name in ARRIVAL:
-            src[name] = src[name].join(customers_subset, "customer_id", "left_semi")
-    return fact_ops.customer_monthly_metrics(
-        src["customers"], src["subscriptions"], src["billing_events"], src["daily_product_usage"],
-        src["support_tickets"],
-    )
+    return SOURCE_SCHEMAS[feed]
 
 
 def merge_customers(stored: DataFrame, recomputed: DataFrame, affected: DataFrame) -> DataFrame:
-    """New content of the month partitions touched by ``affected`` customers."""
+    """New content of the fact's month partitions touched by ``affected`` customers."""
     old_rows = stored.join(affected, "customer_id", "left_semi")
     touched = old_rows.select("metric_month").unionByName(recomputed.select("metric_month")).distinct()
     untouched_customers = stored.join(touched, "metric_month", "left_semi").join(affected, "customer_id", "left_anti")
     return untouched_customers.select(*fact_ops.FACT_COLUMNS).unionByName(recomputed.select(*fact_ops.FACT_COLUMNS))
 
 
+def apply_delta(
+    spark: SparkSession,
+    state_dir: str,
+    new_rows: dict[str, DataFrame],
+    version: int,
+    customers: DataFrame,
+    subscriptions: DataFrame,
+) -> DataFrame:
+    """Fold newly arrived rows into the stored partials and fact; return affected customers.
+
+    Safe to rerun with the same rows and version after a stop at any point.
+    """
+    ids = [df.select("customer_id").where(F.col("customer_id").isNotNull()) for df in new_rows.values()]
+    affected = ids[0]
+    for more in ids[1:]:
+        affected = affected.unionByName(more)
+    affected = affected.distinct().checkpoint()
+    for feed, (partial, merge) in PARTIALS.items():
+        rows = new_rows.get(feed)
+        if rows is None or rows.isEmpty():
+            continue
+        path = f"{state_dir}/partials/{feed}"
+        content = merge_partials(stored_table(spark, path), partial(rows), merge, version).checkpoint()
+        write_table(content, path, partition_by=["metric_month"], replace_partitions_only=True)
+    recomputed = rebuild_customers(spark, state_dir, affected, customers, subscriptions)
+    fact_path = f"{state_dir}/customer_monthly_metrics"
+    stored = stored_table(spark, fact_path)
+    if stored is None:
+        write_table(recomputed, fact_path, partition_by=["metric_month"])
+    else:
+        merged = merge_customers(stored.select(*fact_ops.FACT_COLUMNS), recomputed, affected).checkpoint()
+        write_table(merged, fact_path, partition_by=["metric_month"], replace_partitions_only=True)
+    return affected
+
+
 def refresh(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str, cut: dt.datetime) -> bool:
     """Bring the stored fact to ``cut``; returns False when that cut was already reached."""
-    fact_path = f"{state_dir}/customer_monthly_metrics"
     previous = reached_cut(spark, state_dir)
     if previous is not None and cut <= previous:
         return False
-    available = _available(sources, cut)
-    if previous is None:
-        write_table(fact_for(available), fact_path, partition_by=["metric_month"])
-    else:
-        affected = affected_customers(sources, previous, cut).checkpoint()
-        stored = spark.read.parquet(fact_path).select(*fact_ops.FACT_COLUMNS)
-        merged = merge_customers(stored, fact_for(available, affected), affected).checkpoint()
-        write_table(merged, fact_path, partition_by=["metric_month"], replace_partitions_only=True)
+    new_rows = {}
+    for feed, col in ARRIVAL.items():
+        arrived = F.col(col) <= _ts(cut)
+        if previous is not None:
+            arrived = arrived & (F.col(col) > _ts(previous))
+        new_rows[feed] = sources[feed].where(arrived)
+    apply_delta(spark, state_dir, new_rows, cut_version(cut), sources["customers"], sources["subscriptions"])
     spark.createDataFrame([(cut,)], "cut timestamp_ntz").write.mode("append").parquet(f"{state_dir}/progress")
     return True
 

@@ -7,6 +7,7 @@ replace only the partitions they recompute (dynamic overwrite).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -44,3 +45,11 @@ def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header row, replacing ``path``; returns rows written."""
     df.write.mode("overwrite").option("header", True).csv(path)
     return df.sparkSession.read.option("header", True).csv(path).count()
+
+
+def stored_table(spark, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table stored at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException:
+        return None

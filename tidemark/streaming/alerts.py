@@ -1,11 +1,11 @@
 """Live churn-risk alerts from the billing, usage and ticket streams.
 
 The three feeds are read as streams and unioned into one stream of tagged rows.
-Each micro-batch is landed (replacing its own ``batch_id`` partition, so a replay
-is idempotent), then the fact is recomputed from all landed rows for just the
-customers the batch touches, and the alert list is updated for those customers:
-customer-months whose band is now high are raised, those no longer high are
-withdrawn.  Both changes are appended to an event log, partitioned by batch.
+Each micro-batch is folded into the incrementally maintained fact (see
+:mod:`tidemark.plans.incremental`), with the batch id as its version, so a replayed
+batch changes nothing twice.  The alert list after each batch is stored as its own
+snapshot; the batch's raised, withdrawn and rescored alerts are the difference of
+that snapshot and the previous one, so they too come out the same on a replay.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.incremental import fact_for
+from tidemark.plans.incremental import apply_delta
 from tidemark.sources.schemas import BILLING_EVENTS, DAILY_PRODUCT_USAGE, SUPPORT_TICKETS
-from tidemark.streaming.rollups import _stored, read_feed
-from tidemark.sources.writers import write_table
+from tidemark.sources.writers import stored_table
+from tidemark.streaming.rollups import read_feed
 
 FEEDS = {
     "billing_events": BILLING_EVENTS,
@@ -25,6 +25,7 @@ FEEDS = {
     "support_tickets": SUPPORT_TICKETS,
 }
 ALERT_COLUMNS = ["customer_id", "metric_month", "risk_score"]
+ALERT_SCHEMA = "customer_id string, metric_month date, risk_score int"
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
@@ -44,41 +45,46 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _snapshot(spark: SparkSession, base: str, before_batch: int | None = None) -> DataFrame:
+    """The latest stored alert snapshot (or the latest one before ``before_batch``)."""
+    snaps = stored_table(spark, f"{base}/alerts")
+    if snaps is None:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    if before_batch is not None:
+        snaps = snaps.where(F.col("batch_id") < before_batch)
+    latest = snaps.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return snaps.where(F.col("batch_id") == latest).select(*ALERT_COLUMNS)
+
+
 def process_batch(batch: DataFrame, batch_id: int, base: str, customers: DataFrame, subscriptions: DataFrame) -> None:
     spark = batch.sparkSession
-    touched = []
-    for name, schema in FEEDS.items():
-        rows = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+    batch = batch.persist()
+    try:
+        new_rows = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in FEEDS}
+        affected = apply_delta(spark, f"{base}/fact", new_rows, batch_id, customers, subscriptions)
+        previous = _snapshot(spark, base, before_batch=batch_id)
+        fact = stored_table(spark, f"{base}/fact/customer_monthly_metrics")
+        now_high = fact.join(affected, "customer_id", "left_semi").where(F.col("risk_band") == "high").select(*ALERT_COLUMNS)
+        current = previous.join(affected, "customer_id", "left_anti").unionByName(now_high)
+        current.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(f"{base}/landed/{name}")
-        touched.append(rows.select("customer_id").where(F.col("customer_id").isNotNull()))
-    affected = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct().checkpoint()
-    landed = {}
-    for name, schema in FEEDS.items():
-        stored = _stored(spark, f"{base}/landed/{name}")
-        landed[name] = (
-            stored.select(*schema.fieldNames()) if stored is not None else spark.createDataFrame([], schema)
+        ).partitionBy("batch_id").parquet(f"{base}/alerts")
+        snapshot = _snapshot(spark, base)
+        was = previous.join(affected, "customer_id", "left_semi")
+        now = snapshot.join(affected, "customer_id", "left_semi")
+        keys = ["customer_id", "metric_month"]
+        events = (
+            now.join(was, keys, "left_anti").withColumn("change", F.lit("raised"))
+            .unionByName(was.join(now, keys, "left_anti").withColumn("change", F.lit("withdrawn")))
+            .unionByName(now.join(was, keys, "left_semi").join(was, ALERT_COLUMNS, "left_anti").withColumn("change", F.lit("rescored")))
         )
-    sources = {"customers": customers, "subscriptions": subscriptions, **landed}
-    now_high = (
-        fact_for(sources, affected).where(F.col("risk_band") == "high").select(*ALERT_COLUMNS)
-    )
-    alerts_path = f"{base}/alerts"
-    current = _stored(spark, alerts_path)
-    if current is None:
-        current = spark.createDataFrame([], "customer_id string, metric_month date, risk_score int")
-    was_high = current.join(affected, "customer_id", "left_semi")
-    raised = now_high.join(was_high, ALERT_COLUMNS, "left_anti").withColumn("change", F.lit("raised"))
-    withdrawn = was_high.join(now_high, ["customer_id", "metric_month"], "left_anti").withColumn("change", F.lit("withdrawn"))
-    rescored = now_high.join(was_high, ["customer_id", "metric_month"], "left_semi").join(
-        was_high, ALERT_COLUMNS, "left_anti"
-    ).withColumn("change", F.lit("rescored"))
-    raised.unionByName(withdrawn).unionByName(rescored).withColumn("batch_id", F.lit(batch_id)).write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/alert_events")
-    kept = current.join(affected, "customer_id", "left_anti")
-    write_table(kept.unionByName(now_high).checkpoint(), alerts_path)
+        events.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(f"{base}/alert_events")
+    finally:
+        batch.unpersist()
 
 
 def risk_alert_stream(
@@ -101,7 +107,4 @@ def risk_alert_stream(
 
 
 def current_alerts(spark: SparkSession, base: str) -> DataFrame:
-    stored = _stored(spark, f"{base}/alerts")
-    if stored is None:
-        return spark.createDataFrame([], "customer_id string, metric_month date, risk_score int")
-    return stored.select(*ALERT_COLUMNS)
+    return _snapshot(spark, base)
