@@ -9,6 +9,8 @@ a whole, so rerunning after a stop midway leaves the same outputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,23 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return spark.createDataFrame(rows, schema)
 
 
+def write_all(tables: dict[str, DataFrame], paths: dict[str, str], partition_by: dict | None = None) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; return their row counts.
+
+    Each write is its own job submitted from a driver thread, so small writes share
+    the cluster instead of queueing behind each other.
+    """
+    partition_by = partition_by or {}
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        futures = {
+            name: pool.submit(write_table, df, paths[name], partition_by.get(name)) for name, df in tables.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def store_sources(sources: dict[str, DataFrame], output_dir: str) -> dict[str, int]:
     """Store each source exactly as read (no column added or changed); return row counts."""
-    return {name: write_table(df, f"{output_dir}/sources/{name}") for name, df in sources.items()}
+    return write_all(sources, {name: f"{output_dir}/sources/{name}" for name in sources})
 
 
 def source_load(spark: SparkSession, source_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -136,10 +152,9 @@ def analytics_refresh(spark: SparkSession, source_dir: str, output_dir: str, dat
         )
     }
     fact = spark.read.parquet(fact_path).select(*fact_ops.FACT_COLUMNS)
-    paths = {"customer_monthly_metrics": fact_path}
-    for name, df in build_outputs(fact).items():
-        paths[name] = f"{output_dir}/{name}"
-        counts[name] = write_table(df, paths[name])
+    outputs = build_outputs(fact)
+    paths = {"customer_monthly_metrics": fact_path, **{name: f"{output_dir}/{name}" for name in outputs}}
+    counts.update(write_all(outputs, paths))
     stored = {name: spark.read.parquet(p) for name, p in paths.items()}
     publish(spark, paths, database, f"{output_dir}/catalog")
     for view in VIEWS:
@@ -171,10 +186,9 @@ def sql_catalog_publish(spark: SparkSession, source_dir: str, output_dir: str, d
     )
     paths["customer_monthly_metrics"] = fact_path
     fact = spark.read.parquet(fact_path).select(*fact_ops.FACT_COLUMNS)
-    kpis = revenue.monthly_kpis(fact)
-    for name, df in (("monthly_kpis", kpis), ("cohort_retention", cohorts.cohort_retention(fact))):
-        paths[name] = f"{output_dir}/{name}"
-        counts[name] = write_table(df, paths[name])
+    derived = {"monthly_kpis": revenue.monthly_kpis(fact), "cohort_retention": cohorts.cohort_retention(fact)}
+    paths.update({name: f"{output_dir}/{name}" for name in derived})
+    counts.update(write_all(derived, paths))
     publish(spark, paths, database, f"{output_dir}/catalog")
     rows = [(name, "table", int(counts[name])) for name in paths]
     rows += [(view, "view", spark.table(f"`{database}`.`{view}`").count()) for view in VIEWS]
