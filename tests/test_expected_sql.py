@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what that SQL returns in DuckDB."""
+"""Each query with expected-result SQL returns exactly what that SQL returns in DuckDB."""
 
 import pytest
 

@@ -1,4 +1,4 @@
--- Reference result of anomaly_digest, in DuckDB SQL over the raw tables.
+-- Expected result of anomaly_digest, stated in DuckDB SQL over the raw tables.
 SELECT metric_month,
        strftime(metric_month, '%Y-%m-%d') || ': MRR growth ' || COALESCE(CAST(CAST(round_even(CAST(mrr_growth_pct AS DECIMAL(38,12)), 2) AS DECIMAL(38,2)) AS VARCHAR), 'n/a')
        || '%, logo churn ' || COALESCE(CAST(CAST(round_even(CAST(logo_churn_rate_pct AS DECIMAL(38,12)), 2) AS DECIMAL(38,2)) AS VARCHAR), 'n/a') || '%, NRR ' || COALESCE(CAST(CAST(round_even(CAST(net_revenue_retention_pct AS DECIMAL(38,12)), 2) AS DECIMAL(38,2)) AS VARCHAR), 'n/a') || '%' AS message

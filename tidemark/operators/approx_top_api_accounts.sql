@@ -1,4 +1,4 @@
--- Reference result of approx_top_api_accounts, in DuckDB SQL over the raw tables.
+-- Expected result of approx_top_api_accounts, stated in DuckDB SQL over the raw tables.
 SELECT metric_month, CAST(rnk AS INTEGER) AS rank, customer_id, CAST(calls AS DOUBLE) AS api_calls_estimate
 FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY metric_month ORDER BY calls DESC, customer_id) AS rnk

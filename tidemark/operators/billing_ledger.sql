@@ -1,4 +1,4 @@
--- Reference result of billing_ledger, in DuckDB SQL over the raw tables.
+-- Expected result of billing_ledger, stated in DuckDB SQL over the raw tables.
 WITH m AS (
     SELECT ps.customer_id, ps.metric_month, ps.plan_name, s.status, s.end_date, p.monthly_price AS price,
            a.failed, a.day_offset

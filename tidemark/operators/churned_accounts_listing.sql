@@ -1,4 +1,4 @@
--- Reference result of churned_accounts_listing, in DuckDB SQL over the raw tables.
+-- Expected result of churned_accounts_listing, stated in DuckDB SQL over the raw tables.
 SELECT customer_id, metric_month, company_name, region, plan_name, mrr_before AS lost_mrr,
        months_since_signup, risk_score
 FROM customer_monthly_metrics

@@ -1,2 +1,2 @@
--- Reference result of cohort_listing, in DuckDB SQL over the raw tables.
+-- Expected result of cohort_listing, stated in DuckDB SQL over the raw tables.
 SELECT * FROM cohort_retention ORDER BY signup_month, months_since_signup

@@ -1,4 +1,4 @@
--- Reference result of cohort_matrix, in DuckDB SQL over the raw tables.
+-- Expected result of cohort_matrix, stated in DuckDB SQL over the raw tables.
 SELECT strftime(signup_month, '%Y-%m') AS cohort_label,
        MAX(CASE WHEN months_since_signup = 0 THEN retention_rate_pct END) AS tenure_0,
        MAX(CASE WHEN months_since_signup = 1 THEN retention_rate_pct END) AS tenure_1,

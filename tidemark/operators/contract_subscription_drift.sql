@@ -1,4 +1,4 @@
--- Reference result of contract_subscription_drift, in DuckDB SQL over the raw tables.
+-- Expected result of contract_subscription_drift, stated in DuckDB SQL over the raw tables.
 WITH c AS (
     SELECT customer_id, arg_max(status, contract_id) AS status, arg_max(end_date, contract_id) AS end_date,
            arg_max(current_plan, contract_id) AS current_plan

@@ -1,4 +1,4 @@
--- Reference result of customer_lifetime_revenue, in DuckDB SQL over the raw tables.
+-- Expected result of customer_lifetime_revenue, stated in DuckDB SQL over the raw tables.
 SELECT customer_id, MIN(metric_month) AS first_billing_month, MAX(metric_month) AS last_billing_month,
        COUNT(*) AS months_billed,
        CAST(SUM(invoice_amount) AS DECIMAL(18,2)) AS lifetime_invoiced,

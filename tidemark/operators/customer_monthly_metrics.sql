@@ -1,4 +1,4 @@
--- Reference result of customer_monthly_metrics, in DuckDB SQL over the raw tables.
+-- Expected result of customer_monthly_metrics, stated in DuckDB SQL over the raw tables.
 SELECT *,
        CASE WHEN risk_score >= 55 THEN 'high' WHEN risk_score >= 30 THEN 'medium' ELSE 'low' END AS risk_band
 FROM (

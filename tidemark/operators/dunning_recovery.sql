@@ -1,4 +1,4 @@
--- Reference result of dunning_recovery, in DuckDB SQL over the raw tables.
+-- Expected result of dunning_recovery, stated in DuckDB SQL over the raw tables.
 SELECT metric_month, failed_accounts, recovered_next_month, churned_next_month,
        CAST(round_even((CAST(((CAST(recovered_next_month AS HUGEINT)) * 100) * 1000000000000000000::HUGEINT // NULLIF(CAST(failed_accounts AS HUGEINT), 0) AS DECIMAL(38,0)) * 0.000000000000000001::DECIMAL(19,18)), 2) AS DOUBLE) AS recovery_rate_pct
 FROM (

@@ -1,4 +1,4 @@
--- Reference result of high_risk_accounts, in DuckDB SQL over the raw tables.
+-- Expected result of high_risk_accounts, stated in DuckDB SQL over the raw tables.
 SELECT customer_id, company_name, region, plan_name, ending_mrr, risk_score, risk_band,
        payment_failures, high_priority_tickets, avg_csat
 FROM customer_monthly_metrics

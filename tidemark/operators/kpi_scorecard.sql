@@ -1,4 +1,4 @@
--- Reference result of kpi_scorecard, in DuckDB SQL over the raw tables.
+-- Expected result of kpi_scorecard, stated in DuckDB SQL over the raw tables.
 SELECT metric_month, active_customers, active_change, mrr, mrr_growth_pct, arpa,
        net_revenue_retention_pct, logo_churn_rate_pct
 FROM (

@@ -1,4 +1,4 @@
--- Reference result of late_arrivals_report, in DuckDB SQL over the raw tables.
+-- Expected result of late_arrivals_report, stated in DuckDB SQL over the raw tables.
 SELECT source_table, metric_month, row_count, late_rows, max_delay_days,
        CAST(round_even((CAST(((CAST(late_rows AS HUGEINT)) * 100) * 1000000000000000000::HUGEINT // NULLIF(CAST(row_count AS HUGEINT), 0) AS DECIMAL(38,0)) * 0.000000000000000001::DECIMAL(19,18)), 2) AS DOUBLE) AS late_share_pct
 FROM (

@@ -1,4 +1,4 @@
--- Reference result of late_data_restatement, in DuckDB SQL over the raw tables.
+-- Expected result of late_data_restatement, stated in DuckDB SQL over the raw tables.
 WITH now_r AS (
     SELECT customer_id, CAST(date_trunc('month', billing_month) AS DATE) AS metric_month,
            arg_max(plan_name, strftime(event_date, '%Y%m%d') || event_id) FILTER (WHERE plan_name IS NOT NULL) AS plan_name,

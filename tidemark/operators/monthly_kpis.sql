@@ -1,4 +1,4 @@
--- Reference result of monthly_kpis, in DuckDB SQL over the raw tables.
+-- Expected result of monthly_kpis, stated in DuckDB SQL over the raw tables.
 SELECT metric_month, active_customers, mrr, collected_revenue, churned_customers, payment_failures,
        avg_csat, avg_feature_adoption, CASE WHEN active_customers = 0 THEN NULL ELSE CAST(round_even((CAST(((CAST((mrr) * 100 AS HUGEINT))) * 1000000000000000000::HUGEINT // NULLIF(CAST(active_customers AS HUGEINT) * 100, 0) AS DECIMAL(38,0)) * 0.000000000000000001::DECIMAL(19,18)), 2) AS DOUBLE) END AS arpa, prior_month_mrr, CASE WHEN prior_month_mrr IS NULL THEN 0.0 WHEN mrr - prior_month_mrr = 0 AND prior_month_mrr = 0 THEN 0.0 WHEN prior_month_mrr = 0 THEN NULL ELSE CAST(round_even((CAST(((CAST((mrr - prior_month_mrr) * 100 AS HUGEINT)) * 100) * 1000000000000000000::HUGEINT // NULLIF(CAST((prior_month_mrr) * 100 AS HUGEINT), 0) AS DECIMAL(38,0)) * 0.000000000000000001::DECIMAL(19,18)), 2) AS DOUBLE) END AS mrr_growth_pct,
        prior_month_active, CASE WHEN prior_month_active IS NULL THEN 0.0 WHEN churned_customers = 0 AND prior_month_active = 0 THEN 0.0 WHEN prior_month_active = 0 THEN NULL ELSE CAST(round_even((CAST(((CAST(churned_customers AS HUGEINT)) * 100) * 1000000000000000000::HUGEINT // NULLIF(CAST(prior_month_active AS HUGEINT), 0) AS DECIMAL(38,0)) * 0.000000000000000001::DECIMAL(19,18)), 2) AS DOUBLE) END AS logo_churn_rate_pct,

@@ -1,4 +1,4 @@
--- Reference result of monthly_tickets, in DuckDB SQL over the raw tables.
+-- Expected result of monthly_tickets, stated in DuckDB SQL over the raw tables.
 SELECT customer_id,
        CAST(date_trunc('month', opened_at) AS DATE) AS metric_month,
        COUNT(ticket_id) AS ticket_count,

@@ -1,4 +1,4 @@
--- Reference result of monthly_usage, in DuckDB SQL over the raw tables.
+-- Expected result of monthly_usage, stated in DuckDB SQL over the raw tables.
 SELECT customer_id,
        CAST(date_trunc('month', usage_date) AS DATE) AS metric_month,
        CAST(SUM(active_users) AS DOUBLE) / NULLIF(COUNT(active_users), 0) AS active_users_avg,

@@ -1,4 +1,4 @@
--- Reference result of orphan_accounts, in DuckDB SQL over the raw tables.
+-- Expected result of orphan_accounts, stated in DuckDB SQL over the raw tables.
 SELECT 'billing_events' AS source_table, customer_id, COUNT(*) AS row_count,
        MIN(event_date) AS first_date, MAX(event_date) AS last_date
 FROM billing_events WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)

@@ -1,4 +1,4 @@
--- Reference result of payment_failure_rates, in DuckDB SQL over the raw tables.
+-- Expected result of payment_failure_rates, stated in DuckDB SQL over the raw tables.
 SELECT metric_month, plan_name, invoices, failures,
        CASE WHEN invoices = 0 THEN NULL
             ELSE CAST(round_even((CAST(((CAST(failures AS HUGEINT)) * 100) * 1000000000000000000::HUGEINT // NULLIF(CAST(invoices AS HUGEINT), 0) AS DECIMAL(38,0)) * 0.000000000000000001::DECIMAL(19,18)), 2) AS DOUBLE) END AS failure_rate_pct,

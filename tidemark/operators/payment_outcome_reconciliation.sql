@@ -1,4 +1,4 @@
--- Reference result of payment_outcome_reconciliation, in DuckDB SQL over the raw tables.
+-- Expected result of payment_outcome_reconciliation, stated in DuckDB SQL over the raw tables.
 SELECT customer_id, billing_month, b.billed_failed, a.attempt_failed,
        CASE WHEN a.attempt_failed IS NULL THEN 'no_attempt'
             WHEN b.billed_failed IS NULL THEN 'no_billing'

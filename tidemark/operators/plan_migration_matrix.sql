@@ -1,4 +1,4 @@
--- Reference result of plan_migration_matrix, in DuckDB SQL over the raw tables.
+-- Expected result of plan_migration_matrix, stated in DuckDB SQL over the raw tables.
 SELECT s.initial_plan, s.current_plan, COUNT(*) AS subscription_count,
        COUNT(*) FILTER (WHERE s.status = 'churned') AS churned,
        CASE WHEN MAX(pi.tier) IS NULL OR MAX(pc.tier) IS NULL THEN 'unknown'

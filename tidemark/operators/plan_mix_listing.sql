@@ -1,2 +1,2 @@
--- Reference result of plan_mix_listing, in DuckDB SQL over the raw tables.
+-- Expected result of plan_mix_listing, stated in DuckDB SQL over the raw tables.
 SELECT * FROM monthly_plan_mix ORDER BY metric_month, mrr DESC, plan_name NULLS LAST

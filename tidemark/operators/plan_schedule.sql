@@ -1,4 +1,4 @@
--- Reference result of plan_schedule, in DuckDB SQL over the raw tables.
+-- Expected result of plan_schedule, stated in DuckDB SQL over the raw tables.
 WITH ladder AS (
     SELECT plan_name, CAST(ROW_NUMBER() OVER (ORDER BY tier, plan_name) AS INTEGER) AS pos
     FROM plans WHERE tier IS NOT NULL AND plan_name IS NOT NULL

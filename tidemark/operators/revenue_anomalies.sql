@@ -1,4 +1,4 @@
--- Reference result of revenue_anomalies, in DuckDB SQL over the raw tables.
+-- Expected result of revenue_anomalies, stated in DuckDB SQL over the raw tables.
 SELECT metric_month, mrr, mrr_growth_pct, logo_churn_rate_pct, net_revenue_retention_pct, growth_z_score, flagged
 FROM (
     SELECT *, (abs(mrr_growth_pct) >= 8 OR abs(growth_z_score) >= 1.4 OR logo_churn_rate_pct >= 6

@@ -1,4 +1,4 @@
--- Reference result of risk_band_transitions, in DuckDB SQL over the raw tables.
+-- Expected result of risk_band_transitions, stated in DuckDB SQL over the raw tables.
 SELECT b.metric_month, a.risk_band AS from_band, b.risk_band AS to_band, COUNT(*) AS customers
 FROM customer_monthly_metrics b
 JOIN customer_monthly_metrics a

@@ -1,4 +1,4 @@
--- Reference result of risk_digest, in DuckDB SQL over the raw tables.
+-- Expected result of risk_digest, stated in DuckDB SQL over the raw tables.
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY risk_score DESC, ending_mrr DESC, customer_id) AS INTEGER) AS rank,
        COALESCE(CAST(customer_id AS VARCHAR), '') || ' | ' || COALESCE(CAST(company_name AS VARCHAR), '') || ' | plan=' || COALESCE(CAST(plan_name AS VARCHAR), '')
        || ' | region=' || COALESCE(CAST(region AS VARCHAR), '') || ' | risk=' || COALESCE(CAST(risk_score AS VARCHAR), '') || ' (' || COALESCE(CAST(risk_band AS VARCHAR), '') || ')'

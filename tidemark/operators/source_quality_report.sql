@@ -1,4 +1,4 @@
--- Reference result of source_quality_report, in DuckDB SQL over the raw tables.
+-- Expected result of source_quality_report, stated in DuckDB SQL over the raw tables.
 SELECT 'customers' AS table_name, 'customer_id' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT(customer_id) AS null_count, COUNT(DISTINCT customer_id) AS distinct_count, ((SELECT COUNT(*) FROM customers) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM customers))) AS repeated_rows FROM customers
 UNION ALL
 SELECT 'customers' AS table_name, 'company_name' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT(company_name) AS null_count, COUNT(DISTINCT company_name) AS distinct_count, ((SELECT COUNT(*) FROM customers) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM customers))) AS repeated_rows FROM customers

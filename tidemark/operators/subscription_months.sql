@@ -1,4 +1,4 @@
--- Reference result of subscription_months, in DuckDB SQL over the raw tables.
+-- Expected result of subscription_months, stated in DuckDB SQL over the raw tables.
 SELECT customer_id, CAST(m AS DATE) AS metric_month,
        CAST(datediff('month', date_trunc('month', signup_date), m) AS INTEGER) AS month_index
 FROM (

@@ -1,4 +1,4 @@
--- Reference result of subscription_upsert, in DuckDB SQL over the raw tables.
+-- Expected result of subscription_upsert, stated in DuckDB SQL over the raw tables.
 WITH l AS (
     SELECT customer_id, arg_max(signup_date, contract_id) AS signup_date, arg_max(end_date, contract_id) AS end_date,
            arg_max(status, contract_id) AS status, arg_max(initial_plan, contract_id) AS initial_plan,

@@ -1,4 +1,4 @@
--- Reference result of ticket_mix_monthly, in DuckDB SQL over the raw tables.
+-- Expected result of ticket_mix_monthly, stated in DuckDB SQL over the raw tables.
 SELECT CAST(date_trunc('month', opened_at) AS DATE) AS metric_month, ticket_category, severity,
        COUNT(*) AS tickets,
        COUNT(*) FILTER (WHERE resolution_hours IS NULL) AS open_tickets,

@@ -1,4 +1,4 @@
--- Reference result of usage_trend, in DuckDB SQL over the raw tables.
+-- Expected result of usage_trend, stated in DuckDB SQL over the raw tables.
 SELECT customer_id, metric_month, active_users_avg, active_users_peak, api_calls_total,
        workflow_runs_total, feature_adoption_avg,
        CASE WHEN active_users_avg IS NULL OR trailing_mean IS NULL OR trailing_mean = 0 THEN NULL

@@ -1,4 +1,4 @@
--- Reference result of usage_validation, in DuckDB SQL over the raw tables.
+-- Expected result of usage_validation, stated in DuckDB SQL over the raw tables.
 SELECT usage_date, customer_id, workspace_id, active_users, api_calls, workflow_runs, feature_adoption_score,
        received_at,
        CASE WHEN NOT known THEN 'unknown_customer'

@@ -1,4 +1,4 @@
--- Reference result of usage_weekday_profile, in DuckDB SQL over the raw tables.
+-- Expected result of usage_weekday_profile, stated in DuckDB SQL over the raw tables.
 SELECT c.company_segment,
        CASE WHEN dayofweek(u.usage_date) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_kind,
        COUNT(*) AS row_count,

@@ -1,4 +1,4 @@
--- Reference result of workspace_usage_rollup, in DuckDB SQL over the raw tables.
+-- Expected result of workspace_usage_rollup, stated in DuckDB SQL over the raw tables.
 SELECT customer_id, workspace_id, CAST(date_trunc('month', usage_date) AS DATE) AS metric_month,
        COUNT(*) AS row_count, COUNT(DISTINCT usage_date) AS active_days,
        MAX(active_users) AS active_users_peak,

@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each ``<name>.sql`` file beside the operator modules states what the query of that
 name returns, over the raw tables registered as views under their own names.  A
-file may read other reference results by name (``FROM monthly_billing``); those
+file may read other expected results by name (``FROM monthly_billing``); those
 are spliced in as common table expressions, so every statement returned here is
 self-contained.  The tests run them in DuckDB and compare with the Spark results.
 """
@@ -33,7 +33,7 @@ def _dependencies(name: str, sql: dict[str, str], seen: list[str]) -> None:
 
 
 def compose(name: str, sql: dict[str, str]) -> str:
-    """The statement for ``name`` with every reference result it reads as a CTE."""
+    """The statement for ``name`` with every expected result it reads as a CTE."""
     deps: list[str] = []
     _dependencies(name, sql, deps)
     body = sql[name]
