@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference rows."""
+"""Helpers to compare Spark results with expected rows."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ ORACLES = oracle_queries()
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_expected_sql(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
     con = duck(folder)
     expected = con.execute(ORACLES[name]).fetchall()
@@ -22,5 +22,5 @@ def test_query_matches_reference_sql(spark, data_root, scale, name):
     assert normalised(df.collect()) == normalised(expected)
 
 
-def test_every_reference_names_a_job():
+def test_every_expected_result_names_a_job():
     assert all(callable(getattr(jobs, n, None)) for n in ORACLES)
