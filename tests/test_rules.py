@@ -1,4 +1,7 @@
-"""Business rules on small hand-built inputs with hand-worked answers."""
+"""Business rules on small hand-built inputs with hand-worked answers.
+
+Every customer, company and event in this file is made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -132,3 +132,16 @@ def test_closing_mrr_equals_mrr_and_tenure_zero_is_full(spark, data_root):
     assert kpis.where(F.col("closing_mrr") != F.col("mrr")).count() == 0
     cohorts = jobs.cohort_retention(spark, folder)
     assert cohorts.where((F.col("months_since_signup") == 0) & (F.col("retention_rate_pct") != 100.0)).count() == 0
+
+
+def test_windows_over_customer_rows_are_partitioned_by_customer(spark, data_root):
+    from tidemark.operators.catalogue import read_catalogue
+    from tidemark.operators.lifecycle import billing_ledger
+
+    folder = f"{data_root}/sf0.001"
+    src = read_sources(spark, folder, ["subscriptions", "plans", "payment_attempts"])
+    ledger = billing_ledger(src["subscriptions"], read_catalogue(src["plans"]), src["payment_attempts"])
+    for df in (jobs.build_fact(spark, folder), ledger):
+        windows = [line for line in _plan(df).splitlines() if "Window [" in line or line.strip().startswith("Window")]
+        assert windows
+        assert all("customer_id" in line for line in windows)
