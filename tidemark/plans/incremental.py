@@ -2,13 +2,14 @@
 
 Rows become available when they arrive: billing and usage at ``received_at``,
 tickets at ``opened_at``.  The state folder keeps, per feed, the mergeable partial
-rollups (decimal sums and counts, the last event's ordering key and values) and
-the fact itself, both partitioned by month.  Applying a delta of newly arrived rows:
-
-1. turns the new rows into partial rollups and merges them into the stored partials
-   of the months they touch; each partial row records the version (cut time or
-   micro-batch) that last changed it, so a rerun skips keys already at this version
-   and never counts a row twice;
+rollups (decimal sums and counts, the last event's ordering key and values),
+partitioned by a customer hash bucket, and the fact itself, partitioned by month.
+Applying a delta of newly arrived rows:
+
+1. turns the new rows into partial rollups and merges them into the stored
+   partials, reading and rewriting only the buckets of the customers they touch;
+   each partial row records the version (cut time or micro-batch) that last changed
+   it, so a rerun skips keys already at this version and never counts a row twice;
 2. rebuilds the fact rows of every customer the new rows mention, from their stored
    partials (one row per customer-month, not their raw history), because a late usage
    row also moves the trailing ratio of later months;
@@ -40,7 +41,20 @@ PARTIALS = {
 EPOCH = dt.datetime(1970, 1, 1)
 
 # Layout of the state folder; part of the folder name, so a new layout starts fresh state.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
+
+# Partial rollups are partitioned by a hash bucket of the customer, because they are
+# only ever read and rewritten for the customers a delta touches.
+BUCKETS = 64
+
+
+def bucket_of(customer_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(customer_id), F.lit(BUCKETS)).cast("int")
+
+
+def _buckets(customers: DataFrame) -> list[int]:
+    """The buckets of ``customers``: at most ``BUCKETS`` integers, so safe to collect."""
+    return sorted(r[0] for r in customers.select(bucket_of(F.col("customer_id")).alias("b")).distinct().collect())
 
 
 def _ts(value) -> F.Column:
@@ -61,37 +75,48 @@ def reached_cut(spark: SparkSession, state_dir: str):
 
 
 def merge_partials(stored: DataFrame | None, delta: DataFrame, merge, version: int) -> DataFrame:
-    """New content of the month partitions ``delta`` touches.
+    """New content of the customer buckets ``delta`` touches.
 
     Keys absent from the delta keep their rows; keys already at ``version`` were
     merged by an earlier attempt and keep theirs too; the rest merge old and new.
     """
+    delta = delta.withColumn("bucket", bucket_of(F.col("customer_id")))
     if stored is None:
-        return merge(delta).withColumn("version", F.lit(version))
-    cols = delta.columns
-    touched = delta.select("metric_month").distinct()
-    old = stored.join(touched, "metric_month", "left_semi").join(
+        return merge(delta.drop("bucket")).withColumns({"version": F.lit(version), "bucket": bucket_of(F.col("customer_id"))})
+    cols = [c for c in delta.columns if c != "bucket"]
+    old = stored.where(F.col("bucket").isin(_buckets(delta))).join(
         delta.select(*rollups.KEY).distinct().withColumn("_in_delta", F.lit(True)), rollups.KEY, "left"
     )
     done = F.col("version") == F.lit(version)
-    keep = old.where(F.col("_in_delta").isNull() | done).select(*cols, "version")
+    keep = old.where(F.col("_in_delta").isNull() | done).select(*cols, "version", "bucket")
     applied = old.where(F.col("_in_delta").isNotNull() & done).select(*rollups.KEY)
     pending_old = old.where(F.col("_in_delta").isNotNull() & ~done).select(*cols)
     pending_new = delta.join(applied, rollups.KEY, "left_anti").select(*cols)
-    merged = merge(pending_old.unionByName(pending_new)).withColumn("version", F.lit(version))
+    merged = merge(pending_old.unionByName(pending_new)).withColumns(
+        {"version": F.lit(version), "bucket": bucket_of(F.col("customer_id"))}
+    )
     return keep.unionByName(merged)
 
 
 def rebuild_customers(
     spark: SparkSession, state_dir: str, affected: DataFrame, customers: DataFrame, subscriptions: DataFrame
 ) -> DataFrame:
-    """The fact rows of the ``affected`` customers, from their stored partials."""
+    """The fact rows of the ``affected`` customers, from their stored partials.
+
+    Only the affected customers' buckets are read (partition pruning on a literal list).
+    """
+    buckets = _buckets(affected)
     parts = {}
     for feed in PARTIALS:
         stored = stored_table(spark, f"{state_dir}/partials/{feed}")
         if stored is None:
-            stored = PARTIALS[feed][0](spark.createDataFrame([], _feed_schema(feed)))
-        parts[feed] = stored.join(affected, "customer_id", "left_semi").drop("version")
+            parts[feed] = PARTIALS[feed][0](spark.createDataFrame([], _feed_schema(feed)))
+            continue
+        parts[feed] = (
+            stored.where(F.col("bucket").isin(buckets))
+            .join(affected, "customer_id", "left_semi")
+            .drop("version", "bucket")
+        )
     return fact_ops.assemble_fact(
         rollups.finalize_billing(parts["billing_events"]),
         rollups.usage_trend(rollups.finalize_usage(parts["daily_product_usage"])),
@@ -138,7 +163,7 @@ def apply_delta(
             continue
         path = f"{state_dir}/partials/{feed}"
         content = merge_partials(stored_table(spark, path), partial(rows), merge, version).checkpoint()
-        write_table(content, path, partition_by=["metric_month"], replace_partitions_only=True)
+        write_table(content, path, partition_by=["bucket"], replace_partitions_only=True)
     recomputed = rebuild_customers(spark, state_dir, affected, customers, subscriptions)
     fact_path = f"{state_dir}/customer_monthly_metrics"
     stored = stored_table(spark, fact_path)
