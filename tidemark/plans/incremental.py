@@ -13,7 +13,8 @@ Applying a delta of newly arrived rows:
 2. rebuilds the fact rows of every customer the new rows mention, from their stored
    partials (one row per customer-month, not their raw history), because a late usage
    row also moves the trailing ratio of later months;
-3. replaces the fact's month partitions those customers touch.
+3. compares the rebuilt rows with the stored ones and replaces only the month
+   partitions where a row changed.
 
 The work of a refresh grows with the new rows and the affected customers' months,
 not with the raw history, even for an account that reports all day.
@@ -41,7 +42,7 @@ PARTIALS = {
 EPOCH = dt.datetime(1970, 1, 1)
 
 # Layout of the state folder; part of the folder name, so a new layout starts fresh state.
-STATE_FORMAT = 3
+STATE_FORMAT = 4
 
 # Partial rollups are partitioned by a hash bucket of the customer, because they are
 # only ever read and rewritten for the customers a delta touches.
@@ -132,12 +133,27 @@ def _feed_schema(feed: str):
     return SOURCE_SCHEMAS[feed]
 
 
-def merge_customers(stored: DataFrame, recomputed: DataFrame, affected: DataFrame) -> DataFrame:
-    """New content of the fact's month partitions touched by ``affected`` customers."""
-    old_rows = stored.join(affected, "customer_id", "left_semi")
-    touched = old_rows.select("metric_month").unionByName(recomputed.select("metric_month")).distinct()
-    untouched_customers = stored.join(touched, "metric_month", "left_semi").join(affected, "customer_id", "left_anti")
-    return untouched_customers.select(*fact_ops.FACT_COLUMNS).unionByName(recomputed.select(*fact_ops.FACT_COLUMNS))
+def changed_rows(stored: DataFrame, recomputed: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``recomputed`` that are new or differ from the stored fact, and the keys
+    of stored rows of affected customers that no longer exist."""
+    current = stored.join(affected, "customer_id", "left_semi").select(*fact_ops.FACT_COLUMNS)
+    fresh = recomputed.select(*fact_ops.FACT_COLUMNS)
+    changed = fresh.subtract(current)
+    removed = current.select(*rollups.KEY).subtract(fresh.select(*rollups.KEY))
+    return changed, removed
+
+
+def merge_changes(stored: DataFrame, changed: DataFrame, removed: DataFrame) -> DataFrame:
+    """New content of the fact's month partitions where a row changed.
+
+    A late row for an account with a long history changes only a few of its months
+    (the month itself and the trailing ratio of the next two), so only those month
+    partitions are rewritten, not every month the account ever billed in.
+    """
+    touched = changed.select("metric_month").unionByName(removed.select("metric_month")).distinct()
+    replaced = changed.select(*rollups.KEY).unionByName(removed)
+    kept = stored.join(touched, "metric_month", "left_semi").join(replaced, rollups.KEY, "left_anti")
+    return kept.select(*fact_ops.FACT_COLUMNS).unionByName(changed)
 
 
 def apply_delta(
@@ -170,8 +186,12 @@ def apply_delta(
     if stored is None:
         write_table(recomputed, fact_path, partition_by=["metric_month"])
     else:
-        merged = merge_customers(stored.select(*fact_ops.FACT_COLUMNS), recomputed, affected).checkpoint()
-        write_table(merged, fact_path, partition_by=["metric_month"], replace_partitions_only=True)
+        stored = stored.select(*fact_ops.FACT_COLUMNS)
+        changed, removed = changed_rows(stored, recomputed, affected)
+        changed, removed = changed.checkpoint(), removed.checkpoint()
+        if not (changed.isEmpty() and removed.isEmpty()):
+            merged = merge_changes(stored, changed, removed).checkpoint()
+            write_table(merged, fact_path, partition_by=["metric_month"], replace_partitions_only=True)
     return affected
 
 
