@@ -49,3 +49,24 @@ def test_each_cut_matches_a_full_rebuild_and_replays_change_nothing(spark, data_
     assert not incremental.refresh(spark, sources, state, cuts[1])
     assert incremental.refresh(spark, sources, state, cuts[2] + dt.timedelta(seconds=1))
     assert _same(stored(), jobs.build_fact(spark, f"{data_root}/odd"))
+
+
+def test_result_tables_follow_each_refresh(spark, data_root, out_dir):
+    from tidemark.operators import cohorts, revenue, risk, segments
+
+    folder = f"{data_root}/sf0.001"
+    sources = read_sources(spark, folder, CORE_SOURCES)
+    state = f"{out_dir}/state"
+    for cut in incremental.default_cuts(sources, days_before=(300, 45)):
+        incremental.refresh(spark, sources, state, cut)
+        fact = _fact_at(sources, cut)
+        expected = {
+            "monthly_kpis": revenue.monthly_kpis(fact),
+            "cohort_retention": cohorts.cohort_retention(fact),
+            "segment_summary": segments.segment_summary(fact),
+            "churn_risk_watchlist": risk.churn_risk_watchlist(fact),
+            "revenue_anomalies": revenue.revenue_anomalies(revenue.monthly_kpis(fact)),
+        }
+        for name, df in expected.items():
+            stored = spark.read.parquet(f"{state}/results/{name}").select(*df.columns)
+            assert _same(stored, df), name

@@ -442,16 +442,13 @@ def incremental_fact_refresh(
 
     By default the cuts lie 180 and 30 days before the latest arrival and at it, so
     the final stored fact covers every row.  State is kept below the output folder,
-    so a stopped run resumes where it left off.  The result tables are rebuilt from
-    the stored fact after each refresh that changed it.
+    so a stopped run resumes where it left off.  Each refresh also brings the result
+    tables up to date, recomputing only the months and cohorts it changed.
     """
     sources = read_sources(spark, source_dir, CORE_SOURCES)
     state = f"{_out(spark, source_dir, output_dir)}/incremental-{_fingerprint([incremental.STATE_FORMAT, *fact_ops.FACT_COLUMNS])}"
     for cut in cuts if cuts is not None else incremental.default_cuts(sources):
-        if incremental.refresh(spark, sources, state, cut):
-            stored = spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
-            for name, df in refresh.build_outputs(stored).items():
-                write_table(df, f"{state}/{name}")
+        incremental.refresh(spark, sources, state, cut)
     return spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
 
 

@@ -10,6 +10,33 @@ from tidemark.functions.numeric import pct_half_even
 COHORT_COLUMNS = ["signup_month", "months_since_signup", "retained_customers", "cohort_size", "retention_rate_pct"]
 
 
+def with_cohort_size(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add cohort size (the count at tenure 0) and the retention rate to cohort counts."""
+    cohort = Window.partitionBy(*keys)
+    return counts.withColumn(
+        "cohort_size", F.max(F.when(F.col("months_since_signup") == 0, F.col("retained_customers"))).over(cohort)
+    ).withColumn("retention_rate_pct", pct_half_even(F.col("retained_customers"), F.col("cohort_size")))
+
+
+def cohort_counts(fact: DataFrame) -> DataFrame:
+    """Active accounts per signup month and tenure.
+
+    The fact has one row per customer and month, so within a signup cohort each
+    tenure maps to one month and the count of active rows is the count of distinct
+    accounts; counts of different cohorts are independent, so a refresh can
+    recompute just the cohorts it changed.
+    """
+    return (
+        fact.where((F.col("active_customer") == 1) & F.col("signup_month").isNotNull())
+        .groupBy("signup_month", "months_since_signup")
+        .agg(F.count(F.lit(1)).alias("retained_customers"))
+    )
+
+
+def cohort_retention_from_counts(counts: DataFrame) -> DataFrame:
+    return with_cohort_size(counts, ["signup_month"]).select(*COHORT_COLUMNS)
+
+
 def cohort_retention(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Active accounts per cohort and tenure over the cohort's active accounts at tenure 0.
 
@@ -26,15 +53,7 @@ def cohort_retention(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
     counts = active.groupBy(*keys, "months_since_signup").agg(
         F.count_distinct("customer_id").alias("retained_customers")
     )
-    cohort = Window.partitionBy(*keys)
-    return (
-        counts.withColumn(
-            "cohort_size",
-            F.max(F.when(F.col("months_since_signup") == 0, F.col("retained_customers"))).over(cohort),
-        )
-        .withColumn("retention_rate_pct", pct_half_even(F.col("retained_customers"), F.col("cohort_size")))
-        .select(*keys, *COHORT_COLUMNS[1:])
-    )
+    return with_cohort_size(counts, keys).select(*keys, *COHORT_COLUMNS[1:])
 
 
 def cohort_matrix(retention: DataFrame, max_tenure: int = 41) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_ANOMALY, AnomalyPolicy
-from tidemark.functions.numeric import mean_half_even, pct_half_even, ratio_half_even
+from tidemark.functions.numeric import as_decimal, pct_half_even, quotient, ratio_half_even
 
 KPI_COLUMNS = [
     "metric_month", "active_customers", "mrr", "collected_revenue", "churned_customers", "payment_failures",
@@ -79,26 +79,45 @@ def _rate_vs_prior(numerator: Column, denominator: Column, first: Column) -> Col
     )
 
 
-def monthly_kpis(fact: DataFrame) -> DataFrame:
-    """One row of revenue KPIs per month present in the fact.
+KPI_AGGREGATE_COLUMNS = [
+    "metric_month", "active_customers", "mrr", "collected_revenue", "churned_customers", "payment_failures",
+    "csat_sum", "csat_n", "adoption_sum", "adoption_n", "opening_mrr", "expansion_mrr", "contraction_mrr",
+    "closing_mrr",
+]
 
-    The previous month is the previous row present, across gaps.  ARPA is null when
-    no account is active.  Rates are rounded to 2 places, half to even.
+
+def kpi_month_aggregates(fact: DataFrame) -> DataFrame:
+    """Per-month sums and counts behind the KPIs.
+
+    Each month's row depends only on that month's fact rows, so a refresh can
+    recompute just the months it changed; means are kept as exact sums and counts.
     """
-    per_month = fact.groupBy("metric_month").agg(
+    return fact.groupBy("metric_month").agg(
         F.sum("active_customer").cast("bigint").alias("active_customers"),
         _money("ending_mrr").alias("mrr"),
         _money("payment_collected").alias("collected_revenue"),
         F.sum("churned_customer").cast("bigint").alias("churned_customers"),
         F.sum("payment_failures").cast("bigint").alias("payment_failures"),
-        mean_half_even("avg_csat", 2).alias("avg_csat"),
-        mean_half_even("feature_adoption_avg", 2, scale=15, precision=30).alias("avg_feature_adoption"),
+        F.sum(as_decimal("avg_csat", 6)).cast("decimal(38,6)").alias("csat_sum"),
+        F.count("avg_csat").alias("csat_n"),
+        F.sum(as_decimal("feature_adoption_avg", 15, 30)).cast("decimal(38,15)").alias("adoption_sum"),
+        F.count("feature_adoption_avg").alias("adoption_n"),
         *bridge_aggregates(),
     )
+
+
+def kpis_from_aggregates(per_month: DataFrame) -> DataFrame:
+    """The KPI series from per-month aggregates.
+
+    The previous month is the previous row present, across gaps.  ARPA is null when
+    no account is active.  Rates are rounded to 2 places, half to even.
+    """
     order = Window.orderBy("metric_month")
     first = F.col("prior_month_mrr").isNull()
     with_prior = per_month.withColumns(
         {
+            "avg_csat": F.bround(quotient(F.col("csat_sum"), F.col("csat_n")), 2).cast("double"),
+            "avg_feature_adoption": F.bround(quotient(F.col("adoption_sum"), F.col("adoption_n")), 2).cast("double"),
             "prior_month_mrr": F.lag("mrr").over(order),
             "prior_month_active": F.lag("active_customers").over(order),
         }
@@ -113,6 +132,15 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
     ).select(*KPI_COLUMNS)
 
 
+def monthly_kpis(fact: DataFrame) -> DataFrame:
+    """One row of revenue KPIs per month present in the fact.
+
+    The fact is grouped by month once; the month series (one row per month) then
+    gets its previous-month values from an ordered window.
+    """
+    return kpis_from_aggregates(kpi_month_aggregates(fact))
+
+
 def revenue_anomalies(kpis: DataFrame, policy: AnomalyPolicy = DEFAULT_ANOMALY) -> DataFrame:
     """Flag months after the warm-up whose growth is large or unusual, or churn high.
 

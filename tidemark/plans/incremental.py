@@ -13,8 +13,10 @@ Applying a delta of newly arrived rows:
 2. rebuilds the fact rows of every customer the new rows mention, from their stored
    partials (one row per customer-month, not their raw history), because a late usage
    row also moves the trailing ratio of later months;
-3. compares the rebuilt rows with the stored ones and replaces only the month
-   partitions where a row changed.
+3. compares the rebuilt rows with the stored ones, records which months and signup
+   cohorts changed, and replaces only the month partitions where a row changed;
+4. refreshes the result tables from the stored fact, recomputing only the changed
+   months' KPI aggregates and the changed cohorts.
 
 The work of a refresh grows with the new rows and the affected customers' months,
 not with the raw history, even for an account that reports all day.
@@ -42,7 +44,7 @@ PARTIALS = {
 EPOCH = dt.datetime(1970, 1, 1)
 
 # Layout of the state folder; part of the folder name, so a new layout starts fresh state.
-STATE_FORMAT = 4
+STATE_FORMAT = 5
 
 # Partial rollups are partitioned by a hash bucket of the customer, because they are
 # only ever read and rewritten for the customers a delta touches.
@@ -189,12 +191,84 @@ def apply_delta(
         stored = stored.select(*fact_ops.FACT_COLUMNS)
         changed, removed = changed_rows(stored, recomputed, affected)
         changed, removed = changed.checkpoint(), removed.checkpoint()
+        record_changes(spark, state_dir, version, stored, changed, removed)
         if not (changed.isEmpty() and removed.isEmpty()):
             merged = merge_changes(stored, changed, removed).checkpoint()
             write_table(merged, fact_path, partition_by=["metric_month"], replace_partitions_only=True)
     return affected
 
 
+def record_changes(spark, state_dir: str, version: int, stored: DataFrame, changed: DataFrame, removed: DataFrame) -> None:
+    """Persist which fact months and signup cohorts a delta changes, before the fact moves.
+
+    A rerun after the fact was already rewritten finds no differences, so it keeps
+    the record of the first attempt; the result tables are then refreshed from it.
+    """
+    path = f"{state_dir}/changes/version={version}"
+    if stored_table(spark, path) is not None:
+        return
+    keys = changed.select(*rollups.KEY).unionByName(removed)
+    old = stored.join(keys, rollups.KEY, "left_semi")
+    months = changed.select("metric_month").unionByName(removed.select("metric_month"))
+    cohorts = changed.select("signup_month").unionByName(old.select("signup_month"))
+    record = months.select(F.lit("metric_month").alias("kind"), F.col("metric_month").alias("month")).unionByName(
+        cohorts.select(F.lit("signup_month").alias("kind"), F.col("signup_month").alias("month"))
+    ).distinct()
+    record.write.mode("overwrite").parquet(path)
+
+
+def _changed_months(spark, state_dir: str, version: int) -> dict[str, list] | None:
+    record = stored_table(spark, f"{state_dir}/changes/version={version}")
+    if record is None:
+        return None
+    out = {"metric_month": [], "signup_month": []}
+    for r in record.collect():  # at most two rows per calendar month of history
+        out[r["kind"]].append(r["month"])
+    return out
+
+
+def refresh_results(spark: SparkSession, state_dir: str, version: int | None) -> None:
+    """Bring the result tables in line with the stored fact.
+
+    With a change record for ``version``, only the changed months' KPI aggregates and
+    the changed signup cohorts are recomputed (each from the stored fact, so a rerun
+    gives the same tables); without one, everything is rebuilt.  Latest-month tables
+    read only the latest month's partition.
+    """
+    from tidemark.operators import cohorts, revenue, risk, segments
+
+    fact = stored_table(spark, f"{state_dir}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
+    out = f"{state_dir}/results"
+    changes = _changed_months(spark, state_dir, version) if version is not None else None
+    aggs = stored_table(spark, f"{out}/kpi_month_aggregates")
+    counts = stored_table(spark, f"{out}/cohort_counts")
+    if changes is None or aggs is None or counts is None:
+        aggs = revenue.kpi_month_aggregates(fact)
+        counts = cohorts.cohort_counts(fact)
+    else:
+        months, signups = changes["metric_month"], changes["signup_month"]
+        aggs = aggs.where(~F.col("metric_month").isin(months)).unionByName(
+            revenue.kpi_month_aggregates(fact.where(F.col("metric_month").isin(months)))
+        )
+        counts = counts.where(~F.col("signup_month").isin(signups)).unionByName(
+            cohorts.cohort_counts(fact.where(F.col("signup_month").isin(signups)))
+        )
+    write_table(aggs.checkpoint(), f"{out}/kpi_month_aggregates")
+    write_table(counts.checkpoint(), f"{out}/cohort_counts")
+    kpis = revenue.kpis_from_aggregates(stored_table(spark, f"{out}/kpi_month_aggregates"))
+    latest = fact.agg(F.max("metric_month")).first()[0]
+    latest_rows = fact.where(F.col("metric_month") == F.lit(latest))
+    tables = {
+        "monthly_kpis": kpis,
+        "cohort_retention": cohorts.cohort_retention_from_counts(stored_table(spark, f"{out}/cohort_counts")),
+        "segment_summary": segments.segment_summary(latest_rows),
+        "churn_risk_watchlist": risk.churn_risk_watchlist(latest_rows),
+        "revenue_anomalies": revenue.revenue_anomalies(kpis),
+    }
+    for name, df in tables.items():
+        write_table(df, f"{out}/{name}")
+
+
 def refresh(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str, cut: dt.datetime) -> bool:
     """Bring the stored fact to ``cut``; returns False when that cut was already reached."""
     previous = reached_cut(spark, state_dir)
@@ -206,7 +280,9 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str,
         if previous is not None:
             arrived = arrived & (F.col(col) > _ts(previous))
         new_rows[feed] = sources[feed].where(arrived)
-    apply_delta(spark, state_dir, new_rows, cut_version(cut), sources["customers"], sources["subscriptions"])
+    version = cut_version(cut)
+    apply_delta(spark, state_dir, new_rows, version, sources["customers"], sources["subscriptions"])
+    refresh_results(spark, state_dir, version)
     spark.createDataFrame([(cut,)], "cut timestamp_ntz").write.mode("append").parquet(f"{state_dir}/progress")
     return True
 
