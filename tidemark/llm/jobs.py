@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, ngram_join, sharding
+from tidemark.llm import language_id, mixing, ngram_join, sharding, toxicity
+from tidemark.llm import token_counts as tokens
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,3 +35,30 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
     return ngram_join.similar_texts(_table(spark, source_dir, "documents"), words=3, percent=90)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's language with a network that a quarter of the documents never trains."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
+    return language_id.predict(docs, model).select(
+        "doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str, labelled_rows: int = 20_000) -> DataFrame:
+    """Score every document's toxicity with trees fitted on up to about ``labelled_rows`` labelled documents.
+
+    A quarter of the documents never trains the model.
+    """
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, source_dir, "labels").where("toxic is not null").where(~language_id.held_out(F.col("doc_id")))
+    share = labelled_rows / max(labels.count(), 1)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.lit(share * (1 << 40))
+    chosen = labels.where(drawn).select("doc_id", "toxic")
+    model = toxicity.train(docs.join(F.broadcast(chosen), "doc_id"))
+    return toxicity.score(docs, model).select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count every document's words and tokens."""
+    return tokens.token_counts(_table(spark, source_dir, "documents"), tokens.sentencepiece_vocabulary())
