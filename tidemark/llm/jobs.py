@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, mixing, ngram_join, sharding, toxicity
+from tidemark.llm import language_id, mixing, ngram_join, sharding, staging, toxicity, vector_dedup, warc
 from tidemark.llm import token_counts as tokens
 
 
@@ -62,3 +64,16 @@ def document_toxicity(spark: SparkSession, source_dir: str, labelled_rows: int =
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count every document's words and tokens."""
     return tokens.token_counts(_table(spark, source_dir, "documents"), tokens.sentencepiece_vocabulary())
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group embeddings whose cosine similarity is 0.9 or more, and keep the first of each group."""
+    return vector_dedup.similar_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive every page as WARC in the shared folder, and list the records as read back."""
+    folder = f"{staging.shared_folder(spark)}/archives-{uuid4().hex}"
+    warc.write_archives(_table(spark, source_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
