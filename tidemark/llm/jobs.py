@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_id, mixing, ngram_join, sharding, staging, toxicity, vector_dedup, warc
+from tidemark.llm import decontamination, language_id, mixing, ngram_join, sharding, staging, toxicity, vector_dedup, warc
 from tidemark.llm import token_counts as tokens
 
 
@@ -77,3 +77,8 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, source_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the benchmark items found in documents, and where."""
+    return decontamination.find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

@@ -186,17 +186,20 @@ def train(docs: DataFrame, per_language: int = 200, **options: float) -> Model:
     return fit(sorted((r.lang, r.text.encode()) for r in rows), **options)
 
 
-def predict(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Read every whole text: ``key``, ``lang_pred`` and ``score``, the pooled probability.
+def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+    """Read every whole text: the columns ``keep``, ``lang_pred`` and ``score``, the pooled probability.
 
-    Null texts and texts without a letter are ``und`` with score 0.  Rows keep their number;
-    other columns are not read.
+    Null texts and texts without a letter are ``und`` with score 0, as is everything for a
+    model without languages.  Rows keep their number; kept columns called lang_pred or score
+    give way to the results.
     """
-    kind = docs.schema[key].dataType.simpleString()
+    keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
+    source = docs.select(*keep, docs[text].alias("_text"))
+    schema = docs.select(*keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in texts_of(batch.column(1)):
+            for texts in texts_of(batch.column(len(keep))):
                 p = pooled(model, texts)
                 best = p.argmax(axis=1) if model.languages else np.zeros(len(p), int)
                 letters = np.concatenate(([0], np.cumsum(_LETTER[texts.data])))[texts.ends]
@@ -207,10 +210,10 @@ def predict(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "tex
                 known &= bool(model.languages)
                 names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
                 scores = [float(min(1.0, p[i, b])) if k else 0.0 for i, (b, k) in enumerate(zip(best, known))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(p)), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                                 names=[key, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(texts.first, len(p)) for i in range(len(keep))), pa.array(names, pa.string()),
+                                                  pa.array(scores, pa.float64())], names=[*keep, "lang_pred", "score"])
 
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, lang_pred string, score double")
+    return source.mapInArrow(run, schema)
 
 
 def held_out(key: Column) -> Column:

@@ -200,3 +200,12 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     named = rows.drop("signatures").join(classes.drop("signatures"), same, "left").join(labels, "node", "left")
     return named.select(F.col("id").alias(key), "n_shingles",
                         F.when(F.col("id").isNotNull(), F.coalesce("component", "node", "id")).alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of similar texts: that with the smallest key.  Rows with a null key stay."""
+    groups = stage(similar_texts(docs, key, text, words, percent).where(F.col(key).isNotNull()), "groups")
+    kept = docs.join(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi")
+    if not groups.groupBy(key).count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([key])
+    return kept.unionByName(docs.where(F.col(key).isNull()))
