@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, language_id, mixing, ngram_join, sharding, staging, toxicity, vector_dedup, warc
+from tidemark.llm import repeated_passages as passages
 from tidemark.llm import token_counts as tokens
 
 
@@ -82,3 +83,8 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the benchmark items found in documents, and where."""
     return decontamination.find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut every passage of 200 bytes or more that occurs again anywhere in the documents."""
+    return passages.remove_repeats(_table(spark, source_dir, "documents")).drop("kept")

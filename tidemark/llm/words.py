@@ -107,7 +107,7 @@ def shingles_of(words: Words, size: int) -> list[np.ndarray]:
         elif b > a:
             whole = U64(b - a)
             for x in h[a:b]:
-                whole = mixed(np.array([whole + x]))[0]
+                whole = mixed(np.array([whole]) + x)[0]
             out.append(np.array([whole], dtype=U64))
         else:
             out.append(np.zeros(0, dtype=U64))
