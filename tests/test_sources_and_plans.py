@@ -63,7 +63,7 @@ def test_catalogue_objects_are_queryable(spark, data_root, out_dir):
     listed = {r.object_name: (r.object_type, r.row_count) for r in jobs.sql_catalog_publish(spark, folder, out_dir).collect()}
     assert len(listed) == 10
     for name, (_, n) in listed.items():
-        assert spark.table(f"tidemark.{name}").count() == n
+        assert spark.table(name).count() == n
 
 
 def test_fact_invariants(spark, data_root):

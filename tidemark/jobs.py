@@ -323,14 +323,17 @@ def billing_ledger(spark: SparkSession, source_dir: str, output_dir: str | None
 def subscription_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Merge contract-derived state into the published subscriptions table.
 
-    The target is the published table when one exists, else the raw subscriptions.
+    The target is the published table when one exists, with the raw subscriptions that
+    it lacks, else the raw subscriptions.
     The merged result is checkpointed before it replaces the target, so the write
     never reads the files it overwrites.
     """
     path = f"{_out(spark, source_dir, output_dir)}/subscriptions"
     src = read_sources(spark, source_dir, ["subscriptions", "customers"])
     try:
-        target = spark.read.parquet(path).select(*lifecycle.SUBSCRIPTION_COLUMNS)
+        published = spark.read.parquet(path).select(*lifecycle.SUBSCRIPTION_COLUMNS)
+        added = src["subscriptions"].join(published.select("customer_id"), "customer_id", "left_anti")
+        target = published.unionByName(added.select(*lifecycle.SUBSCRIPTION_COLUMNS))
     except AnalysisException:  # no published table yet: start from the raw feed
         target = src["subscriptions"]
     merged = lifecycle.subscription_upsert(target, src["customers"], _lifecycle(spark, source_dir, as_of))

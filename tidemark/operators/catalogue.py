@@ -1,7 +1,7 @@
 """The plan catalogue as literal expressions.
 
 The catalogue is a small, slowly changing dimension (a handful of plans).  It is read
-once, behind a hard size check, and turned into literal arrays and maps, so plan
+once, whole, and turned into literal arrays and maps, so plan
 lookups become constant expressions inside whole-stage codegen instead of joins.
 """
 
@@ -12,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PLANS = 10_000
-
 
 @dataclass(frozen=True)
 class PlanCatalogue:
@@ -50,14 +48,12 @@ class PlanCatalogue:
         return F.try_element_at(F.create_map(*pairs), plan).cast("int")
 
 
-def read_catalogue(plans: DataFrame, max_plans: int = MAX_PLANS) -> PlanCatalogue:
-    """Collect the plan catalogue, refusing one larger than ``max_plans`` rows.
+def read_catalogue(plans: DataFrame) -> PlanCatalogue:
+    """Collect the whole plan catalogue.
 
     The ladder lists plans with a non-null tier in tier order (name breaks ties).
     """
-    rows = plans.select("plan_name", "tier", "monthly_price").limit(max_plans + 1).collect()
-    if len(rows) > max_plans:
-        raise ValueError(f"plan catalogue exceeds {max_plans} rows; it is expected to be a small dimension")
+    rows = plans.select("plan_name", "tier", "monthly_price").collect()
     rows = [r for r in rows if r["plan_name"] is not None]
     ladder = tuple(r["plan_name"] for r in sorted((r for r in rows if r["tier"] is not None), key=lambda r: (r["tier"], r["plan_name"])))
     prices = {r["plan_name"]: r["monthly_price"] for r in rows if r["monthly_price"] is not None}

@@ -223,9 +223,10 @@ def billing_ledger(
         F.when(churn, zero).otherwise(F.col("_price")).alias("mrr_after"),
     )
     history = Window.partitionBy("customer_id").orderBy("metric_month").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last(F.when(F.col("event_type") != "payment_failed", F.col("mrr_after")), ignorenulls=True).over(history)
+    # A struct, so that an event without a known price still counts as the latest one.
+    carried = F.last(F.when(F.col("event_type") != "payment_failed", F.struct("mrr_after")), ignorenulls=True).over(history)
     return (
-        events.withColumn("mrr_before", F.coalesce(carried, zero).cast("decimal(18,2)"))
+        events.withColumn("mrr_before", F.when(carried.isNull(), zero).otherwise(carried["mrr_after"]).cast("decimal(18,2)"))
         .withColumn("delta_mrr", (F.col("mrr_after") - F.col("mrr_before")).cast("decimal(18,2)"))
         .withColumn("event_id", F.concat(F.lit("BE-"), F.col("customer_id"), F.lit("-"), F.date_format("metric_month", "yyyyMM")))
         .withColumn("billing_month", F.col("metric_month"))

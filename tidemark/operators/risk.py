@@ -107,7 +107,9 @@ def stationary_shares(p: list[list[float]], start: list[float] | None = None) ->
     u = start or [1.0 / n] * n
 
     def mul(a, b):
-        return [[sum(a[i][k] * b[k][j] for k in range(n)) for j in range(n)] for i in range(n)]
+        rows = [[sum(a[i][k] * b[k][j] for k in range(n)) for j in range(n)] for i in range(n)]
+        # Each row sums to 1; squaring would amplify what rounding adds.
+        return [[x / sum(row) for x in row] for row in rows]
 
     q = p
     for _ in range(5):

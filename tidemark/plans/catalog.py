@@ -98,12 +98,13 @@ def run_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     The views named by the SQL (``monthly_plan_mix``, ``regional_health_summary``)
     are bound too, on top of the given fact, when the SQL refers to them.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+    def run(text: str) -> DataFrame:
+        return spark.sql(re.sub(r"\b(FROM|JOIN)\s+(\w+)", lambda m: f"{m[1]} {{{m[2]}}}" if m[2] in tables else m[0], text), **tables)
+
     for view, text in VIEWS.items():
         if view in sql and view not in tables:
-            spark.sql(text).createOrReplaceTempView(view)
-    return spark.sql(sql)
+            tables[view] = run(text)
+    return run(sql)
 
 
 def publish(spark: SparkSession, tables: dict[str, str], database: str, location: str) -> None:

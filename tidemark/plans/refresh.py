@@ -167,11 +167,14 @@ def analytics_refresh(spark: SparkSession, source_dir: str, output_dir: str, dat
     return _counts_frame(spark, [(n, int(counts[n])) for n in order], "output_name string, row_count bigint")
 
 
-def sql_catalog_publish(spark: SparkSession, source_dir: str, output_dir: str, database: str = "tidemark") -> DataFrame:
+def sql_catalog_publish(spark: SparkSession, source_dir: str, output_dir: str, database: str | None = None) -> DataFrame:
     """Publish the sources, the fact, KPIs and cohorts as tables plus the two saved views.
 
+    They go to ``database``, by default the session's current one, where their plain names resolve.
+
     Returns the ten published objects with their type and row count.
     """
+    database = database or spark.catalog.currentDatabase()
     sources = read_sources(spark, source_dir, CORE_SOURCES)
     counts = store_sources(sources, output_dir)
     paths = {name: f"{output_dir}/sources/{name}" for name in CORE_SOURCES}

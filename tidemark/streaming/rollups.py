@@ -30,7 +30,7 @@ from tidemark.sources.writers import write_table
 KEY = ["customer_id", "metric_month"]
 
 
-def read_feed(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+def read_feed(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A feed as a stream of the Parquet files landing in ``landing_dir``, oldest first."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
