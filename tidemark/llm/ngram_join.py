@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.staging import stage
@@ -18,12 +19,15 @@ from tidemark.llm.words import U64, mixed, shingles_of, texts_of, words_of
 
 BLOCK = 256
 HUBS = 32
+SHARERS = 2048
+BINS = 64
 
 
 class Scheme(NamedTuple):
-    """How sets of one size band are signed: groups of the domain, parts of a group, parts left out."""
+    """How sets of one size band are signed: groups of the domain, how many of them are spare, parts of a group, parts left out."""
 
     groups: int
+    spare: int
     parts: int
     out: int
     subsets: np.ndarray
@@ -34,7 +38,7 @@ def size_bands(percent: int) -> np.ndarray:
     """First size of each band; sets of neighbouring sizes that may link lie in one band or in two next to each other."""
     firsts = [1]
     while firsts[-1] < 1 << 40:
-        firsts.append(max(firsts[-1] + 1, int(firsts[-1] * (100 / percent) ** 3)))
+        firsts.append(max(firsts[-1] + 1, int(firsts[-1] * max(100 / percent, 1.05))))
     return np.array(firsts)
 
 
@@ -44,7 +48,8 @@ def scheme(band: int, percent: int) -> Scheme | None:
 
     Linked sets differ in at most ``most`` members.  Spread over more than most / (out + 1)
     groups, some group has at most ``out`` of them; leaving out every choice of ``out`` of
-    its parts once leaves out all that differs, and the rest is equal.
+    its parts once leaves out all that differs, and the rest is equal.  Spare groups add as
+    many more of which this holds.
     """
     largest = int(size_bands(percent)[band + 1]) - 1
     most = 2 * largest * (100 - percent) // (100 + percent)
@@ -55,11 +60,17 @@ def scheme(band: int, percent: int) -> Scheme | None:
     subsets = np.zeros((len(keep), parts), dtype=U64)
     for i, kept in enumerate(keep):
         subsets[i, list(kept)] = 1
-    return Scheme(most // (out + 1) + 1, parts, out, subsets)
+    needed = most // (out + 1) + 1
+    spare = needed * 15 // 100
+    return Scheme(needed + spare, spare, parts, out, subsets)
 
 
 def signatures(members: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which any two different sets with the similarity share at least one."""
+    """Hashes of which any two different sets with the similarity share at least one.
+
+    Parts without members look alike in unrelated sets.  A set signs them only where they
+    touch more groups than are spare; otherwise a group without them is left to meet in.
+    """
     if not len(members):
         return members
     firsts = size_bands(percent)
@@ -71,8 +82,11 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
             continue
         sums = np.zeros(plan.groups * plan.parts, dtype=U64)
         np.add.at(sums, (members % U64(len(sums))).astype(np.int64), mixed(members))
-        kept = (sums.reshape(plan.groups, 1, plan.parts) * plan.subsets).sum(axis=2, dtype=U64).ravel()
-        found.append(mixed(kept + mixed(np.arange(len(kept), dtype=U64) + (U64(b + 1) << U64(40)))))
+        kept = (sums.reshape(plan.groups, 1, plan.parts) * plan.subsets).sum(axis=2, dtype=U64)
+        places = np.arange(kept.size, dtype=U64).reshape(kept.shape) + (U64(b + 1) << U64(40))
+        signed = mixed(kept + mixed(places))
+        empty = kept == 0
+        found.append(signed[~empty] if empty.any(axis=1).sum() <= plan.spare else signed.ravel())
     return np.concatenate(found) if found else members[:0]
 
 
@@ -100,21 +114,87 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
     return links
 
 
-def _describe(words: int, percent: int):
+def sketch(members: np.ndarray) -> np.ndarray:
+    """How many members fall in each of BINS bins, modulo 256."""
+    return np.bincount((members >> U64(58)).astype(np.int64), minlength=BINS).astype(np.uint8)
+
+
+def sketch_links(groups: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the sets of each group whose sketches allow the similarity.
+
+    Two sets differ in at least as many members as their sketches do, so no similar sets
+    are left unconnected.  Rows of a group lie together.  Each row's label is a row that the
+    links found so far connect it with; rows with equal labels need no more links.
+    """
+    labels = np.arange(len(nodes))
+    at, step = labels, 1
+    ends = [(nodes[:0], nodes[:0])]
+    while True:
+        at = at[at + step < len(nodes)]
+        at = at[groups[at] == groups[at + step]]
+        if not len(at):
+            return tuple(np.concatenate(side) for side in zip(*ends))
+        a = at[labels[at] != labels[at + step]]
+        b = a + step
+        gap = sketches[a] - sketches[b]
+        differ = np.minimum(gap, -gap).sum(axis=1, dtype=np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+        a, b = a[near], b[near]
+        ends.append((nodes[a], nodes[b]))
+        np.minimum.at(labels, b, labels[a])
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+        step += 1
+
+
+def _describe(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in texts_of(batch.column(1)):
                 sets = shingles_of(words_of(texts), words)
-                signed = [signatures(s, percent) for s in sets]
-                ends = np.concatenate(([0], np.cumsum([len(s) for s in signed]))).astype(np.int32)
-                flat = np.concatenate(signed).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(texts.first, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([mixed(s).sum(dtype=U64) for s in sets], dtype=U64).view(np.int64)),
                     pa.array(np.array([mixed(s ^ U64(0x5555)).sum(dtype=U64) for s in sets], dtype=U64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                ], names=["id", "n_shingles", "set_a", "set_b", "signatures"])
+                    pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
+                ], names=["id", "n_shingles", "set_a", "set_b", "sketch"])
+    return run
+
+
+def _sign(words: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for texts in texts_of(batch.column(1)):
+                signed = [signatures(s, percent) for s in shingles_of(words_of(texts), words)]
+                nodes = np.repeat(ids[texts.first:texts.first + len(signed)], [len(s) for s in signed])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(signed).view(np.int64))], names=["node", "signature"])
+    return run
+
+
+def _sketch_links(percent: int):
+    """Connect the sets that share a signature; rows come sorted by signature, x and y, and the last group waits for its rest."""
+    def links_of(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        a, b = sketch_links(np.cumsum(starts), rows["node"].to_numpy(), rows["n_shingles"].to_numpy(),
+                            np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, BINS), percent)
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest is not None else rows
+            if not len(rows):
+                continue
+            keys = np.column_stack([rows[k].to_numpy() for k in ("signature", "x", "y")])
+            starts = np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1)))
+            last = int(np.flatnonzero(starts)[-1])
+            if last:
+                yield links_of(rows.slice(0, last), starts[:last])
+            rest = rows.slice(last)
+        if rest is not None and len(rest) > 1:
+            yield links_of(rest, np.zeros(len(rest), dtype=bool))
     return run
 
 
@@ -151,6 +231,26 @@ def _links_in(groups: DataFrame, words: int, percent: int) -> DataFrame:
         _link(words, percent), "a long, b long")
 
 
+def _candidate_links(source: DataFrame, rows: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that connect all nodes whose sets may be similar.
+
+    Sets that share a signature are compared by their sketches, in pairs of blocks where
+    more than SHARERS share one.
+    """
+    chosen = F.col("id") == F.col("node")
+    signed = source.join(nodes, chosen, "left_semi").mapInArrow(_sign(words, percent), "node long, signature long")
+    sharers = F.count("*").over(Window.partitionBy("signature"))
+    shared = stage(signed.withColumn("sharers", sharers).where("sharers > 1"), "shared")
+    blocks = F.ceil(F.col("sharers") / SHARERS)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    met = (shared.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+           .select("signature", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+    sketches = rows.join(nodes, chosen, "left_semi").select(F.col("id").alias("node"), "n_shingles", "sketch").distinct()
+    keys = ["signature", "x", "y"]
+    links = met.join(sketches, "node").repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(_sketch_links(percent), "a long, b long")
+    return links.where("a <> b")
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts linked by word n-gram sets of at least ``percent`` % Jaccard similarity.
 
@@ -159,19 +259,16 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     Null and blank texts have no n-grams and link with nothing.  Rows with a null key link
     with nothing either; rows that share a key count as linked where one of them is.
 
-    Equal sets form one class.  Different sets that share a signature meet in a cluster,
-    and clusters are searched in blocks of bounded size.  Blocks of a large cluster share
+    Equal sets form one class.  Different sets that share a signature, and whose counts of
+    n-grams by hash do not rule out the similarity, meet in a cluster, and clusters are searched in blocks of bounded size.  Blocks of a large cluster share
     some hubs, which join most of it; what stays apart from its largest part is then
     compared with all of the cluster.  No link is missed, and no pairs are listed.
     """
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    rows = stage(source.mapInArrow(_describe(words, percent), "id long, n_shingles long, set_a long, set_b long, signatures array<long>"), "sets")
+    rows = stage(source.mapInArrow(_describe(words), "id long, n_shingles long, set_a long, set_b long, sketch binary"), "sets")
     same = ["n_shingles", "set_a", "set_b"]
-    classes = stage(rows.where("n_shingles > 0 and id is not null").groupBy(*same)
-                    .agg(F.min("id").alias("node"), F.any_value("signatures").alias("signatures")), "classes")
-    signed = classes.select("node", F.explode("signatures").alias("signature"))
-    shared = stage(signed.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z").drop("z"), "shared")
-    clusters = stage(connected_components(signed.join(shared, "signature").select("a", F.col("node").alias("b")).distinct())
+    classes = stage(rows.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("node")), "classes")
+    clusters = stage(connected_components(_candidate_links(source, rows, classes.select("node").distinct(), words, percent))
                      .withColumnRenamed("component", "cluster"), "clusters")
 
     sizes = stage(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "sizes")
@@ -197,7 +294,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
         more = _links_in(down.unionByName(across), words, percent)
         labels = stage(connected_components(links.union(more)), "labels")
 
-    named = rows.drop("signatures").join(classes.drop("signatures"), same, "left").join(labels, "node", "left")
+    named = rows.drop("sketch").join(classes, same, "left").join(labels, "node", "left")
     return named.select(F.col("id").alias(key), "n_shingles",
                         F.when(F.col("id").isNotNull(), F.coalesce("component", "node", "id")).alias("component_id"))
 
