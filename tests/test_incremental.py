@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark import jobs
@@ -9,6 +10,7 @@ from tidemark.operators import fact as fact_ops
 from tidemark.plans import incremental
 from tidemark.sources.readers import read_sources
 from tidemark.sources.schemas import CORE_SOURCES
+from tidemark.streaming import alerts
 
 
 def _same(a, b):
@@ -70,3 +72,36 @@ def test_result_tables_follow_each_refresh(spark, data_root, out_dir):
         for name, df in expected.items():
             stored = spark.read.parquet(f"{state}/results/{name}").select(*df.columns)
             assert _same(stored, df), name
+
+
+def test_a_stopped_refresh_is_finished_at_its_own_cut(spark, data_root, out_dir, monkeypatch):
+    sources = read_sources(spark, f"{data_root}/odd", CORE_SOURCES)
+    state = f"{out_dir}/state"
+    first, later = incremental.default_cuts(sources, days_before=(60,))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "rebuild_customers", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.refresh(spark, sources, state, first)
+    assert incremental.refresh(spark, sources, state, later)
+    stored = spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
+    assert _same(stored, _fact_at(sources, later))
+
+
+def test_the_last_alert_can_be_withdrawn(spark, out_dir, monkeypatch):
+    facts = {0: "high", 1: "low"}
+
+    def fold(spark, state_dir, new_rows, version, customers, subscriptions):
+        fact = spark.sql(f"select 'c1' customer_id, date'2024-01-01' metric_month, 57 risk_score, '{facts[version]}' risk_band")
+        fact.write.mode("overwrite").parquet(f"{state_dir}/customer_monthly_metrics")
+        return fact.select("customer_id")
+
+    monkeypatch.setattr(alerts, "apply_delta", fold)
+    batch = spark.createDataFrame([], ", ".join(f"{name} struct<customer_id: string>" for name in alerts.FEEDS))
+    alerts.process_batch(batch, 0, out_dir, None, None)
+    assert [r.customer_id for r in alerts.current_alerts(spark, out_dir).collect()] == ["c1"]
+    alerts.process_batch(batch, 1, out_dir, None, None)
+    assert alerts.current_alerts(spark, out_dir).count() == 0

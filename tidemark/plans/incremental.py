@@ -69,12 +69,18 @@ def cut_version(cut: dt.datetime) -> int:
     return (cut - EPOCH) // dt.timedelta(microseconds=1)
 
 
+def _latest_cut(spark: SparkSession, path: str):
+    cuts = stored_table(spark, path)
+    return None if cuts is None else cuts.agg(F.max("cut").alias("cut")).first()["cut"]
+
+
+def _record_cut(spark: SparkSession, path: str, cut: dt.datetime) -> None:
+    spark.createDataFrame([(cut,)], "cut timestamp_ntz").write.mode("append").parquet(path)
+
+
 def reached_cut(spark: SparkSession, state_dir: str):
     """The latest cut time a refresh has completed, or None."""
-    progress = stored_table(spark, f"{state_dir}/progress")
-    if progress is None:
-        return None
-    return progress.agg(F.max("cut").alias("cut")).first()["cut"]
+    return _latest_cut(spark, f"{state_dir}/progress")
 
 
 def merge_partials(stored: DataFrame | None, delta: DataFrame, merge, version: int) -> DataFrame:
@@ -270,10 +276,26 @@ def refresh_results(spark: SparkSession, state_dir: str, version: int | None) ->
 
 
 def refresh(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str, cut: dt.datetime) -> bool:
-    """Bring the stored fact to ``cut``; returns False when that cut was already reached."""
+    """Bring the stored fact to ``cut``; returns False when that cut was already reached.
+
+    Each cut is recorded before anything is written for it.  A refresh that stopped midway
+    is first finished at its own cut, so rows it had already merged are not merged again.
+    """
     previous = reached_cut(spark, state_dir)
     if previous is not None and cut <= previous:
         return False
+    started = _latest_cut(spark, f"{state_dir}/started")
+    if started is not None and (previous is None or started > previous):
+        _advance(spark, sources, state_dir, previous, started)
+        previous = started
+    if previous is None or cut > previous:
+        _record_cut(spark, f"{state_dir}/started", cut)
+        _advance(spark, sources, state_dir, previous, cut)
+    return True
+
+
+def _advance(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str, previous: dt.datetime | None, cut: dt.datetime) -> None:
+    """Fold in the rows that arrived after ``previous`` and up to ``cut``, then record ``cut`` as reached."""
     new_rows = {}
     for feed, col in ARRIVAL.items():
         arrived = F.col(col) <= _ts(cut)
@@ -283,8 +305,7 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str,
     version = cut_version(cut)
     apply_delta(spark, state_dir, new_rows, version, sources["customers"], sources["subscriptions"])
     refresh_results(spark, state_dir, version)
-    spark.createDataFrame([(cut,)], "cut timestamp_ntz").write.mode("append").parquet(f"{state_dir}/progress")
-    return True
+    _record_cut(spark, f"{state_dir}/progress", cut)
 
 
 def default_cuts(sources: dict[str, DataFrame], days_before=(180, 30)) -> list[dt.datetime]:

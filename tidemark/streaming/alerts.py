@@ -46,15 +46,20 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, base: str, before_batch: int | None = None) -> DataFrame:
-    """The latest stored alert snapshot (or the latest one before ``before_batch``)."""
-    snaps = stored_table(spark, f"{base}/alerts")
-    if snaps is None:
+    """The alerts after the latest finished batch (or the latest one before ``before_batch``).
+
+    Finished batches are recorded apart from the alerts: one that withdraws the last alert
+    stores no rows.
+    """
+    batches = stored_table(spark, f"{base}/alert_batches")
+    if batches is None:
         return spark.createDataFrame([], ALERT_SCHEMA)
     if before_batch is not None:
-        snaps = snaps.where(F.col("batch_id") < before_batch)
-    latest = snaps.agg(F.max("batch_id")).first()[0]
+        batches = batches.where(F.col("batch_id") < before_batch)
+    latest = batches.agg(F.max("batch_id")).first()[0]
     if latest is None:
         return spark.createDataFrame([], ALERT_SCHEMA)
+    snaps = spark.read.schema(f"{ALERT_SCHEMA}, batch_id long").parquet(f"{base}/alerts")
     return snaps.where(F.col("batch_id") == latest).select(*ALERT_COLUMNS)
 
 
@@ -71,6 +76,7 @@ def process_batch(batch: DataFrame, batch_id: int, base: str, customers: DataFra
         current.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(f"{base}/alerts")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{base}/alert_batches")
         snapshot = _snapshot(spark, base)
         was = previous.join(affected, "customer_id", "left_semi")
         now = snapshot.join(affected, "customer_id", "left_semi")
