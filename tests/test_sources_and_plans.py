@@ -55,7 +55,10 @@ def test_analytics_refresh_is_repeatable(spark, data_root, out_dir):
     assert os.path.isdir(f"{out_dir}/customer_monthly_metrics")
     assert any(n.startswith("metric_month=") for n in os.listdir(f"{out_dir}/customer_monthly_metrics"))
     report = spark.read.text(f"{out_dir}/report").collect()
-    assert report[0].value.startswith("Latest month: ")
+    text = [r.value for r in report]
+    assert text[0] == "Recurring Revenue Report" and text[3].startswith("Latest month: ")
+    assert [line for line in text if line in ("Executive Summary", "Revenue Anomalies", "Highest-Risk Accounts")] == [
+        "Executive Summary", "Revenue Anomalies", "Highest-Risk Accounts"]
 
 
 def test_catalogue_objects_are_queryable(spark, data_root, out_dir):
@@ -121,7 +124,7 @@ def test_published_outputs_read_back_and_export(spark, data_root, out_dir):
         assert outputs[name].count() == counts[name]
     assert dict(outputs["monthly_kpis"].dtypes)["metric_month"] == "date"
     kpis = outputs["monthly_kpis"]
-    assert export_csv(kpis, f"{out_dir}/export/monthly_kpis") == kpis.count()
+    assert export_csv(kpis, f"{out_dir}/export/monthly_kpis").count() == kpis.count()
     back = spark.read.schema(kpis.schema).option("header", True).csv(f"{out_dir}/export/monthly_kpis")
     assert sorted(back.collect()) == sorted(kpis.collect())
 

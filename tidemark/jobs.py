@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_AS_OF
-from tidemark.operators import analysis, cohorts, fact as fact_ops, lifecycle, quality, reporting, revenue, risk, rollups, segments
+from tidemark.operators import analysis, cohorts, fact as fact_ops, history, lifecycle, movements, quality, reporting, revenue, risk, rollups, segments
 from tidemark.operators.catalogue import read_catalogue
 from tidemark.plans import catalog, incremental, refresh
 from tidemark.plans.catalog import run_sql
@@ -362,7 +362,8 @@ def _validated(spark, source_dir, output_dir, name, validate, source):
     """Run a validation, publish clean and quarantined rows and the per-rule counts."""
     src = read_sources(spark, source_dir, [source, "customers"])
     out = _out(spark, source_dir, output_dir)
-    checked = validate(src[source], src["customers"]).checkpoint()
+    write_table(validate(src[source], src["customers"]), f"{out}/{name}_validated")
+    checked = spark.read.parquet(f"{out}/{name}_validated")
     write_table(checked.where("rule IS NULL").drop("rule"), f"{out}/{name}_clean")
     write_table(checked.where("rule IS NOT NULL"), f"{out}/{name}_quarantine")
     write_table(quality.rule_counts(checked), f"{out}/{name}_rule_counts")
@@ -455,6 +456,66 @@ def incremental_fact_refresh(
     return spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
 
 
+# -- history and revenue movements ---------------------------------------------------------------
+
+
+def _state_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.subscription_state_history(read_source(spark, source_dir, "subscription_history"))
+
+
+def subscription_state_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the dated periods of each customer's subscription state."""
+    path = f"{_out(spark, source_dir, output_dir)}/subscription_state_history"
+    write_table(_state_history(spark, source_dir), path)
+    return spark.read.parquet(path).select(*history.PERIOD_COLUMNS)
+
+
+def point_in_time_customer_metrics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the fact with each month's subscription state as it was then."""
+    path = f"{_out(spark, source_dir, output_dir)}/point_in_time_customer_metrics"
+    then = history.point_in_time_metrics(build_fact(spark, source_dir), _state_history(spark, source_dir), _latest(spark, source_dir))
+    write_table(then, path, partition_by=["metric_month"])
+    return spark.read.parquet(path).select(*fact_ops.FACT_COLUMNS)
+
+
+def revenue_leakage_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    src = read_sources(spark, source_dir, ["subscriptions", "plans"])
+    return movements.revenue_leakage(
+        plan_schedule(spark, source_dir, as_of), src["subscriptions"], src["plans"], billing_event_dedup(spark, source_dir))
+
+
+def expansion_by_plan_move(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.expansion_by_plan_move(billing_event_dedup(spark, source_dir), read_source(spark, source_dir, "plans"))
+
+
+def cohort_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.cohort_revenue_retention(build_fact(spark, source_dir))
+
+
+def risk_signal_backtest(spark: SparkSession, source_dir: str, horizon_months: int = 3) -> DataFrame:
+    return movements.risk_signal_backtest(build_fact(spark, source_dir), horizon_months, _latest(spark, source_dir))
+
+
+def usage_health_by_workspace(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["daily_product_usage", "customers"])
+    return rollups.usage_health_by_workspace(src["daily_product_usage"], src["customers"])
+
+
+def clean_kpi_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly KPIs from the feeds as delivered beside those from their valid rows."""
+    src = read_sources(spark, source_dir, CORE_SOURCES)
+    customers = src["customers"]
+    billing = quality.billing_validation(src["billing_events"], customers).where("rule IS NULL").drop("rule")
+    usage = quality.usage_validation(src["daily_product_usage"], customers).where("rule IS NULL").drop("rule")
+    clean = fact_ops.customer_monthly_metrics(customers, src["subscriptions"], billing, usage, src["support_tickets"])
+    return movements.kpi_restatement(_kpis(spark, source_dir), revenue.monthly_kpis(clean))
+
+
+def csv_analytics_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the result tables from ``<name>.csv`` files and export them as CSV with the report."""
+    return refresh.csv_analytics_build(spark, source_dir, _out(spark, source_dir, output_dir))
+
+
 # -- predictive jobs ---------------------------------------------------------------------------
 
 

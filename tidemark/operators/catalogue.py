@@ -13,6 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def direction(before: Column, after: Column) -> Column:
+    """``up``, ``down`` or ``same`` by the tiers of two plans; ``unknown`` where one has none."""
+    return (
+        F.when(before.isNull() | after.isNull(), "unknown").when(after > before, "up").when(after < before, "down").otherwise("same")
+    )
+
+
 @dataclass(frozen=True)
 class PlanCatalogue:
     ladder: tuple[str, ...]

@@ -47,6 +47,24 @@ FILL_DEFAULTS = {
 }
 
 
+def risk_signals(
+    usage_ratio: Column,
+    payment_failures: Column,
+    high_priority_tickets: Column,
+    avg_csat: Column,
+    contraction_mrr: Column,
+    policy: RiskPolicy = DEFAULT_RISK,
+) -> dict[str, tuple[Column, int]]:
+    """The five churn-risk signals by name: when each shows, and its weight in the score."""
+    return {
+        "usage_drop": (usage_ratio < policy.usage_ratio_below, policy.usage_weight),
+        "payment_failure": (payment_failures >= policy.failures_at_least, policy.failures_weight),
+        "urgent_tickets": (high_priority_tickets >= policy.urgent_tickets_at_least, policy.urgent_tickets_weight),
+        "low_csat": (avg_csat < policy.csat_below, policy.csat_weight),
+        "contraction": (contraction_mrr < policy.contraction_below, policy.contraction_weight),
+    }
+
+
 def risk_score_expr(
     usage_ratio: Column,
     payment_failures: Column,
@@ -59,17 +77,8 @@ def risk_score_expr(
 
     Thresholds are strict: a signal exactly at its threshold adds nothing.
     """
-
-    def term(cond: Column, weight: int) -> Column:
-        return F.when(cond, F.lit(weight)).otherwise(F.lit(0))
-
-    total = (
-        term(usage_ratio < policy.usage_ratio_below, policy.usage_weight)
-        + term(payment_failures >= policy.failures_at_least, policy.failures_weight)
-        + term(high_priority_tickets >= policy.urgent_tickets_at_least, policy.urgent_tickets_weight)
-        + term(avg_csat < policy.csat_below, policy.csat_weight)
-        + term(contraction_mrr < policy.contraction_below, policy.contraction_weight)
-    )
+    signals = risk_signals(usage_ratio, payment_failures, high_priority_tickets, avg_csat, contraction_mrr, policy)
+    total = sum((F.when(shows, F.lit(weight)).otherwise(F.lit(0)) for shows, weight in signals.values()), F.lit(0))
     return F.least(total, F.lit(policy.cap)).cast("int")
 
 

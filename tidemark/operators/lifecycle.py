@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF
 from tidemark.functions.dates import calendar_month_diff
-from tidemark.operators.catalogue import PlanCatalogue
+from tidemark.operators.catalogue import PlanCatalogue, direction
 
 SUBSCRIPTION_COLUMNS = [
     "customer_id", "company_name", "signup_date", "start_date", "end_date", "status", "initial_plan",
@@ -300,14 +300,8 @@ def contract_subscription_drift(lifecycle: DataFrame, subscriptions: DataFrame)
 def plan_migration_matrix(subscriptions: DataFrame, catalogue: PlanCatalogue) -> DataFrame:
     """Subscriptions by initial and current plan, with churn and ladder direction."""
     t_init, t_cur = catalogue.tier(F.col("initial_plan")), catalogue.tier(F.col("current_plan"))
-    direction = (
-        F.when(t_init.isNull() | t_cur.isNull(), "unknown")
-        .when(t_cur > t_init, "up")
-        .when(t_cur < t_init, "down")
-        .otherwise("same")
-    )
     return (
         subscriptions.groupBy("initial_plan", "current_plan")
         .agg(F.count(F.lit(1)).alias("subscription_count"), F.count_if(F.col("status") == "churned").alias("churned"))
-        .withColumn("direction", direction)
+        .withColumn("direction", direction(t_init, t_cur))
     )

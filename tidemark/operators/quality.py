@@ -3,11 +3,9 @@ quarantine, column profiles, orphan ids, arrival delays, restatements and
 payment reconciliation.
 
 Skew: a single event may be redelivered many times and a single account may own a
-large share of telemetry.  Copy groups and accounts are therefore only ever
-*aggregated* (Spark combines map-side before the shuffle).  Where each input row
-must learn whether it is the first of its copy group, rows get a row id and the
-aggregate picks the id to keep; rows then join back on that unique id, so no
-task ever receives a whole copy group.
+large share of telemetry.  Identical rows are therefore counted first, which Spark
+does map-side before the shuffle, and where every copy needs its own verdict the
+counted row is unfolded again afterwards.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
@@ -26,6 +24,7 @@ from tidemark.sources.schemas import BILLING_EVENTS, DAILY_PRODUCT_USAGE
 BILLING_COLS = BILLING_EVENTS.fieldNames()
 BILLING_CONTENT = [c for c in BILLING_COLS if c != "received_at"]
 USAGE_COLS = DAILY_PRODUCT_USAGE.fieldNames()
+COPIES_AT_ONCE = 100_000
 EVENT_TYPES = ("invoice_paid", "payment_failed", "plan_change", "churn")
 
 
@@ -38,16 +37,22 @@ def billing_event_dedup(billing_events: DataFrame) -> DataFrame:
     return billing_events.groupBy(*BILLING_CONTENT).agg(F.min("received_at").alias("received_at")).select(*BILLING_COLS)
 
 
-def _first_of_group(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """Mark (as ``_kept``) exactly one row per group: the smallest by ``order``, then row id.
+def _counted(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its copies as ``_copies``; Spark combines copies before the shuffle."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
-    Without an order the smallest row id is kept, a fixed-width minimum that runs as a
-    hash aggregate.
+
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """A row per copy again, numbered from 0 as ``_copy``.
+
+    Copies unfold in two steps, so no array grows beyond COPIES_AT_ONCE numbers.
     """
-    pick = F.min(F.struct(*order, "_rid"))["_rid"] if order else F.min("_rid")
-    keep = rows.groupBy(*group).agg(pick.alias("_rid")).select("_rid")
-    return rows.join(keep.withColumn("_kept", F.lit(True)), "_rid", "left").withColumn(
-        "_kept", F.coalesce(F.col("_kept"), F.lit(False))
+    last = F.col("_copies") - 1
+    begin = F.col("_begin")
+    return (
+        counted.withColumn("_begin", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_AT_ONCE).cast("long"))))
+        .withColumn("_copy", F.explode(F.sequence(begin, F.least(last, begin + (COPIES_AT_ONCE - 1)))))
+        .drop("_copies", "_begin")
     )
 
 
@@ -72,8 +77,9 @@ def billing_validation(billing_events: DataFrame, customers: DataFrame) -> DataF
     negative_amount, overcollected, month_mismatch, missing_plan, duplicate (a later
     copy of an event, or all but one of identical rows).
     """
-    rows = billing_events.withColumn("_rid", F.monotonically_increasing_id())
-    marked = _first_of_group(rows, BILLING_CONTENT, ["received_at"]).join(
+    arrival = F.struct("received_at")
+    first = F.min(arrival).over(Window.partitionBy(*BILLING_CONTENT))
+    marked = _each_copy(_counted(billing_events.select(*BILLING_COLS)).withColumn("_first", arrival == first)).join(
         _known_ids(customers), "customer_id", "left"
     )
     c = F.col
@@ -88,7 +94,7 @@ def billing_validation(billing_events: DataFrame, customers: DataFrame) -> DataF
         ("overcollected", c("payment_collected") > c("invoice_amount")),
         ("month_mismatch", ~c("billing_month").eqNullSafe(month_start("event_date"))),
         ("missing_plan", c("plan_name").isNull()),
-        ("duplicate", ~c("_kept")),
+        ("duplicate", ~c("_first") | (c("_copy") > 0)),
     ]
     return marked.select(*BILLING_COLS, _first_rule(checks).alias("rule"))
 
@@ -100,8 +106,7 @@ def usage_validation(usage: DataFrame, customers: DataFrame) -> DataFrame:
     adoption_out_of_range, duplicate (all but one of identical rows).  A null
     workspace or adoption score alone is clean.
     """
-    rows = usage.withColumn("_rid", F.monotonically_increasing_id())
-    marked = _first_of_group(rows, USAGE_COLS, []).join(_known_ids(customers), "customer_id", "left")
+    marked = _each_copy(_counted(usage.select(*USAGE_COLS))).join(_known_ids(customers), "customer_id", "left")
     c = F.col
     checks = [
         ("unknown_customer", c("_known").isNull()),
@@ -112,7 +117,7 @@ def usage_validation(usage: DataFrame, customers: DataFrame) -> DataFrame:
             c("feature_adoption_score").isNotNull()
             & ((c("feature_adoption_score") < 0) | (c("feature_adoption_score") > 1)),
         ),
-        ("duplicate", ~c("_kept")),
+        ("duplicate", c("_copy") > 0),
     ]
     return marked.select(*USAGE_COLS, _first_rule(checks).alias("rule"))
 
@@ -125,44 +130,25 @@ def rule_counts(validated: DataFrame) -> DataFrame:
 def source_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct non-null values, repeated rows.
 
-    Each table is profiled by one aggregate pass plus one distinct-row count.
+    Each column is counted by value on its own, so a count reads that column alone and
+    its values are combined before the shuffle.
     """
     parts = []
     for name, df in tables.items():
-        cols = df.columns
-        stats = df.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count(F.col(f"`{c}`")).alias(f"_nn_{i}") for i, c in enumerate(cols)],
-            *[F.count_distinct(F.col(f"`{c}`")).alias(f"_nd_{i}") for i, c in enumerate(cols)],
-        )
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows")).withColumn("_one", F.lit(1))
-        per_column = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        (F.col("_rows") - F.col(f"_nn_{i}")).alias("null_count"),
-                        F.col(f"_nd_{i}").cast("bigint").alias("distinct_count"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("p")
-        parts.append(
-            stats.withColumn("_one", F.lit(1)).join(distinct_rows, "_one").select(
-                F.lit(name).alias("table_name"),
-                "_rows",
-                (F.col("_rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-                per_column,
-            ).select(
-                "table_name",
-                "p.column_name",
-                F.col("_rows").alias("row_count"),
-                "p.null_count",
-                "p.distinct_count",
-                "repeated_rows",
-            )
-        )
+        copies = F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows")
+        repeated = _counted(df).agg(copies).withColumn("table_name", F.lit(name))
+        columns = []
+        for c in df.columns:
+            values = df.groupBy(F.col(f"`{c}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            columns.append(values.agg(
+                F.lit(c).alias("column_name"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+            ))
+        profile = reduce(DataFrame.unionByName, columns).withColumn("table_name", F.lit(name))
+        parts.append(profile.join(F.broadcast(repeated), "table_name").select(  # one row
+            "table_name", "column_name", "row_count", "null_count", "distinct_count", "repeated_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.config import HIGH_PRIORITY_SEVERITIES
+from tidemark.config import DEFAULT_RISK, HIGH_PRIORITY_SEVERITIES
 from tidemark.functions.dates import month_start
 from tidemark.functions.numeric import as_decimal, exact_mean_double, quotient
 
@@ -245,3 +245,29 @@ def workspace_usage_rollup(usage: DataFrame) -> DataFrame:
             F.coalesce(F.sum("api_calls"), F.lit(0)).cast("bigint").alias("api_calls_total"),
         )
     )
+
+
+def usage_health_by_workspace(usage: DataFrame, customers: DataFrame, declining_below: float = DEFAULT_RISK.usage_ratio_below) -> DataFrame:
+    """Monthly users and adoption per workspace against their trailing three-row means.
+
+    A null workspace is its own group within its customer.  A ratio is null where its
+    average is, or where the trailing mean is 0.  A workspace is declining when its ratio of
+    users falls below ``declining_below``.
+    """
+    trailing = Window.partitionBy("customer_id", "workspace_id").orderBy("metric_month").rowsBetween(-2, 0)
+    monthly = usage.groupBy("customer_id", "workspace_id", month_start("usage_date").alias("metric_month")).agg(
+        exact_mean_double("active_users", scale=0).alias("active_users_avg"),
+        exact_mean_double("feature_adoption_score").alias("feature_adoption_avg"),
+    )
+    users = F.col("active_users_avg").cast("decimal(20,10)")
+    mean_users = F.avg(users).over(trailing).cast("decimal(24,14)")
+    mean_adoption = F.avg("feature_adoption_avg").over(trailing)
+    ratio = F.bround(F.try_divide(users, F.when(mean_users != 0, mean_users)), 3).cast("double")
+    return (
+        monthly.withColumn("users_ratio_vs_trailing_3m", ratio)
+        .withColumn("adoption_ratio_vs_trailing_3m", F.try_divide("feature_adoption_avg", F.when(mean_adoption != 0, mean_adoption)))
+        .join(customers.select("customer_id", "company_segment"), "customer_id", "left")
+        .select("customer_id", "workspace_id", "metric_month", "company_segment", "active_users_avg", "feature_adoption_avg",
+                "users_ratio_vs_trailing_3m", "adoption_ratio_vs_trailing_3m",
+                F.coalesce(F.col("users_ratio_vs_trailing_3m") < declining_below, F.lit(False)).alias("declining"))
+    )

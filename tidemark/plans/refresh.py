@@ -18,13 +18,16 @@ from tidemark.operators import cohorts, fact as fact_ops, reporting, revenue, ri
 from tidemark.plans.catalog import VIEWS, publish
 from tidemark.sources.readers import read_sources
 from tidemark.sources.schemas import CORE_SOURCES
-from tidemark.sources.writers import write_table, write_text
+from tidemark.sources.writers import export_csv, write_table, write_text
 
 RESULT_TABLES = (
     "customer_monthly_metrics", "monthly_kpis", "cohort_retention", "segment_summary",
     "churn_risk_watchlist", "revenue_anomalies",
 )
 
+REPORT_TITLE = "Recurring Revenue Report"
+REPORT_HEADINGS = ("Executive Summary", "Revenue Anomalies", "Highest-Risk Accounts")
+
 
 def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
@@ -83,13 +86,13 @@ def report_lines(kpis: DataFrame, segment_summary: DataFrame, watchlist: DataFra
     fields = [
         ("Latest month", F.date_format("metric_month", "yyyy-MM-dd")),
         ("Active customers", F.col("active_customers").cast("string")),
-        ("MRR", F.col("mrr").cast("string")),
-        ("ARPA", F.col("arpa").cast("string")),
+        ("MRR", F.format_number("mrr", 2)),
+        ("ARPA", F.format_number("arpa", 2)),
         ("Net revenue retention %", F.col("net_revenue_retention_pct").cast("string")),
         ("Logo churn %", F.col("logo_churn_rate_pct").cast("string")),
         ("Average CSAT", F.col("avg_csat").cast("string")),
-        ("Top region", F.concat_ws(" ", "top_region", F.col("top_region_mrr").cast("string"))),
-        ("Top plan", F.concat_ws(" ", "top_plan", F.col("top_plan_mrr").cast("string"))),
+        ("Top region", F.concat_ws(" ", "top_region", F.format_number("top_region_mrr", 2))),
+        ("Top plan", F.concat_ws(" ", "top_plan", F.format_number("top_plan_mrr", 2))),
     ]
     summary_lines = summary.select(
         F.explode(
@@ -113,7 +116,33 @@ def report_lines(kpis: DataFrame, segment_summary: DataFrame, watchlist: DataFra
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    write_text(lines.orderBy("section", "line_no").select("text"), path)
+    """Write the report's lines as text below its title, each section under its heading."""
+    headings = [(0, 0, REPORT_TITLE)]
+    for section, heading in enumerate(REPORT_HEADINGS, 1):
+        headings += [(section, -2, ""), (section, -1, heading)]
+    titled = lines.unionByName(lines.sparkSession.createDataFrame(headings, "section int, line_no int, text string"))
+    write_text(titled.orderBy("section", "line_no").select("text"), path)
+
+
+def csv_analytics_build(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Read the five feeds from CSV, export the six result tables as CSV and write the report.
+
+    All inputs are checked before anything is written.  Returns each export's rows and
+    columns as read back.
+    """
+    sources = read_sources(spark, source_dir, CORE_SOURCES, "csv")
+    fact = fact_ops.customer_monthly_metrics(
+        sources["customers"], sources["subscriptions"], sources["billing_events"],
+        sources["daily_product_usage"], sources["support_tickets"],
+    ).checkpoint()
+    outputs = build_outputs(fact)
+    exported = {name: export_csv(df, f"{output_dir}/csv/{name}") for name, df in {"customer_monthly_metrics": fact, **outputs}.items()}
+    write_report(
+        report_lines(outputs["monthly_kpis"], outputs["segment_summary"], outputs["churn_risk_watchlist"], outputs["revenue_anomalies"]),
+        f"{output_dir}/report",
+    )
+    rows = [(name, df.count(), len(df.columns)) for name, df in exported.items()]
+    return _counts_frame(spark, rows, "output_name string, row_count bigint, column_count int")
 
 
 def analytics_report(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.sources.schemas import SOURCE_SCHEMAS
+from tidemark.sources.writers import CSV_OPTIONS, CSV_READ_OPTIONS
 
 
 class SourceError(ValueError):
@@ -28,15 +30,10 @@ def _open(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
     declared = SOURCE_SCHEMAS[name]
     try:
         if fmt == "csv":
-            # Header names are checked against the declared schema by Spark itself
-            # (enforceSchema=False), so reordered or renamed columns fail the read.
-            return (
-                spark.read.schema(declared)
-                .option("header", True)
-                .option("enforceSchema", False)
-                .option("mode", "FAILFAST")
-                .csv(path)
-            )
+            reader = spark.read.options(**CSV_OPTIONS, **CSV_READ_OPTIONS)
+            types = {f.name: f.dataType for f in declared}
+            in_file = [StructField(c, types.get(c, StringType())) for c in reader.csv(path).columns]
+            return reader.schema(StructType(in_file)).csv(path)
         return spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         raise SourceError(f"cannot read source {name!r} at {path}: {exc}") from exc

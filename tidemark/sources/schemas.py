@@ -58,6 +58,11 @@ PAYMENT_ATTEMPTS = _schema(
     ("day_offset", T.IntegerType()),
 )
 
+SUBSCRIPTION_HISTORY = _schema(
+    ("change_id", T.LongType()), ("customer_id", S), ("effective_date", D), ("status", S), ("plan_name", S),
+    ("health_band", S), ("recorded_at", TS),
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "plans": PLANS,
     "customers": CUSTOMERS,
@@ -67,6 +72,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "daily_product_usage": DAILY_PRODUCT_USAGE,
     "support_tickets": SUPPORT_TICKETS,
     "payment_attempts": PAYMENT_ATTEMPTS,
+    "subscription_history": SUBSCRIPTION_HISTORY,
 }
 
 # The five feeds the customer-month fact is built from.

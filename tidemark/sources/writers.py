@@ -10,6 +10,15 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+#: CSV in which every value survives: quotes are doubled, padding, line breaks and microseconds
+#: stay, null is an empty field and empty text a quoted one.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+#: An empty field reads as ``nullValue``, which no text holds, and a quoted empty one as ``emptyValue``.
+CSV_READ_OPTIONS = {"multiLine": True, "mode": "FAILFAST", "nullValue": "\x00null\x00", "emptyValue": ""}
+
 
 def write_table(
     df: DataFrame,
@@ -41,10 +50,10 @@ def write_text(lines: DataFrame, path: str) -> None:
     lines.coalesce(1).write.mode("overwrite").text(path)
 
 
-def export_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as CSV with a header row, replacing ``path``; returns rows written."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.option("header", True).csv(path).count()
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV with a header row, replacing ``path``; returns the table read back from it."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS, **CSV_READ_OPTIONS).csv(path)
 
 
 def stored_table(spark, path: str, fmt: str = "parquet") -> DataFrame | None:
