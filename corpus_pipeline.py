@@ -38,7 +38,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Read every document once, and those of small sources up to twice, in shuffled order."""
-    return mixing.mix(docs, max_repeats=2.0).orderBy("mix_block", "mix_order").select(*docs.columns)
+    return mixing.mix(docs, max_repeats=2.0).select(*docs.columns)
 
 
 def assigned_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

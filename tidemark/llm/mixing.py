@@ -54,7 +54,7 @@ def mix(docs: DataFrame, key: str = "doc_id", max_repeats: float | None = 4.0, e
     Adds ``mix_tokens`` (words and an end mark), ``mix_repeat`` (0 for the first reading),
     ``mix_block`` and ``mix_order`` (place within the block).  A source's documents are
     shuffled anew for each reading and dealt over the blocks so that every block holds the
-    sources in the target weights, to within a document.  Without ``budget`` (in tokens),
+    sources in the target weights, to within a document.  Rows come in the order of the mix.  Without ``budget`` (in tokens),
     every document is read at least once.  Null sources form a source of their own; null
     and empty texts count their end mark.  Only the totals of the sources, not their names
     or documents, come to the driver.
@@ -80,8 +80,9 @@ def mix(docs: DataFrame, key: str = "doc_id", max_repeats: float | None = 4.0, e
     at = running_total(read, "_reading", "_hash", [F.col(key)], "mix_tokens", slices_for(int(totals["_rows"].sum())), "_at")
     place = F.col("_at") + F.col("mix_repeat") * F.col("_size")
     in_block = Window.partitionBy("mix_block").orderBy("_shuffle", key, "mix_repeat")
-    return (at.where(place < F.col("_quota") * (1 + 1e-12))
-            .withColumn("mix_block", F.least(F.floor(place / F.col("_quota") * blocks), F.lit(blocks - 1)).cast("long"))
-            .withColumn("_shuffle", F.xxhash64("_hash", "mix_block"))
-            .withColumn("mix_order", F.row_number().over(in_block) - 1)
+    placed = (at.where(place < F.col("_quota") * (1 + 1e-12))
+              .withColumn("mix_block", F.least(F.floor(place / F.col("_quota") * blocks), F.lit(blocks - 1)).cast("long"))
+              .withColumn("_shuffle", F.xxhash64("_hash", "mix_block")))
+    # Ranges of whole blocks serve the window too, so this one shuffle also puts the rows in order.
+    return (placed.repartitionByRange("mix_block").withColumn("mix_order", F.row_number().over(in_block) - 1)
             .drop("_source", "_size", "_quota", "_hash", "_reading", "_at", "_shuffle"))
