@@ -192,4 +192,6 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
 
     arrow = pa.schema([("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()),
                        ("payload_digest", pa.string()), *([("payload", pa.binary())] if with_payload else [])])
-    return spark.read.parquet(f"{folder}/manifest").select("name").repartition("name").mapInArrow(run, schema)
+    names = spark.read.parquet(f"{folder}/manifest").select("name")
+    # Names are few bytes for much reading; a fixed number keeps Spark from merging them into one task.
+    return names.repartition(max(1, names.count()), "name").mapInArrow(run, schema)
