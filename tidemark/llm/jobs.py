@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language_id, mixing, ngram_join, sharding, staging, toxicity, vector_dedup, warc
+from tidemark.llm import decontamination, exact_dedup, language_id, mixing, ngram_join, sharding, staging, toxicity, vector_dedup, warc
 from tidemark.llm import repeated_passages as passages
 from tidemark.llm import token_counts as tokens
 
@@ -88,3 +88,8 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes or more that occurs again anywhere in the documents."""
     return passages.remove_repeats(_table(spark, source_dir, "documents")).drop("kept")
+
+
+def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents with equal texts, blanks aside, and keep the longest original of each group."""
+    return exact_dedup.equal_texts(_table(spark, source_dir, "documents"))
