@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import jobs
+from tidemark.plans import refresh, releases
 from tidemark.operators import fact as fact_ops
 from tidemark.sources.readers import SourceError, read_source, read_sources
 
@@ -41,7 +42,7 @@ def test_source_load_stores_sources_unchanged(spark, data_root, out_dir):
     counts = {r.source_name: (r.row_count, r.column_count) for r in jobs.source_load(spark, folder, out_dir).collect()}
     assert len(counts) == 5
     raw = spark.read.parquet(f"{folder}/billing_events.parquet")
-    stored = spark.read.parquet(f"{out_dir}/sources/billing_events")
+    stored = releases.current(spark, f"{out_dir}/sources").table(spark, "billing_events")
     assert counts["billing_events"] == (raw.count(), 12)
     assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0
 
@@ -52,9 +53,9 @@ def test_analytics_refresh_is_repeatable(spark, data_root, out_dir):
     second = {r.output_name: r.row_count for r in jobs.analytics_refresh(spark, folder, out_dir).collect()}
     assert first == second and len(first) == 8
     assert first["customer_monthly_metrics"] == jobs.build_fact(spark, folder).count()
-    assert os.path.isdir(f"{out_dir}/customer_monthly_metrics")
-    assert any(n.startswith("metric_month=") for n in os.listdir(f"{out_dir}/customer_monthly_metrics"))
-    report = spark.read.text(f"{out_dir}/report").collect()
+    fact_folder = releases.current(spark, f"{out_dir}/fact").folder
+    assert any(n.startswith("metric_month=") for n in os.listdir(f"{fact_folder}/customer_monthly_metrics"))
+    report = refresh.load_outputs(spark, f"{out_dir}/refresh")["report"].collect()
     text = [r.value for r in report]
     assert text[0] == "Recurring Revenue Report" and text[3].startswith("Latest month: ")
     assert [line for line in text if line in ("Executive Summary", "Revenue Anomalies", "Highest-Risk Accounts")] == [
@@ -63,6 +64,7 @@ def test_analytics_refresh_is_repeatable(spark, data_root, out_dir):
 
 def test_catalogue_objects_are_queryable(spark, data_root, out_dir):
     folder = f"{data_root}/sf0.001"
+    jobs.monthly_plan_mix(spark, f"{data_root}/odd")  # leaves a session view of the same name on other data
     listed = {r.object_name: (r.object_type, r.row_count) for r in jobs.sql_catalog_publish(spark, folder, out_dir).collect()}
     assert len(listed) == 10
     for name, (_, n) in listed.items():
@@ -114,12 +116,11 @@ def test_late_restatement_cutoff_filter_reaches_scan(spark, data_root):
 
 
 def test_published_outputs_read_back_and_export(spark, data_root, out_dir):
-    from tidemark.sources.readers import load_outputs
     from tidemark.sources.writers import export_csv
 
     folder = f"{data_root}/sf0.001"
     counts = {r.output_name: r.row_count for r in jobs.analytics_refresh(spark, folder, out_dir).collect()}
-    outputs = load_outputs(spark, out_dir)
+    outputs = refresh.load_outputs(spark, f"{out_dir}/refresh")
     for name in ("monthly_kpis", "cohort_retention", "segment_summary", "churn_risk_watchlist", "revenue_anomalies"):
         assert outputs[name].count() == counts[name]
     assert dict(outputs["monthly_kpis"].dtypes)["metric_month"] == "date"

@@ -1,27 +1,27 @@
 """Runnable jobs: one function per published query, each taking (spark, source_dir).
 
-``source_dir`` holds the raw tables as ``<name>.parquet``.  Jobs that publish a table
-write it below :func:`tidemark.session.default_output_dir` (inside the cluster's
-shared checkpoint folder) unless an ``output_dir`` is given, and return the table as
-read back from storage, which also cuts the lineage of everything before it.
+``source_dir`` holds the raw tables as ``<name>.parquet``.  Jobs on the customer-month fact
+read it from storage; it is built when first needed and again after a source has changed.
+Jobs that publish a table return it as stored, and replace its earlier version in one step.
+Both are kept below :func:`tidemark.session.default_output_dir` (inside the cluster's
+shared checkpoint folder) unless an ``output_dir`` is given.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_AS_OF
 from tidemark.operators import analysis, cohorts, fact as fact_ops, history, lifecycle, movements, quality, reporting, revenue, risk, rollups, segments
 from tidemark.operators.catalogue import read_catalogue
-from tidemark.plans import catalog, incremental, refresh
+from tidemark.plans import audit, catalog, dashboard, fact_store, incremental, refresh, releases
 from tidemark.plans.catalog import run_sql
 from tidemark.session import default_output_dir, ensure_checkpoint_dir
 from tidemark.sources.readers import read_source, read_sources
 from tidemark.sources.schemas import CORE_SOURCES
-from tidemark.sources.writers import write_table
+from tidemark.sources.writers import write_all
 
 
 def _out(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
@@ -42,23 +42,24 @@ def _model_path(spark: SparkSession, source_dir: str, output_dir: str | None) ->
 
 def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scored customer-month fact over the five core feeds (lazy, unpublished)."""
-    src = read_sources(spark, source_dir, CORE_SOURCES)
-    return fact_ops.customer_monthly_metrics(
-        src["customers"], src["subscriptions"], src["billing_events"], src["daily_product_usage"],
-        src["support_tickets"],
-    )
+    return fact_store.fact_of(read_sources(spark, source_dir, CORE_SOURCES))
 
 
-def _kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.monthly_kpis(build_fact(spark, source_dir))
+def _fact_root(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> str:
+    return f"{_out(spark, source_dir, output_dir)}/fact"
 
 
-def _latest(spark: SparkSession, source_dir: str):
-    return fact_ops.latest_billed_month(read_source(spark, source_dir, "billing_events"))
+def _fact(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored fact of the sources as they are now."""
+    return fact_store.read_fact(spark, fact_store.current_fact(spark, source_dir, _fact_root(spark, source_dir, output_dir)).folder)
+
+
+def _kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.monthly_kpis(_fact(spark, source_dir))
 
 
 def _segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_summary(build_fact(spark, source_dir), latest=_latest(spark, source_dir))
+    return segments.segment_summary(_fact(spark, source_dir))
 
 
 def _anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,11 +67,11 @@ def _anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.cohort_retention(build_fact(spark, source_dir))
+    return cohorts.cohort_retention(_fact(spark, source_dir))
 
 
 def _watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.churn_risk_watchlist(build_fact(spark, source_dir), latest=_latest(spark, source_dir))
+    return risk.churn_risk_watchlist(_fact(spark, source_dir))
 
 
 # -- customer-month rollups -------------------------------------------------------------
@@ -97,46 +98,39 @@ def workspace_usage_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_monthly_metrics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the fact and publish it partitioned by month; return the stored table."""
-    path = f"{_out(spark, source_dir, output_dir)}/customer_monthly_metrics"
-    write_table(build_fact(spark, source_dir), path, partition_by=["metric_month"])
-    stored = spark.read.parquet(path)
-    return stored.select(*fact_ops.FACT_COLUMNS)
+    """The published fact, partitioned by month; built anew if a source has changed."""
+    return _fact(spark, source_dir, output_dir)
 
 
 def risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact_ops.risk_scores(build_fact(spark, source_dir))
+    return fact_ops.risk_scores(_fact(spark, source_dir))
 
 
 def risk_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact_ops.risk_bands(build_fact(spark, source_dir))
+    return fact_ops.risk_bands(_fact(spark, source_dir))
 
 
 # -- revenue, retention and risk tables -------------------------------------------------------
 
 
 def monthly_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    path = f"{_out(spark, source_dir, output_dir)}/monthly_kpis"
-    write_table(_kpis(spark, source_dir), path)
-    return spark.read.parquet(path).select(*revenue.KPI_COLUMNS)
+    return releases.replace_table(_kpis(spark, source_dir), f"{_out(spark, source_dir, output_dir)}/monthly_kpis")
 
 
 def mrr_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.mrr_bridge(build_fact(spark, source_dir))
+    return revenue.mrr_bridge(_fact(spark, source_dir))
 
 
 def mrr_bridge_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.mrr_bridge(build_fact(spark, source_dir), by=["company_segment"])
+    return revenue.mrr_bridge(_fact(spark, source_dir), by=["company_segment"])
 
 
 def cohort_retention(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    path = f"{_out(spark, source_dir, output_dir)}/cohort_retention"
-    write_table(_cohorts(spark, source_dir), path)
-    return spark.read.parquet(path).select(*cohorts.COHORT_COLUMNS)
+    return releases.replace_table(_cohorts(spark, source_dir), f"{_out(spark, source_dir, output_dir)}/cohort_retention")
 
 
 def cohort_retention_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.cohort_retention(build_fact(spark, source_dir), by=["initial_plan"])
+    return cohorts.cohort_retention(_fact(spark, source_dir), by=["initial_plan"])
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +138,7 @@ def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return segments.segment_history(build_fact(spark, source_dir))
+    return segments.segment_history(_fact(spark, source_dir))
 
 
 def churn_risk_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,12 +150,12 @@ def revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def high_risk_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_sql(spark, catalog.HIGH_RISK_ACCOUNTS, customer_monthly_metrics=build_fact(spark, source_dir))
+    return run_sql(spark, catalog.HIGH_RISK_ACCOUNTS, customer_monthly_metrics=_fact(spark, source_dir))
 
 
 def monthly_plan_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Define the saved view ``monthly_plan_mix`` over the fact and return it."""
-    run_sql(spark, catalog.MONTHLY_PLAN_MIX, customer_monthly_metrics=build_fact(spark, source_dir)).createOrReplaceTempView(
+    run_sql(spark, catalog.MONTHLY_PLAN_MIX, customer_monthly_metrics=_fact(spark, source_dir)).createOrReplaceTempView(
         "monthly_plan_mix"
     )
     return spark.table("monthly_plan_mix")
@@ -170,52 +164,65 @@ def monthly_plan_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def regional_health_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Define the saved view ``regional_health_summary`` over the fact and return it."""
     run_sql(
-        spark, catalog.REGIONAL_HEALTH_SUMMARY, customer_monthly_metrics=build_fact(spark, source_dir)
+        spark, catalog.REGIONAL_HEALTH_SUMMARY, customer_monthly_metrics=_fact(spark, source_dir)
     ).createOrReplaceTempView("regional_health_summary")
     return spark.table("regional_health_summary")
 
 
 def plan_mix_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_sql(spark, catalog.PLAN_MIX_LISTING, customer_monthly_metrics=build_fact(spark, source_dir))
+    return run_sql(spark, catalog.PLAN_MIX_LISTING, customer_monthly_metrics=_fact(spark, source_dir))
 
 
 def regional_health_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_sql(spark, catalog.REGIONAL_HEALTH_LISTING, customer_monthly_metrics=build_fact(spark, source_dir))
+    return run_sql(spark, catalog.REGIONAL_HEALTH_LISTING, customer_monthly_metrics=_fact(spark, source_dir))
 
 
 # -- publishing --------------------------------------------------------------------------------
 
 
 def source_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    return refresh.source_load(spark, source_dir, _out(spark, source_dir, output_dir))
+    return refresh.source_load(spark, source_dir, f"{_out(spark, source_dir, output_dir)}/sources")
 
 
 def analytics_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    return refresh.analytics_refresh(spark, source_dir, _out(spark, source_dir, output_dir))
+    return refresh.analytics_refresh(
+        spark, source_dir, _fact_root(spark, source_dir, output_dir), f"{_out(spark, source_dir, output_dir)}/refresh")
 
 
 def sql_catalog_publish(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    return refresh.sql_catalog_publish(spark, source_dir, _out(spark, source_dir, output_dir))
+    return refresh.sql_catalog_publish(
+        spark, source_dir, _fact_root(spark, source_dir, output_dir), f"{_out(spark, source_dir, output_dir)}/catalogue")
 
 
 def analytics_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    return refresh.analytics_report(spark, source_dir, _out(spark, source_dir, output_dir))
+    return refresh.analytics_report(spark, _fact(spark, source_dir, output_dir), f"{_out(spark, source_dir, output_dir)}/report")
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored dashboard tables up to date if a source has changed; list them with their rows."""
+    return dashboard.refresh(
+        spark, source_dir, _fact_root(spark, source_dir, output_dir), f"{_out(spark, source_dir, output_dir)}/dashboard")
+
+
+def audited_publish(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish a new fact only if it passes its audit; list the checks."""
+    return audit.publish_audited(spark, source_dir, _fact_root(spark, source_dir, output_dir))
 
 
 def latest_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.latest_customer_snapshot(build_fact(spark, source_dir), latest=_latest(spark, source_dir))
+    return risk.latest_customer_snapshot(_fact(spark, source_dir))
 
 
 def churned_accounts_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.churned_accounts_listing(build_fact(spark, source_dir))
+    return risk.churned_accounts_listing(_fact(spark, source_dir))
 
 
 def risk_band_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.risk_band_transitions(build_fact(spark, source_dir))
+    return risk.risk_band_transitions(_fact(spark, source_dir))
 
 
 def risk_band_steady_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.risk_band_steady_state(build_fact(spark, source_dir))
+    return risk.risk_band_steady_state(_fact(spark, source_dir))
 
 
 # -- report and dashboard queries ---------------------------------------------------------------
@@ -315,9 +322,7 @@ def billing_ledger(spark: SparkSession, source_dir: str, output_dir: str | None
     """Build the expected ledger and publish it in the billing-events layout."""
     src = read_sources(spark, source_dir, ["subscriptions", "payment_attempts"])
     ledger = lifecycle.billing_ledger(src["subscriptions"], _catalogue(spark, source_dir), src["payment_attempts"], as_of)
-    path = f"{_out(spark, source_dir, output_dir)}/billing_ledger"
-    write_table(ledger, path)
-    return spark.read.parquet(path).select(*lifecycle.LEDGER_COLUMNS)
+    return releases.replace_table(ledger, f"{_out(spark, source_dir, output_dir)}/billing_ledger")
 
 
 def subscription_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -325,20 +330,15 @@ def subscription_upsert(spark: SparkSession, source_dir: str, output_dir: str |
 
     The target is the published table when one exists, with the raw subscriptions that
     it lacks, else the raw subscriptions.
-    The merged result is checkpointed before it replaces the target, so the write
-    never reads the files it overwrites.
     """
-    path = f"{_out(spark, source_dir, output_dir)}/subscriptions"
+    root = f"{_out(spark, source_dir, output_dir)}/subscriptions"
     src = read_sources(spark, source_dir, ["subscriptions", "customers"])
-    try:
-        published = spark.read.parquet(path).select(*lifecycle.SUBSCRIPTION_COLUMNS)
-        added = src["subscriptions"].join(published.select("customer_id"), "customer_id", "left_anti")
+    target, published = src["subscriptions"], releases.read_table(spark, root)
+    if published is not None:
+        added = target.join(published.select("customer_id"), "customer_id", "left_anti")
         target = published.unionByName(added.select(*lifecycle.SUBSCRIPTION_COLUMNS))
-    except AnalysisException:  # no published table yet: start from the raw feed
-        target = src["subscriptions"]
     merged = lifecycle.subscription_upsert(target, src["customers"], _lifecycle(spark, source_dir, as_of))
-    write_table(merged.checkpoint(), path)
-    return spark.read.parquet(path).select(*lifecycle.SUBSCRIPTION_COLUMNS)
+    return releases.replace_table(merged.select(*lifecycle.SUBSCRIPTION_COLUMNS), root)
 
 
 def contract_subscription_drift(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -361,12 +361,14 @@ def billing_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def _validated(spark, source_dir, output_dir, name, validate, source):
     """Run a validation, publish clean and quarantined rows and the per-rule counts."""
     src = read_sources(spark, source_dir, [source, "customers"])
-    out = _out(spark, source_dir, output_dir)
-    write_table(validate(src[source], src["customers"]), f"{out}/{name}_validated")
-    checked = spark.read.parquet(f"{out}/{name}_validated")
-    write_table(checked.where("rule IS NULL").drop("rule"), f"{out}/{name}_clean")
-    write_table(checked.where("rule IS NOT NULL"), f"{out}/{name}_quarantine")
-    write_table(quality.rule_counts(checked), f"{out}/{name}_rule_counts")
+    root = f"{_out(spark, source_dir, output_dir)}/{name}_validation"
+    folder = releases.new_folder(root)
+    write_all({"checked": validate(src[source], src["customers"])}, folder)
+    checked = spark.read.parquet(f"{folder}/checked")
+    write_all({
+        "clean": checked.where("rule IS NULL").drop("rule"), "quarantine": checked.where("rule IS NOT NULL"),
+        "rule_counts": quality.rule_counts(checked)}, folder)
+    releases.make_current(spark, root, folder)
     return checked
 
 
@@ -465,17 +467,13 @@ def _state_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subscription_state_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dated periods of each customer's subscription state."""
-    path = f"{_out(spark, source_dir, output_dir)}/subscription_state_history"
-    write_table(_state_history(spark, source_dir), path)
-    return spark.read.parquet(path).select(*history.PERIOD_COLUMNS)
+    return releases.replace_table(_state_history(spark, source_dir), f"{_out(spark, source_dir, output_dir)}/subscription_state_history")
 
 
 def point_in_time_customer_metrics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fact with each month's subscription state as it was then."""
-    path = f"{_out(spark, source_dir, output_dir)}/point_in_time_customer_metrics"
-    then = history.point_in_time_metrics(build_fact(spark, source_dir), _state_history(spark, source_dir), _latest(spark, source_dir))
-    write_table(then, path, partition_by=["metric_month"])
-    return spark.read.parquet(path).select(*fact_ops.FACT_COLUMNS)
+    then = history.point_in_time_metrics(_fact(spark, source_dir), _state_history(spark, source_dir))
+    return releases.replace_table(then, f"{_out(spark, source_dir, output_dir)}/point_in_time_customer_metrics", ["metric_month"])
 
 
 def revenue_leakage_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -489,11 +487,11 @@ def expansion_by_plan_move(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return movements.cohort_revenue_retention(build_fact(spark, source_dir))
+    return movements.cohort_revenue_retention(_fact(spark, source_dir))
 
 
 def risk_signal_backtest(spark: SparkSession, source_dir: str, horizon_months: int = 3) -> DataFrame:
-    return movements.risk_signal_backtest(build_fact(spark, source_dir), horizon_months, _latest(spark, source_dir))
+    return movements.risk_signal_backtest(_fact(spark, source_dir), horizon_months)
 
 
 def usage_health_by_workspace(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -513,7 +511,7 @@ def clean_kpi_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_analytics_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the result tables from ``<name>.csv`` files and export them as CSV with the report."""
-    return refresh.csv_analytics_build(spark, source_dir, _out(spark, source_dir, output_dir))
+    return refresh.csv_analytics_build(spark, source_dir, f"{_out(spark, source_dir, output_dir)}/csv_exports")
 
 
 # -- predictive jobs ---------------------------------------------------------------------------
@@ -523,7 +521,7 @@ def churn_model_training(spark: SparkSession, source_dir: str, output_dir: str |
     """Train the churn classifier, save it and return its held-out quality metrics."""
     from tidemark.operators import models
 
-    fact = build_fact(spark, source_dir).checkpoint()
+    fact = _fact(spark, source_dir).checkpoint()
     model, metrics = models.train_churn_model(fact)
     model.write().overwrite().save(_model_path(spark, source_dir, output_dir))
     return metrics
@@ -536,7 +534,7 @@ def churn_propensity_scoring(spark: SparkSession, source_dir: str, output_dir: s
     from tidemark.operators import models
 
     path = _model_path(spark, source_dir, output_dir)
-    fact = build_fact(spark, source_dir).checkpoint()
+    fact = _fact(spark, source_dir).checkpoint()
     try:
         model = PipelineModel.load(path)
     except Exception:  # no saved model yet (Spark raises several error types for a missing path)
@@ -549,7 +547,7 @@ def customer_usage_clusters(spark: SparkSession, source_dir: str, k: int = 4) ->
     """Behaviour segments of customers and the profile of each."""
     from tidemark.operators import models
 
-    _, profile = models.customer_usage_clusters(build_fact(spark, source_dir).checkpoint(), k)
+    _, profile = models.customer_usage_clusters(_fact(spark, source_dir).checkpoint(), k)
     return profile
 
 

@@ -17,15 +17,17 @@ from tidemark.config import DEFAULT_RISK, RiskPolicy
 from tidemark.functions.dates import calendar_month_diff, month_start
 from tidemark.operators.rollups import KEY, monthly_billing, monthly_tickets, monthly_usage, usage_trend
 
-FACT_COLUMNS = [
-    "customer_id", "metric_month", "plan_name", "invoice_amount", "payment_collected", "mrr_before",
-    "ending_mrr", "net_mrr_change", "expansion_mrr", "contraction_mrr", "payment_failures",
-    "churned_customer", "active_customer", "active_users_avg", "active_users_peak", "api_calls_total",
-    "workflow_runs_total", "feature_adoption_avg", "usage_ratio_vs_trailing_3m", "ticket_count",
-    "high_priority_tickets", "avg_resolution_hours", "avg_csat", "company_name", "signup_date", "region",
-    "industry", "acquisition_channel", "company_segment", "status", "initial_plan", "current_plan",
-    "health_band", "end_date", "signup_month", "months_since_signup", "risk_score", "risk_band",
-]
+FACT_SCHEMA = (
+    "customer_id string, metric_month date, plan_name string, invoice_amount decimal(18,2), payment_collected decimal(18,2), "
+    "mrr_before decimal(18,2), ending_mrr decimal(18,2), net_mrr_change decimal(18,2), expansion_mrr decimal(18,2), "
+    "contraction_mrr decimal(18,2), payment_failures bigint, churned_customer int, active_customer int, active_users_avg double, "
+    "active_users_peak bigint, api_calls_total bigint, workflow_runs_total bigint, feature_adoption_avg double, "
+    "usage_ratio_vs_trailing_3m double, ticket_count bigint, high_priority_tickets bigint, avg_resolution_hours double, avg_csat double, "
+    "company_name string, signup_date date, region string, industry string, acquisition_channel string, company_segment string, "
+    "status string, initial_plan string, current_plan string, health_band string, end_date date, signup_month date, "
+    "months_since_signup int, risk_score int, risk_band string"
+)
+FACT_COLUMNS = [column.split()[0] for column in FACT_SCHEMA.split(", ")]
 
 CUSTOMER_ATTRIBUTES = [
     "company_name", "signup_date", "region", "industry", "acquisition_channel", "company_segment",
@@ -162,21 +164,11 @@ def risk_bands(fact: DataFrame) -> DataFrame:
     return fact.select("customer_id", "metric_month", "risk_score", "risk_band")
 
 
-def latest_billed_month(billing_events: DataFrame) -> Column:
-    """The fact's latest month, from billing alone (billing drives the fact).
-
-    An uncorrelated scalar subquery that reads one column of one table, so a query on
-    a lazily built fact does not build the fact a second time to find its last month.
-    """
-    valid = billing_events.where(F.col("customer_id").isNotNull() & F.col("billing_month").isNotNull())
-    return valid.select(F.max(month_start("billing_month"))).scalar()
-
-
 def latest_month_rows(fact: DataFrame, latest: Column | None = None) -> DataFrame:
     """Rows of the fact's latest ``metric_month``.
 
-    ``latest`` may name that month (see :func:`latest_billed_month`); by default it is
-    a scalar subquery over the fact itself, which is cheap on a stored fact.
+    ``latest`` may name that month; by default it is a scalar subquery over the fact itself,
+    which on a stored fact reads no column and prunes the scan to one partition.
     """
     if latest is None:
         latest = fact.select(F.max("metric_month")).scalar()

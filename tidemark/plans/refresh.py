@@ -1,24 +1,22 @@
 """End-to-end publishing jobs: load the sources, build and publish the fact and
 its result tables, define the SQL catalogue and write the management report.
 
-The fact is written once, partitioned by month, and every result table is derived
-from the stored fact, so the expensive joins run once per refresh and each
-result's lineage starts at storage.  Every output replaces its earlier version as
-a whole, so rerunning after a stop midway leaves the same outputs.
+The fact is stored once for each version of its sources, and every result table is derived
+from the stored fact.  The outputs of a run form a release (see :mod:`tidemark.plans.releases`):
+they replace the earlier ones in one step, after all of them are written.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cohorts, fact as fact_ops, reporting, revenue, risk, segments
+from tidemark.operators import cohorts, reporting, revenue, risk, segments
+from tidemark.plans import fact_store, releases
 from tidemark.plans.catalog import VIEWS, publish
-from tidemark.sources.readers import read_sources
+from tidemark.sources.readers import SourceError, read_sources
 from tidemark.sources.schemas import CORE_SOURCES
-from tidemark.sources.writers import export_csv, write_table, write_text
+from tidemark.sources.writers import export_csv, write_all, write_text
 
 RESULT_TABLES = (
     "customer_monthly_metrics", "monthly_kpis", "cohort_retention", "segment_summary",
@@ -33,25 +31,6 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return spark.createDataFrame(rows, schema)
 
 
-def write_all(tables: dict[str, DataFrame], paths: dict[str, str], partition_by: dict | None = None) -> dict[str, int]:
-    """Write independent tables as concurrent Spark jobs; return their row counts.
-
-    Each write is its own job submitted from a driver thread, so small writes share
-    the cluster instead of queueing behind each other.
-    """
-    partition_by = partition_by or {}
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
-        futures = {
-            name: pool.submit(write_table, df, paths[name], partition_by.get(name)) for name, df in tables.items()
-        }
-        return {name: f.result() for name, f in futures.items()}
-
-
-def store_sources(sources: dict[str, DataFrame], output_dir: str) -> dict[str, int]:
-    """Store each source exactly as read (no column added or changed); return row counts."""
-    return write_all(sources, {name: f"{output_dir}/sources/{name}" for name in sources})
-
-
 def source_load(spark: SparkSession, source_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Read the five raw feeds with declared schemas and store each unchanged.
 
@@ -59,7 +38,9 @@ def source_load(spark: SparkSession, source_dir: str, output_dir: str, fmt: str
     table is written.  Returns one row per source with rows read and column count.
     """
     sources = read_sources(spark, source_dir, CORE_SOURCES, fmt)
-    counts = store_sources(sources, output_dir)
+    folder = releases.new_folder(output_dir)
+    counts = write_all(sources, folder)
+    releases.make_current(spark, output_dir, folder)
     rows = [(name, counts[name], len(sources[name].columns)) for name in CORE_SOURCES]
     return _counts_frame(spark, rows, "source_name string, row_count bigint, column_count int")
 
@@ -131,96 +112,90 @@ def csv_analytics_build(spark: SparkSession, source_dir: str, output_dir: str) -
     columns as read back.
     """
     sources = read_sources(spark, source_dir, CORE_SOURCES, "csv")
-    fact = fact_ops.customer_monthly_metrics(
-        sources["customers"], sources["subscriptions"], sources["billing_events"],
-        sources["daily_product_usage"], sources["support_tickets"],
-    ).checkpoint()
+    fact = fact_store.fact_of(sources).checkpoint()
     outputs = build_outputs(fact)
-    exported = {name: export_csv(df, f"{output_dir}/csv/{name}") for name, df in {"customer_monthly_metrics": fact, **outputs}.items()}
+    folder = releases.new_folder(output_dir)
+    exported = {name: export_csv(df, f"{folder}/{name}") for name, df in {"customer_monthly_metrics": fact, **outputs}.items()}
     write_report(
         report_lines(outputs["monthly_kpis"], outputs["segment_summary"], outputs["churn_risk_watchlist"], outputs["revenue_anomalies"]),
-        f"{output_dir}/report",
+        f"{folder}/report",
     )
+    releases.make_current(spark, output_dir, folder)
     rows = [(name, df.count(), len(df.columns)) for name, df in exported.items()]
     return _counts_frame(spark, rows, "output_name string, row_count bigint, column_count int")
 
 
-def analytics_report(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Write the plain-text management report and return its lines."""
-    sources = read_sources(spark, source_dir, CORE_SOURCES)
-    fact = fact_ops.customer_monthly_metrics(
-        sources["customers"], sources["subscriptions"], sources["billing_events"],
-        sources["daily_product_usage"], sources["support_tickets"],
-    ).checkpoint()
+def analytics_report(spark: SparkSession, fact: DataFrame, output_dir: str) -> DataFrame:
+    """Write the plain-text management report on a stored fact and return its lines."""
     out = build_outputs(fact)
-    lines = report_lines(out["monthly_kpis"], out["segment_summary"], out["churn_risk_watchlist"], out["revenue_anomalies"])
-    lines = lines.checkpoint()
-    write_report(lines, f"{output_dir}/report")
+    lines = report_lines(out["monthly_kpis"], out["segment_summary"], out["churn_risk_watchlist"], out["revenue_anomalies"]).checkpoint()
+    folder = releases.new_folder(output_dir)
+    write_report(lines, f"{folder}/report")
+    releases.make_current(spark, output_dir, folder)
     return lines.orderBy("section", "line_no")
 
 
-def analytics_refresh(spark: SparkSession, source_dir: str, output_dir: str, database: str = "tidemark") -> DataFrame:
+def analytics_refresh(spark: SparkSession, source_dir: str, fact_root: str, output_dir: str, database: str = "tidemark") -> DataFrame:
     """Scheduled end-to-end build; returns each published output's row count.
 
     Steps: open and check all five inputs (failing before any write), store the
-    sources unchanged, write the fact once partitioned by month, derive and write the
-    five result tables from the stored fact, define the two saved views, write the
-    report, and count the rows of every output (from the written files).
+    sources unchanged, store the fact if a source has changed, derive and write the
+    five result tables from it, write the report, let all of this replace the earlier
+    outputs, and define the SQL tables and the two saved views on them.
     """
     sources = read_sources(spark, source_dir, CORE_SOURCES)
-    store_sources(sources, output_dir)
-    fact_path = f"{output_dir}/customer_monthly_metrics"
-    counts = {
-        "customer_monthly_metrics": write_table(
-            fact_ops.customer_monthly_metrics(
-                sources["customers"], sources["subscriptions"], sources["billing_events"],
-                sources["daily_product_usage"], sources["support_tickets"],
-            ),
-            fact_path,
-            partition_by=["metric_month"],
-        )
-    }
-    fact = spark.read.parquet(fact_path).select(*fact_ops.FACT_COLUMNS)
+    fact_folder = fact_store.current_fact(spark, source_dir, fact_root).folder
+    fact = fact_store.read_fact(spark, fact_folder)
+    folder = releases.new_folder(output_dir)
+    write_all(sources, f"{folder}/sources")
     outputs = build_outputs(fact)
-    paths = {"customer_monthly_metrics": fact_path, **{name: f"{output_dir}/{name}" for name in outputs}}
-    counts.update(write_all(outputs, paths))
-    stored = {name: spark.read.parquet(p) for name, p in paths.items()}
-    publish(spark, paths, database, f"{output_dir}/catalog")
-    for view in VIEWS:
-        counts[view] = spark.table(f"`{database}`.`{view}`").count()
+    counts = {"customer_monthly_metrics": fact.count(), **write_all(outputs, folder)}
+    stored = {name: spark.read.parquet(f"{folder}/{name}") for name in outputs}
     write_report(
         report_lines(stored["monthly_kpis"], stored["segment_summary"], stored["churn_risk_watchlist"], stored["revenue_anomalies"]),
-        f"{output_dir}/report",
+        f"{folder}/report",
     )
-    order = [*RESULT_TABLES, *VIEWS]
-    return _counts_frame(spark, [(n, int(counts[n])) for n in order], "output_name string, row_count bigint")
+    releases.make_current(spark, output_dir, folder, fact_folder)
+    publish(spark, {"customer_monthly_metrics": f"{fact_folder}/{fact_store.TABLE}", **{name: f"{folder}/{name}" for name in outputs}},
+            database, f"{output_dir}/catalog")
+    for view in VIEWS:
+        counts[view] = spark.table(f"`{database}`.`{view}`").count()
+    return _counts_frame(spark, [(n, int(counts[n])) for n in [*RESULT_TABLES, *VIEWS]], "output_name string, row_count bigint")
+
 
+def load_outputs(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """Read back the result tables and the report lines of the latest finished refresh.
 
-def sql_catalog_publish(spark: SparkSession, source_dir: str, output_dir: str, database: str | None = None) -> DataFrame:
+    Tables keep their stored types (months are dates); ``report`` is a one-column
+    frame of text lines.  Raises :class:`SourceError` when no refresh has finished yet.
+    """
+    release = releases.current(spark, output_dir)
+    if release is None:
+        raise SourceError(f"no refresh has been published at {output_dir}")
+    fact = fact_store.read_fact(spark, release.built_from)
+    tables = {name: release.table(spark, name) for name in RESULT_TABLES if name != fact_store.TABLE}
+    return {fact_store.TABLE: fact, **tables, "report": spark.read.text(f"{release.folder}/report")}
+
+
+def sql_catalog_publish(spark: SparkSession, source_dir: str, fact_root: str, output_dir: str, database: str | None = None) -> DataFrame:
     """Publish the sources, the fact, KPIs and cohorts as tables plus the two saved views.
 
-    They go to ``database``, by default the session's current one, where their plain names resolve.
+    They go to ``database``, by default the session's current one, where their plain names
+    resolve.  Temporary views of these names are dropped, as they would hide the published objects.
 
     Returns the ten published objects with their type and row count.
     """
     database = database or spark.catalog.currentDatabase()
     sources = read_sources(spark, source_dir, CORE_SOURCES)
-    counts = store_sources(sources, output_dir)
-    paths = {name: f"{output_dir}/sources/{name}" for name in CORE_SOURCES}
-    fact_path = f"{output_dir}/customer_monthly_metrics"
-    counts["customer_monthly_metrics"] = write_table(
-        fact_ops.customer_monthly_metrics(
-            sources["customers"], sources["subscriptions"], sources["billing_events"],
-            sources["daily_product_usage"], sources["support_tickets"],
-        ),
-        fact_path,
-        partition_by=["metric_month"],
-    )
-    paths["customer_monthly_metrics"] = fact_path
-    fact = spark.read.parquet(fact_path).select(*fact_ops.FACT_COLUMNS)
-    derived = {"monthly_kpis": revenue.monthly_kpis(fact), "cohort_retention": cohorts.cohort_retention(fact)}
-    paths.update({name: f"{output_dir}/{name}" for name in derived})
-    counts.update(write_all(derived, paths))
+    fact_folder = fact_store.current_fact(spark, source_dir, fact_root).folder
+    fact = fact_store.read_fact(spark, fact_folder)
+    folder = releases.new_folder(output_dir)
+    written = {**sources, "monthly_kpis": revenue.monthly_kpis(fact), "cohort_retention": cohorts.cohort_retention(fact)}
+    counts = {**write_all(written, folder), fact_store.TABLE: fact.count()}
+    releases.make_current(spark, output_dir, folder, fact_folder)
+    paths = {**{name: f"{folder}/{name}" for name in written}, fact_store.TABLE: f"{fact_folder}/{fact_store.TABLE}"}
+    for name in (*paths, *VIEWS):
+        spark.catalog.dropTempView(name)
     publish(spark, paths, database, f"{output_dir}/catalog")
     rows = [(name, "table", int(counts[name])) for name in paths]
     rows += [(view, "view", spark.table(f"`{database}`.`{view}`").count()) for view in VIEWS]

@@ -75,25 +75,3 @@ def read_sources(
 
 def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     return read_sources(spark, folder, [name], fmt)[name]
-
-
-PUBLISHED_TABLES = (
-    "customer_monthly_metrics", "monthly_kpis", "cohort_retention", "segment_summary",
-    "churn_risk_watchlist", "revenue_anomalies",
-)
-
-
-def load_outputs(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
-    """Read back the published result tables and the report lines of a refresh.
-
-    Tables keep their stored types (months are dates); ``report`` is a one-column
-    frame of text lines.  Raises :class:`SourceError` when an output is missing.
-    """
-    out = {}
-    for name in (*PUBLISHED_TABLES, "report"):
-        path = f"{output_dir.rstrip('/')}/{name}"
-        try:
-            out[name] = spark.read.text(path) if name == "report" else spark.read.parquet(path)
-        except AnalysisException as exc:
-            raise SourceError(f"published output {name!r} is missing at {path}") from exc
-    return out

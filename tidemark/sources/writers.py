@@ -1,12 +1,13 @@
 """Publishing result tables.
 
-Every publish replaces the table as a whole (static overwrite), so a rerun after a
-stop midway leaves the same table as an uninterrupted run.  Incremental refreshes
-replace only the partitions they recompute (dynamic overwrite).
+Published tables go to a folder of their own each time (see :mod:`tidemark.plans.releases`).
+Incremental refreshes replace only the partitions they recompute (dynamic overwrite).
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
@@ -42,7 +43,18 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path).count()
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).count()
+
+
+def write_all(tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
+    """Write independent tables below ``folder`` as concurrent Spark jobs; return their row counts.
+
+    Each write is its own job submitted from a driver thread, so small writes share
+    the cluster instead of queueing behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        futures = {name: pool.submit(write_table, df, f"{folder}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def write_text(lines: DataFrame, path: str) -> None:
