@@ -1,6 +1,7 @@
 """Incremental fact maintenance: state after each cut, replays and the final state."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,60 @@ def test_a_stopped_refresh_is_finished_at_its_own_cut(spark, data_root, out_dir,
     assert _same(stored, _fact_at(sources, later))
 
 
+def _altered(sources, status="paused"):
+    """The sources after some subscriptions changed their status and some customers lost their region."""
+    some = F.xxhash64("customer_id") % 3 == 0
+    return {**sources, "subscriptions": sources["subscriptions"].withColumn("status", F.when(some, status).otherwise(F.col("status"))),
+            "customers": sources["customers"].withColumn("region", F.when(~some, F.col("region")))}
+
+
+def test_changed_customers_are_rebuilt_with_and_without_new_rows(spark, data_root, out_dir):
+    sources = read_sources(spark, f"{data_root}/odd", CORE_SOURCES)
+    first, last = incremental.default_cuts(sources, days_before=(60,))
+    stored = lambda: spark.read.parquet(f"{out_dir}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)
+    incremental.refresh(spark, sources, out_dir, first)
+    assert incremental.refresh(spark, _altered(sources), out_dir, last)
+    assert _same(stored(), _fact_at(_altered(sources), last))
+    assert incremental.refresh(spark, _altered(sources, "closed"), out_dir, last)
+    assert _same(stored(), _fact_at(_altered(sources, "closed"), last))
+    assert not incremental.refresh(spark, _altered(sources, "closed"), out_dir, last)
+
+
+def _stored_bytes(folder):
+    return {os.path.join(d, f): os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_a_small_delta_writes_little_and_versions_fold(spark, data_root, out_dir, monkeypatch):
+    usage = read_sources(spark, f"{data_root}/sf0.001", ["daily_product_usage"])["daily_product_usage"]
+    feed, folder = "daily_product_usage", f"{out_dir}/partials"
+    merged = lambda: incremental.PARTIALS[feed][1](incremental.read_partials(spark, out_dir, feed).drop("bucket"))
+    slices = [usage.where(F.dayofmonth("usage_date") % 4 == i) for i in range(4)]
+    few = usage.orderBy("customer_id", "usage_date").limit(5).checkpoint()
+    incremental.add_partials(spark, out_dir, feed, slices[0], 0)
+    before = _stored_bytes(folder)
+    for _ in range(2):  # the second time replays the same rows
+        incremental.add_partials(spark, out_dir, feed, few, 1)
+        after = _stored_bytes(folder)
+        assert before.items() <= after.items() and sum(after.values()) - sum(before.values()) < sum(before.values()) / 5
+    monkeypatch.setattr(incremental, "MOST_VERSIONS", 1)
+    for version in (2, 3, 3):
+        incremental.add_partials(spark, out_dir, feed, slices[version - 1], version)
+    expected = slices[0].unionByName(few).unionByName(slices[1]).unionByName(slices[2])
+    assert _same(merged(), incremental.PARTIALS[feed][0](expected))
+
+
+def test_replaced_input_starts_a_new_state_and_added_files_do_not(spark, data_root, out_dir):
+    raw, state = f"{out_dir}/raw", f"{out_dir}/state"
+    for feed in incremental.ARRIVAL:
+        spark.read.parquet(f"{data_root}/sf0.001/{feed}.parquet").limit(50).write.parquet(f"{raw}/{feed}.parquet")
+    first = incremental.state_folder(spark, raw, state)
+    spark.read.parquet(f"{data_root}/sf0.001/support_tickets.parquet").limit(5).write.mode("append").parquet(f"{raw}/support_tickets.parquet")
+    assert incremental.state_folder(spark, raw, state) == first
+    spark.read.parquet(f"{data_root}/sf0.001/support_tickets.parquet").limit(55).write.mode("overwrite").parquet(f"{raw}/support_tickets.parquet")
+    second = incremental.state_folder(spark, raw, state)
+    assert second != first and incremental.state_folder(spark, raw, state) == second
+
+
 def test_the_last_alert_can_be_withdrawn(spark, out_dir, monkeypatch):
     facts = {0: "high", 1: "low"}
 

@@ -449,10 +449,12 @@ def incremental_fact_refresh(
     By default the cuts lie 180 and 30 days before the latest arrival and at it, so
     the final stored fact covers every row.  State is kept below the output folder,
     so a stopped run resumes where it left off.  Each refresh also brings the result
-    tables up to date, recomputing only the months and cohorts it changed.
+    tables up to date, recomputing only the months and cohorts it changed.  A cut that
+    was reached before is refreshed again only for customers whose attributes changed.
     """
     sources = read_sources(spark, source_dir, CORE_SOURCES)
-    state = f"{_out(spark, source_dir, output_dir)}/incremental-{_fingerprint([incremental.STATE_FORMAT, *fact_ops.FACT_COLUMNS])}"
+    root = f"{_out(spark, source_dir, output_dir)}/incremental-{_fingerprint([incremental.STATE_FORMAT, *fact_ops.FACT_COLUMNS])}"
+    state = incremental.state_folder(spark, source_dir, root)
     for cut in cuts if cuts is not None else incremental.default_cuts(sources):
         incremental.refresh(spark, sources, state, cut)
     return spark.read.parquet(f"{state}/customer_monthly_metrics").select(*fact_ops.FACT_COLUMNS)

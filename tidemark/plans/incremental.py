@@ -1,55 +1,59 @@
 """Restartable incremental maintenance of the stored customer-month fact.
 
 Rows become available when they arrive: billing and usage at ``received_at``,
-tickets at ``opened_at``.  The state folder keeps, per feed, the mergeable partial
-rollups (decimal sums and counts, the last event's ordering key and values),
-partitioned by a customer hash bucket, and the fact itself, partitioned by month.
-Applying a delta of newly arrived rows:
-
-1. turns the new rows into partial rollups and merges them into the stored
-   partials, reading and rewriting only the buckets of the customers they touch;
-   each partial row records the version (cut time or micro-batch) that last changed
-   it, so a rerun skips keys already at this version and never counts a row twice;
-2. rebuilds the fact rows of every customer the new rows mention, from their stored
-   partials (one row per customer-month, not their raw history), because a late usage
+tickets at ``opened_at``; customers and subscriptions are current.  The state folder
+keeps, per feed, the mergeable partial rollups (decimal sums and counts, the last
+event's ordering key and values), a digest of each customer's attributes, and the fact
+itself, partitioned by month.  Applying a delta of newly arrived rows:
+
+1. adds the partial rollups of the new rows under the delta's version (cut time or
+   micro-batch), so it writes in proportion to the new rows; a rerun replaces its own
+   version, so no row counts twice.  Reads merge the versions; when there are many, the
+   finished ones are folded into one;
+2. rebuilds the fact rows of every customer that the new rows mention or whose attributes
+   changed, from their stored partials (not their raw history), because a late usage
    row also moves the trailing ratio of later months;
 3. compares the rebuilt rows with the stored ones, records which months and signup
    cohorts changed, and replaces only the month partitions where a row changed;
 4. refreshes the result tables from the stored fact, recomputing only the changed
    months' KPI aggregates and the changed cohorts.
-
-The work of a refresh grows with the new rows and the affected customers' months,
-not with the raw history, even for an account that reports all day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import fact as fact_ops
 from tidemark.operators import rollups
+from tidemark.plans import releases
 from tidemark.sources.writers import stored_table, write_table
 
 ARRIVAL = {"billing_events": "received_at", "daily_product_usage": "received_at", "support_tickets": "opened_at"}
 
 PARTIALS = {
-    "billing_events": (rollups.billing_partials, rollups.merge_billing),
-    "daily_product_usage": (rollups.usage_partials, rollups.merge_usage),
-    "support_tickets": (rollups.ticket_partials, rollups.merge_tickets),
+    "billing_events": (rollups.billing_partials, rollups.merge_billing, rollups.finalize_billing),
+    "daily_product_usage": (rollups.usage_partials, rollups.merge_usage, rollups.finalize_usage),
+    "support_tickets": (rollups.ticket_partials, rollups.merge_tickets, rollups.finalize_tickets),
 }
 
 EPOCH = dt.datetime(1970, 1, 1)
 
 # Layout of the state folder; part of the folder name, so a new layout starts fresh state.
-STATE_FORMAT = 5
+STATE_FORMAT = 6
 
 # Partial rollups are partitioned by a hash bucket of the customer, because they are
-# only ever read and rewritten for the customers a delta touches.
+# only read for the customers a delta touches.
 BUCKETS = 64
 
+# With more versions of partial rollups than this, the finished ones are folded into one.
+MOST_VERSIONS = 48
+FOLDED = -1
+
 
 def bucket_of(customer_id: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(BUCKETS)).cast("int")
@@ -83,28 +87,33 @@ def reached_cut(spark: SparkSession, state_dir: str):
     return _latest_cut(spark, f"{state_dir}/progress")
 
 
-def merge_partials(stored: DataFrame | None, delta: DataFrame, merge, version: int) -> DataFrame:
-    """New content of the customer buckets ``delta`` touches.
+def add_partials(spark: SparkSession, state_dir: str, feed: str, rows: DataFrame, version: int) -> None:
+    """Store the partial rollups of ``rows`` as ``version``, in place of an earlier attempt at it."""
+    partial, merge, _ = PARTIALS[feed]
+    root = f"{state_dir}/partials/{feed}"
+    release = releases.current(spark, root) or releases.make_current(spark, root, releases.new_folder(root))
+    stored = stored_table(spark, release.folder)
+    if stored is not None:
+        versions = {int(re.search(r"/version=(-?\d+)/", file)[1]) for file in stored.inputFiles()}
+        if len(versions) > MOST_VERSIONS:
+            folder = releases.new_folder(root)
+            finished = merge(stored.where(F.col("version") < version).drop("version", "bucket"))
+            _write_version(finished, folder, FOLDED)
+            release = releases.make_current(spark, root, folder)
+    _write_version(partial(rows), release.folder, version)
 
-    Keys absent from the delta keep their rows; keys already at ``version`` were
-    merged by an earlier attempt and keep theirs too; the rest merge old and new.
-    """
-    delta = delta.withColumn("bucket", bucket_of(F.col("customer_id")))
+
+def _write_version(partials: DataFrame, folder: str, version: int) -> None:
+    write_table(partials.withColumn("bucket", bucket_of(F.col("customer_id"))), f"{folder}/version={version}", partition_by=["bucket"])
+
+
+def read_partials(spark: SparkSession, state_dir: str, feed: str) -> DataFrame:
+    """All versions of a feed's partial rollups, with their ``bucket``."""
+    release = releases.current(spark, f"{state_dir}/partials/{feed}")
+    stored = stored_table(spark, release.folder) if release else None
     if stored is None:
-        return merge(delta.drop("bucket")).withColumns({"version": F.lit(version), "bucket": bucket_of(F.col("customer_id"))})
-    cols = [c for c in delta.columns if c != "bucket"]
-    old = stored.where(F.col("bucket").isin(_buckets(delta))).join(
-        delta.select(*rollups.KEY).distinct().withColumn("_in_delta", F.lit(True)), rollups.KEY, "left"
-    )
-    done = F.col("version") == F.lit(version)
-    keep = old.where(F.col("_in_delta").isNull() | done).select(*cols, "version", "bucket")
-    applied = old.where(F.col("_in_delta").isNotNull() & done).select(*rollups.KEY)
-    pending_old = old.where(F.col("_in_delta").isNotNull() & ~done).select(*cols)
-    pending_new = delta.join(applied, rollups.KEY, "left_anti").select(*cols)
-    merged = merge(pending_old.unionByName(pending_new)).withColumns(
-        {"version": F.lit(version), "bucket": bucket_of(F.col("customer_id"))}
-    )
-    return keep.unionByName(merged)
+        return PARTIALS[feed][0](spark.createDataFrame([], _feed_schema(feed))).withColumn("bucket", F.lit(0))
+    return stored.drop("version")
 
 
 def rebuild_customers(
@@ -115,24 +124,28 @@ def rebuild_customers(
     Only the affected customers' buckets are read (partition pruning on a literal list).
     """
     buckets = _buckets(affected)
-    parts = {}
-    for feed in PARTIALS:
-        stored = stored_table(spark, f"{state_dir}/partials/{feed}")
-        if stored is None:
-            parts[feed] = PARTIALS[feed][0](spark.createDataFrame([], _feed_schema(feed)))
-            continue
-        parts[feed] = (
-            stored.where(F.col("bucket").isin(buckets))
-            .join(affected, "customer_id", "left_semi")
-            .drop("version", "bucket")
-        )
+    rolled = {}
+    for feed, (_, merge, finalize) in PARTIALS.items():
+        parts = read_partials(spark, state_dir, feed).where(F.col("bucket").isin(buckets)).drop("bucket")
+        rolled[feed] = finalize(merge(parts.join(affected, "customer_id", "left_semi")))
     return fact_ops.assemble_fact(
-        rollups.finalize_billing(parts["billing_events"]),
-        rollups.usage_trend(rollups.finalize_usage(parts["daily_product_usage"])),
-        rollups.finalize_tickets(parts["support_tickets"]),
-        customers,
-        subscriptions,
-    )
+        rolled["billing_events"], rollups.usage_trend(rolled["daily_product_usage"]), rolled["support_tickets"], customers, subscriptions)
+
+
+def attribute_digests(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """A digest of what the fact takes from each row of the two tables; nulls count too."""
+    parts = []
+    for name, table, columns in (("customers", customers, fact_ops.CUSTOMER_ATTRIBUTES), ("subscriptions", subscriptions, ("status", "health_band"))):
+        digest = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+        parts.append(table.select("customer_id", F.lit(name).alias("source"), digest.alias("digest")))
+    return parts[0].unionByName(parts[1]).where(F.col("customer_id").isNotNull())
+
+
+def changed_customers(stored: DataFrame | None, digests: DataFrame) -> DataFrame:
+    """Customers with a row that is new, changed or gone since the digests were stored."""
+    if stored is None:
+        return digests.select("customer_id").limit(0)
+    return digests.subtract(stored).unionByName(stored.subtract(digests)).select("customer_id")
 
 
 def _feed_schema(feed: str):
@@ -171,23 +184,19 @@ def apply_delta(
     version: int,
     customers: DataFrame,
     subscriptions: DataFrame,
+    changed: DataFrame | None = None,
 ) -> DataFrame:
     """Fold newly arrived rows into the stored partials and fact; return affected customers.
 
-    Safe to rerun with the same rows and version after a stop at any point.
+    ``changed`` adds customers whose attributes changed.  Safe to rerun with the same rows
+    and version after a stop at any point.
     """
     ids = [df.select("customer_id").where(F.col("customer_id").isNotNull()) for df in new_rows.values()]
-    affected = ids[0]
-    for more in ids[1:]:
-        affected = affected.unionByName(more)
-    affected = affected.distinct().checkpoint()
-    for feed, (partial, merge) in PARTIALS.items():
+    affected = reduce(DataFrame.unionByName, ids + ([changed] if changed is not None else [])).distinct().checkpoint()
+    for feed in PARTIALS:
         rows = new_rows.get(feed)
-        if rows is None or rows.isEmpty():
-            continue
-        path = f"{state_dir}/partials/{feed}"
-        content = merge_partials(stored_table(spark, path), partial(rows), merge, version).checkpoint()
-        write_table(content, path, partition_by=["bucket"], replace_partitions_only=True)
+        if rows is not None and not rows.isEmpty():
+            add_partials(spark, state_dir, feed, rows, version)
     recomputed = rebuild_customers(spark, state_dir, affected, customers, subscriptions)
     fact_path = f"{state_dir}/customer_monthly_metrics"
     stored = stored_table(spark, fact_path)
@@ -275,15 +284,33 @@ def refresh_results(spark: SparkSession, state_dir: str, version: int | None) ->
         write_table(df, f"{out}/{name}")
 
 
+def state_folder(spark: SparkSession, source_dir: str, root: str) -> str:
+    """The state below ``root`` for the feeds in ``source_dir``.
+
+    New files add to it.  Once a file that an earlier refresh has read is replaced or gone, its
+    rows can't be taken back out, so a new state begins.
+    """
+    files = releases.source_files(spark, source_dir, ARRIVAL).checkpoint()
+    release = releases.current(spark, root)
+    known = stored_table(spark, f"{release.folder}/source_files") if release else None
+    if known is None or not known.subtract(files).isEmpty():
+        release, known = releases.make_current(spark, root, releases.new_folder(root)), files.limit(0)
+    added = files.subtract(known).checkpoint()
+    if not added.isEmpty():
+        added.write.mode("append").parquet(f"{release.folder}/source_files")
+    return release.folder
+
+
 def refresh(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str, cut: dt.datetime) -> bool:
-    """Bring the stored fact to ``cut``; returns False when that cut was already reached.
+    """Bring the stored fact to ``cut``; returns False when there was nothing to do.
 
     Each cut is recorded before anything is written for it.  A refresh that stopped midway
     is first finished at its own cut, so rows it had already merged are not merged again.
+    Running the latest cut again brings customers up to date whose attributes changed since.
     """
     previous = reached_cut(spark, state_dir)
     if previous is not None and cut <= previous:
-        return False
+        return cut == previous and _follow_attributes(spark, sources, state_dir, cut)
     started = _latest_cut(spark, f"{state_dir}/started")
     if started is not None and (previous is None or started > previous):
         _advance(spark, sources, state_dir, previous, started)
@@ -294,6 +321,17 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str,
     return True
 
 
+def _follow_attributes(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str, cut: dt.datetime) -> bool:
+    digests = attribute_digests(sources["customers"], sources["subscriptions"]).checkpoint()
+    changed = changed_customers(releases.read_table(spark, f"{state_dir}/attributes"), digests).checkpoint()
+    if changed.isEmpty():
+        return False
+    apply_delta(spark, state_dir, {}, cut_version(cut), sources["customers"], sources["subscriptions"], changed)
+    refresh_results(spark, state_dir, None)
+    releases.replace_table(digests, f"{state_dir}/attributes")
+    return True
+
+
 def _advance(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str, previous: dt.datetime | None, cut: dt.datetime) -> None:
     """Fold in the rows that arrived after ``previous`` and up to ``cut``, then record ``cut`` as reached."""
     new_rows = {}
@@ -303,8 +341,11 @@ def _advance(spark: SparkSession, sources: dict[str, DataFrame], state_dir: str,
             arrived = arrived & (F.col(col) > _ts(previous))
         new_rows[feed] = sources[feed].where(arrived)
     version = cut_version(cut)
-    apply_delta(spark, state_dir, new_rows, version, sources["customers"], sources["subscriptions"])
+    digests = attribute_digests(sources["customers"], sources["subscriptions"]).checkpoint()
+    changed = changed_customers(releases.read_table(spark, f"{state_dir}/attributes"), digests)
+    apply_delta(spark, state_dir, new_rows, version, sources["customers"], sources["subscriptions"], changed)
     refresh_results(spark, state_dir, version)
+    releases.replace_table(digests, f"{state_dir}/attributes")
     _record_cut(spark, f"{state_dir}/progress", cut)
 
 
