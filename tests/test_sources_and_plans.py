@@ -107,12 +107,12 @@ def test_watchlist_is_a_top_k(spark, data_root):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_late_restatement_cutoff_filter_reaches_scan(spark, data_root):
+def test_late_restatement_reads_billing_once(spark, data_root):
     from tidemark.operators.quality import late_data_restatement
 
     billing = read_source(spark, f"{data_root}/sf0.001", "billing_events")
     plan = _plan(late_data_restatement(billing, dt.datetime(2026, 1, 1)))
-    assert "PushedFilters: [IsNotNull(received_at), LessThanOrEqual(received_at" in plan
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_published_outputs_read_back_and_export(spark, data_root, out_dir):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
 from tidemark.functions.numeric import pct_half_even
-from tidemark.operators.rollups import BILLING_COLUMNS, monthly_billing
+from tidemark.operators.rollups import BILLING_COLUMNS, KEY, billing_partials, finalize_billing, merge_billing
 from tidemark.sources.schemas import BILLING_EVENTS, DAILY_PRODUCT_USAGE
 
 BILLING_COLS = BILLING_EVENTS.fieldNames()
@@ -198,29 +198,28 @@ def late_arrivals_report(billing: DataFrame, usage: DataFrame, allowed_delay_day
 
 
 def late_data_restatement(billing: DataFrame, cutoff: dt.datetime | str = "2026-01-01 00:00:00") -> DataFrame:
-    """Customer-months whose billing rollup changed because rows arrived after ``cutoff``."""
+    """Customer-months whose billing rollup changed because rows arrived after ``cutoff``.
+
+    One pass over the events rolls those in time and the late ones up apart; the first count
+    for both dates, the others only for today.
+    """
     cut = F.lit(cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(str(cutoff))).cast(
         "timestamp_ntz"
     )
-    then = monthly_billing(billing.where(F.col("received_at") <= cut))
-    now = monthly_billing(billing)
-    values = [c for c in BILLING_COLUMNS if c not in ("customer_id", "metric_month")]
-    j = now.alias("n").join(then.alias("t"), ["customer_id", "metric_month"], "full_outer")
-    same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"t.{c}")) for c in values])
-    in_then = F.col("t.payment_failures").isNotNull()
-    kind = F.when(~in_then, "added").when(~same, "changed")
-    return (
-        j.withColumn("change_kind", kind)
-        .where(F.col("change_kind").isNotNull())
-        .select(
-            "customer_id",
-            "metric_month",
-            "change_kind",
-            F.col("t.ending_mrr").alias("ending_mrr_at_cutoff"),
-            F.col("n.ending_mrr").alias("ending_mrr_now"),
-            F.col("t.net_mrr_change").alias("net_mrr_change_at_cutoff"),
-            F.col("n.net_mrr_change").alias("net_mrr_change_now"),
-        )
+    apart = billing_partials(billing.withColumn("in_time", F.coalesce(F.col("received_at") <= cut, F.lit(False))), [*KEY, "in_time"])
+    dated = apart.withColumn("as_of", F.explode(F.when(F.col("in_time"), F.array(F.lit("then"), F.lit("now"))).otherwise(F.array(F.lit("now")))))
+    by = [*KEY, "as_of"]
+    rollup = F.struct(*BILLING_COLUMNS[len(KEY):])
+    both = finalize_billing(merge_billing(dated, by), by).groupBy(*KEY).agg(
+        *[F.max(F.when(F.col("as_of") == date, rollup)).alias(date) for date in ("then", "now")]
+    )
+    return both.where(~F.col("then").eqNullSafe(F.col("now"))).select(
+        *KEY,
+        F.when(F.col("then").isNull(), "added").otherwise("changed").alias("change_kind"),
+        F.col("then.ending_mrr").alias("ending_mrr_at_cutoff"),
+        F.col("now.ending_mrr").alias("ending_mrr_now"),
+        F.col("then.net_mrr_change").alias("net_mrr_change_at_cutoff"),
+        F.col("now.net_mrr_change").alias("net_mrr_change_now"),
     )
 
 

@@ -46,7 +46,7 @@ def _money_sum(c) -> F.Column:
 BILLING_PARTIAL_SUMS = ("invoice_sum", "collected_sum", "delta_sum", "expansion_sum", "contraction_sum")
 
 
-def billing_partials(billing_events: DataFrame) -> DataFrame:
+def billing_partials(billing_events: DataFrame, by: list[str] = KEY) -> DataFrame:
     order = F.struct("event_date", "event_id")
     delta = F.col("delta_mrr")
     plan_order = F.when(F.col("plan_name").isNotNull(), order)
@@ -57,7 +57,7 @@ def billing_partials(billing_events: DataFrame) -> DataFrame:
     return (
         billing_events.where(F.col("customer_id").isNotNull() & F.col("billing_month").isNotNull())
         .withColumn("metric_month", month_start("billing_month"))
-        .groupBy(*KEY)
+        .groupBy(*by)
         .agg(
             total("invoice_amount").alias("invoice_sum"),
             total("payment_collected").alias("collected_sum"),
@@ -75,8 +75,8 @@ def billing_partials(billing_events: DataFrame) -> DataFrame:
     )
 
 
-def merge_billing(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*KEY).agg(
+def merge_billing(partials: DataFrame, by: list[str] = KEY) -> DataFrame:
+    return partials.groupBy(*by).agg(
         *[F.sum(c).cast("decimal(38,2)").alias(c) for c in BILLING_PARTIAL_SUMS],
         F.sum("failures").cast("bigint").alias("failures"),
         F.max("churn").alias("churn"),
@@ -88,13 +88,13 @@ def merge_billing(partials: DataFrame) -> DataFrame:
     )
 
 
-def finalize_billing(partials: DataFrame) -> DataFrame:
+def finalize_billing(partials: DataFrame, by: list[str] = KEY) -> DataFrame:
     money = {
         "invoice_amount": "invoice_sum", "payment_collected": "collected_sum", "net_mrr_change": "delta_sum",
         "expansion_mrr": "expansion_sum", "contraction_mrr": "contraction_sum",
     }
     out = partials.select(
-        *KEY,
+        *by,
         F.col("last_plan").alias("plan_name"),
         *[F.coalesce(F.col(src), F.lit(0)).cast("decimal(18,2)").alias(dst) for dst, src in money.items()],
         F.col("last_before").alias("mrr_before"),
@@ -103,7 +103,7 @@ def finalize_billing(partials: DataFrame) -> DataFrame:
         F.col("churn").alias("churned_customer"),
     )
     return out.withColumn("active_customer", F.when(F.col("ending_mrr") > 0, 1).otherwise(0).cast("int")).select(
-        *BILLING_COLUMNS
+        *by, *BILLING_COLUMNS[len(KEY):]
     )
 
 

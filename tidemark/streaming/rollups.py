@@ -12,14 +12,12 @@ and the merge is idempotent, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tidemark.operators import rollups
@@ -97,22 +95,15 @@ def monthly_tickets_stream(spark: SparkSession, landing_dir: str, table_path: st
     return maintain(read_feed(spark, landing_dir, SUPPORT_TICKETS), rollups.monthly_tickets, table_path, checkpoint_path, **kw)
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per event: emit its earliest copy of the first micro-batch that carries it, once.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each billing event once, with its earliest arrival in the first micro-batch that carries it.
 
-    Rows of one event arrive as an iterator of Arrow batches, so even a heavily
-    redelivered event is scanned chunk by chunk rather than held whole.
+    The state keeps an event's first micro-batch, by the batch's own time, which a replay
+    repeats.  In update mode a redelivered event comes out again, but of an earlier batch.
     """
-    first = None
-    for pdf in batches:
-        if state.exists:
-            continue
-        row = pdf.loc[[pdf["received_at"].idxmin()]]
-        if first is None or row["received_at"].iloc[0] < first["received_at"].iloc[0]:
-            first = row
-    if first is not None and not state.exists:
-        state.update((True,))
-        yield first[BILLING_EVENTS.fieldNames()]
+    dated = stream.withColumn("batch", F.current_timestamp())
+    seen = dated.groupBy(*BILLING_CONTENT).agg(F.min(F.struct("batch", "received_at")).alias("first"))
+    return seen.where(F.col("first.batch") == F.current_timestamp()).withColumn("received_at", F.col("first.received_at")).select(*BILLING_EVENTS.fieldNames())
 
 
 def dedup_billing_stream(spark: SparkSession, landing_dir: str, output_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
@@ -122,19 +113,13 @@ def dedup_billing_stream(spark: SparkSession, landing_dir: str, output_path: str
     (replaced on replay), so a restart never emits an event twice.
     """
     stream = read_feed(spark, landing_dir, BILLING_EVENTS)
-    firsts = stream.groupBy(*BILLING_CONTENT).applyInPandasWithState(
-        _first_arrival,
-        outputStructType=BILLING_EVENTS,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    firsts = first_arrivals(stream)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(output_path)
 
-    writer = firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(sink)
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
