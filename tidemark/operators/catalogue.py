@@ -1,15 +1,8 @@
-"""The plan catalogue as literal expressions.
-
-The catalogue is a small, slowly changing dimension (a handful of plans).  It is read
-once, whole, and turned into literal arrays and maps, so plan
-lookups become constant expressions inside whole-stage codegen instead of joins.
-"""
+"""The plan catalogue as a table to join: prices, tiers and each plan's place on the ladder."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,49 +13,25 @@ def direction(before: Column, after: Column) -> Column:
     )
 
 
-@dataclass(frozen=True)
-class PlanCatalogue:
-    ladder: tuple[str, ...]
-    prices: dict
-    tiers: dict
-
-    def ladder_array(self) -> Column:
-        return F.array(*[F.lit(p) for p in self.ladder]).cast("array<string>")
-
-    def position(self, plan: Column) -> Column:
-        """1-based ladder position of ``plan``; 0 when it is not on the ladder."""
-        if not self.ladder:
-            return F.lit(0)
-        return F.coalesce(F.array_position(self.ladder_array(), plan), F.lit(0)).cast("int")
+def read_catalogue(plans: DataFrame) -> DataFrame:
+    """Each plan with its ``position`` on the ladder, from 1.
 
-    def at(self, position: Column) -> Column:
-        """Plan at a 1-based ladder position (which must be in range)."""
-        if not self.ladder:
-            return F.lit(None).cast("string")
-        return F.element_at(self.ladder_array(), position)
-
-    def price(self, plan: Column) -> Column:
-        if not self.prices:
-            return F.lit(None).cast("decimal(18,2)")
-        pairs = [x for name, value in self.prices.items() for x in (F.lit(name), F.lit(value).cast("decimal(18,2)"))]
-        return F.try_element_at(F.create_map(*pairs), plan).cast("decimal(18,2)")
+    The ladder lists plans with a tier in tier order (name breaks ties); others have no position.
+    """
+    ranked = F.row_number().over(Window.partitionBy(F.col("tier").isNull()).orderBy("tier", "plan_name"))
+    return plans.where("plan_name is not null").select(
+        "plan_name", F.when(F.col("tier").isNotNull(), ranked).alias("position"), "tier", "monthly_price")
 
-    def tier(self, plan: Column) -> Column:
-        known = {k: v for k, v in self.tiers.items() if v is not None}
-        if not known:
-            return F.lit(None).cast("int")
-        pairs = [x for name, value in known.items() for x in (F.lit(name), F.lit(int(value)))]
-        return F.try_element_at(F.create_map(*pairs), plan).cast("int")
 
+def look_up(df: DataFrame, catalogue: DataFrame, column: str, by: str = "plan_name", **found: str) -> DataFrame:
+    """Add catalogue columns under new names, from the plan whose ``by`` equals ``column``; null where there is none."""
+    plan = catalogue.select(F.col(by).alias("_by"), *[F.col(source).alias(name) for name, source in found.items()])
+    return df.join(plan, F.col(column) == F.col("_by"), "left").drop("_by")
 
-def read_catalogue(plans: DataFrame) -> PlanCatalogue:
-    """Collect the whole plan catalogue.
 
-    The ladder lists plans with a non-null tier in tier order (name breaks ties).
-    """
-    rows = plans.select("plan_name", "tier", "monthly_price").collect()
-    rows = [r for r in rows if r["plan_name"] is not None]
-    ladder = tuple(r["plan_name"] for r in sorted((r for r in rows if r["tier"] is not None), key=lambda r: (r["tier"], r["plan_name"])))
-    prices = {r["plan_name"]: r["monthly_price"] for r in rows if r["monthly_price"] is not None}
-    tiers = {r["plan_name"]: r["tier"] for r in rows}
-    return PlanCatalogue(ladder, prices, tiers)
+def with_next_step(subscriptions: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add ``next_step``: the plan one above the initial one if the current plan is two or more above it, else the current one."""
+    placed = look_up(look_up(subscriptions, catalogue, "initial_plan", _from="position"), catalogue, "current_plan", _to="position")
+    stepped = placed.withColumn("_next", F.when(F.col("_to") - F.col("_from") >= 2, F.col("_from") + 1))
+    named = look_up(stepped, catalogue, "_next", "position", _next_plan="plan_name")
+    return named.withColumn("next_step", F.coalesce("_next_plan", "current_plan")).drop("_from", "_to", "_next", "_next_plan")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF
 from tidemark.functions.dates import calendar_month_diff
-from tidemark.operators.catalogue import PlanCatalogue, direction
+from tidemark.operators.catalogue import direction, look_up, with_next_step
 
 SUBSCRIPTION_COLUMNS = [
     "customer_id", "company_name", "signup_date", "start_date", "end_date", "status", "initial_plan",
@@ -48,7 +48,7 @@ def customer_profile(customers: DataFrame, subscriptions: DataFrame) -> DataFram
     return own.join(subs, "customer_id", "left").select(*PROFILE_COLUMNS)
 
 
-def subscription_lifecycle(contracts: DataFrame, catalogue: PlanCatalogue, as_of=DEFAULT_AS_OF) -> DataFrame:
+def subscription_lifecycle(contracts: DataFrame, catalogue: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Subscription state of each contract as of ``as_of``.
 
     A cancelled contract with a term ends at signup + term months (day clamped to the
@@ -62,11 +62,11 @@ def subscription_lifecycle(contracts: DataFrame, catalogue: PlanCatalogue, as_of
         & F.col("term_months").isNotNull()
         & (candidate <= _lit_date(as_of))
     )
-    pos = catalogue.position(F.col("initial_plan"))
-    n = len(catalogue.ladder)
-    target = F.least(F.greatest(pos + F.coalesce(F.col("tier_steps"), F.lit(0)), F.lit(1)), F.lit(max(n, 1)))
-    current = F.when(pos > 0, catalogue.at(target)).otherwise(F.col("initial_plan"))
-    return contracts.select(
+    placed = look_up(contracts, catalogue, "initial_plan", _position="position")
+    moved = F.greatest(F.col("_position") + F.coalesce(F.col("tier_steps"), F.lit(0)), F.lit(1))
+    top = catalogue.select(F.max("position")).scalar()
+    target = F.when(F.col("_position").isNotNull(), F.least(moved, top))
+    return look_up(placed.withColumn("_target", target), catalogue, "_target", "position", _plan="plan_name").select(
         "contract_id",
         "customer_id",
         "signup_date",
@@ -74,7 +74,7 @@ def subscription_lifecycle(contracts: DataFrame, catalogue: PlanCatalogue, as_of
         F.when(ends, candidate).alias("end_date"),
         F.when(ends, F.lit("churned")).otherwise(F.lit("active")).alias("status"),
         "initial_plan",
-        current.alias("current_plan"),
+        F.coalesce("_plan", "initial_plan").alias("current_plan"),
         "health_band",
     )
 
@@ -113,17 +113,16 @@ def subscription_months(subscriptions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFr
     return _months(subscriptions, as_of, []).select("customer_id", "metric_month", "month_index")
 
 
-def plan_in_force(index: Column, initial: Column, current: Column, band: Column, catalogue: PlanCatalogue) -> Column:
+def plan_in_force() -> Column:
     """Plan in force at a month index, by the health band's timing along the ladder.
 
     Expansion: initial through index 2, then one step up through index 6 when the
     total move is two steps or more (else current), current from index 7.  At risk:
     initial through index 4, then current.  Other bands: current throughout.
+    Reads ``month_index``, the two plans, ``health_band`` and ``next_step``.
     """
-    p_init, p_cur = catalogue.position(initial), catalogue.position(current)
-    both_on = (p_init > 0) & (p_cur > 0)
-    step_up = F.when(both_on & (p_cur - p_init >= 2), catalogue.at(p_init + 1)).otherwise(current)
-    expansion = F.when(index <= 2, initial).when(index <= 6, step_up).otherwise(current)
+    index, initial, current, band = (F.col(c) for c in ("month_index", "initial_plan", "current_plan", "health_band"))
+    expansion = F.when(index <= 2, initial).when(index <= 6, F.col("next_step")).otherwise(current)
     at_risk = F.when(index <= 4, initial).otherwise(current)
     return (
         F.when(initial == current, initial)
@@ -133,21 +132,20 @@ def plan_in_force(index: Column, initial: Column, current: Column, band: Column,
     )
 
 
-def plan_schedule(subscriptions: DataFrame, catalogue: PlanCatalogue, as_of=DEFAULT_AS_OF) -> DataFrame:
+def plan_schedule(subscriptions: DataFrame, catalogue: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Plan in force for every subscription month.
 
     The plan columns ride along through the month expansion, so no join back to the
     subscriptions is needed.
     """
-    months = _months(subscriptions, as_of, ["initial_plan", "current_plan", "health_band"])
-    plan = plan_in_force(F.col("month_index"), F.col("initial_plan"), F.col("current_plan"), F.col("health_band"), catalogue)
-    return months.select("customer_id", "metric_month", "month_index", plan.alias("plan_name"))
+    months = _months(with_next_step(subscriptions, catalogue), as_of, ["initial_plan", "current_plan", "health_band", "next_step"])
+    return months.select("customer_id", "metric_month", "month_index", plan_in_force().alias("plan_name"))
 
 
 def subscription_days(
     subscriptions: DataFrame,
     customers: DataFrame,
-    catalogue: PlanCatalogue,
+    catalogue: DataFrame,
     as_of=DEFAULT_AS_OF,
     from_date="2023-01-01",
     to_date=None,
@@ -157,7 +155,7 @@ def subscription_days(
     The range is applied before the expansion, so only days in range are generated.
     """
     to_date = to_date or as_of
-    subs = subscriptions.where(F.col("signup_date").isNotNull()).join(
+    subs = with_next_step(subscriptions, catalogue).where(F.col("signup_date").isNotNull()).join(
         customers.select("customer_id", "company_segment"), "customer_id", "inner"
     )
     start = F.greatest(F.col("signup_date"), _lit_date(from_date))
@@ -167,25 +165,24 @@ def subscription_days(
         .withColumn("_stop", stop)
         .where(F.col("_stop") >= F.col("_start"))
         .select(
-            "customer_id", "company_segment", "signup_date", "initial_plan", "current_plan", "health_band",
+            "customer_id", "company_segment", "signup_date", "initial_plan", "current_plan", "health_band", "next_step",
             F.explode(F.sequence("_start", "_stop")).alias("usage_date"),
         )
         .withColumn("month_index", calendar_month_diff("usage_date", "signup_date"))
     )
-    plan = plan_in_force(F.col("month_index"), F.col("initial_plan"), F.col("current_plan"), F.col("health_band"), catalogue)
     return days.select(
         "customer_id",
         "usage_date",
         "company_segment",
         "month_index",
-        plan.alias("plan_name"),
+        plan_in_force().alias("plan_name"),
         F.dayofweek("usage_date").isin(1, 7).alias("is_weekend"),
     )
 
 
 def billing_ledger(
     subscriptions: DataFrame,
-    catalogue: PlanCatalogue,
+    catalogue: DataFrame,
     payment_attempts: DataFrame,
     as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
@@ -197,16 +194,15 @@ def billing_ledger(
     customer's latest earlier event that did not fail, so a failed month's change is
     booked again the month after.
     """
-    months = _months(subscriptions, as_of, ["initial_plan", "current_plan", "health_band", "status", "end_date"])
-    plan = plan_in_force(F.col("month_index"), F.col("initial_plan"), F.col("current_plan"), F.col("health_band"), catalogue)
+    months = _months(with_next_step(subscriptions, catalogue), as_of,
+                     ["initial_plan", "current_plan", "health_band", "next_step", "status", "end_date"])
     outcomes = (
         payment_attempts.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", F.col("billing_month").alias("metric_month"))
         .agg(F.bool_or("failed").alias("_failed"), F.min("day_offset").alias("_offset"))
     )
     priced = (
-        months.withColumn("plan_name", plan)
-        .withColumn("_price", catalogue.price(F.col("plan_name")))
+        look_up(months.withColumn("plan_name", plan_in_force()), catalogue, "plan_name", _price="monthly_price")
         .join(outcomes, ["customer_id", "metric_month"], "left")
     )
     churn = (F.col("status") == "churned") & (F.col("metric_month") == F.trunc("end_date", "MM"))
@@ -297,11 +293,9 @@ def contract_subscription_drift(lifecycle: DataFrame, subscriptions: DataFrame)
     )
 
 
-def plan_migration_matrix(subscriptions: DataFrame, catalogue: PlanCatalogue) -> DataFrame:
+def plan_migration_matrix(subscriptions: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Subscriptions by initial and current plan, with churn and ladder direction."""
-    t_init, t_cur = catalogue.tier(F.col("initial_plan")), catalogue.tier(F.col("current_plan"))
-    return (
-        subscriptions.groupBy("initial_plan", "current_plan")
-        .agg(F.count(F.lit(1)).alias("subscription_count"), F.count_if(F.col("status") == "churned").alias("churned"))
-        .withColumn("direction", direction(t_init, t_cur))
-    )
+    counted = subscriptions.groupBy("initial_plan", "current_plan").agg(
+        F.count(F.lit(1)).alias("subscription_count"), F.count_if(F.col("status") == "churned").alias("churned"))
+    tiered = look_up(look_up(counted, catalogue, "initial_plan", _from="tier"), catalogue, "current_plan", _to="tier")
+    return tiered.withColumn("direction", direction(F.col("_from"), F.col("_to"))).drop("_from", "_to")
