@@ -19,6 +19,8 @@ from tidemark.llm.staging import stage
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SAMPLES_PER_SHARD = 50
+#: Beyond this many shards, shards grow instead.
+MOST_SHARDS = 4096
 _MANIFEST = "shard long, part int, temporary string, name string, records long, bytes long, sha256 string"
 _RECORD = "id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
@@ -70,7 +72,10 @@ def _shard_of(key: Column, bounds: list[int]) -> Column:
 
 
 def _write(folder: str, work: str, file_bytes: int, date: str):
-    """Write each shard's records in turn, and start a file when the next record would pass ``file_bytes``."""
+    """Write each shard's records in turn, and start a file when the next record would pass ``file_bytes``.
+
+    A row with a ``first`` notes which record the revisits that follow it refer to.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         out, row = None, None
@@ -82,9 +87,14 @@ def _write(folder: str, work: str, file_bytes: int, date: str):
 
         schema = pa.schema([("shard", pa.int64()), ("part", pa.int32()), ("temporary", pa.string()), ("name", pa.string()),
                             ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())])
+        noted = None
         for batch in batches:
             for i in range(batch.num_rows):
-                shard, number, url, payload, size, sha1, refers_to = (c[i].as_py() for c in batch.columns)
+                shard, number, sha1, first, url, payload, size = (c[i].as_py() for c in batch.columns)
+                if first is not None:
+                    noted = number, sha1, first
+                    continue
+                refers_to = noted[2] if noted and noted[:2] == (number, sha1) else None
                 member = record_bytes(number, url, payload, size, base64.b32encode(bytes.fromhex(sha1)).decode(), refers_to, date)
                 if row is None or row["shard"] != shard or row["bytes"] + len(member) > file_bytes:
                     part = row["part"] + 1 if row and row["shard"] == shard else 0
@@ -122,7 +132,7 @@ def write_archives(rows: DataFrame, folder: str, key: str = "page_id", url: str
     """Write a record per row to a new folder, a URI that all executors can write to.
 
     Records lie in order of ``key`` over all files.  Shards hold about ``shard_bytes`` of
-    payload, and a file ends before it passes ``file_bytes`` compressed; one larger record
+    payload (more if there would be over MOST_SHARDS), and a file ends before it passes ``file_bytes`` compressed; one larger record
     has a file alone.  The same rows give the same files.  Of records with equal payloads
     of at least ``revisit_from`` bytes, the one with the smallest key is the response and
     the others are revisits.  Null payloads are empty; null urls are left out; null keys
@@ -136,20 +146,20 @@ def write_archives(rows: DataFrame, folder: str, key: str = "page_id", url: str
         "*", F.octet_length("payload").cast("long").alias("size"), F.sha1("payload").alias("sha1"))
     firsts = stage(source.groupBy("sha1", "size").agg(F.min("id").alias("first"), F.count("*").alias("n")), "payloads")
     total, count = firsts.agg(F.coalesce(F.sum(F.col("size") * F.col("n")), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    shards = max(1, -(-total // shard_bytes))
+    shards = min(max(1, -(-total // shard_bytes)), MOST_SHARDS)
     drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < F.lit(shards * SAMPLES_PER_SHARD / max(count, 1) * (1 << 40))
     sample = sorted(r.id for r in source.where(drawn & F.col("id").isNotNull()).select("id").collect()) if shards > 1 else []
     bounds = sorted({sample[len(sample) * i // shards] for i in range(1, shards)}) if sample else []
 
+    # Revisits are told on narrow rows, so that payloads move only once.
     copies = firsts.where("n > 1").where(F.col("size") >= revisit_from).select("sha1", "size", "first")
-    refers_to = F.when(F.col("first") < F.col("id"), F.col("first"))
+    notes = source.select("id", "sha1", "size").join(copies, ["sha1", "size"]).where("first < id").select("id", "sha1", "first").distinct()
     work = f"_temporary-{uuid4().hex}"
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{base}/{work}", recursive=True)
-    ordered = (source.join(copies, ["sha1", "size"], "left")
-               .select(_shard_of(F.col("id"), bounds).alias("shard"), "id", "url", F.when(refers_to.isNull(), F.col("payload")).alias("payload"),
-                       "size", "sha1", refers_to.alias("refers_to"))
-               .repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "id", "sha1", "url"))
+    records = source.select("id", "sha1", F.lit(None).cast("long").alias("first"), "url", "payload", "size").unionByName(notes, allowMissingColumns=True)
+    ordered = (records.select(_shard_of(F.col("id"), bounds).alias("shard"), "*")
+               .repartitionById(len(bounds) + 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "id", "sha1", F.desc("first"), "url"))
     written = stage(ordered.mapInArrow(_write(folder, work, file_bytes, date), _MANIFEST), "archives")
     written.repartition("name").mapInArrow(_commit(folder), _MANIFEST).drop("temporary").write.parquet(f"{folder}/manifest")
     store.delete_dir(f"{base}/{work}")
