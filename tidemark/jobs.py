@@ -14,9 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_AS_OF
-from tidemark.operators import analysis, cohorts, fact as fact_ops, history, lifecycle, movements, quality, reporting, revenue, risk, rollups, segments
+from tidemark.operators import analysis, cohorts, fact as fact_ops, history, lifecycle, movements, outlook, quality, reporting, revenue, risk, rollups, segments
 from tidemark.operators.catalogue import read_catalogue
-from tidemark.plans import audit, catalog, dashboard, fact_store, incremental, refresh, releases
+from tidemark.plans import audit, catalog, dashboard, deliveries, fact_store, incremental, refresh, releases
 from tidemark.plans.catalog import run_sql
 from tidemark.session import default_output_dir, ensure_checkpoint_dir
 from tidemark.sources.readers import read_source, read_sources
@@ -516,6 +516,31 @@ def csv_analytics_build(spark: SparkSession, source_dir: str, output_dir: str |
     return refresh.csv_analytics_build(spark, source_dir, f"{_out(spark, source_dir, output_dir)}/csv_exports")
 
 
+def csv_delivery_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load ``<name>.csv`` deliveries into typed tables that the other jobs read; count records by outcome."""
+    return deliveries.load(spark, source_dir, f"{_out(spark, source_dir, output_dir)}/deliveries")
+
+
+# -- outlook -------------------------------------------------------------------------------------
+
+
+def revenue_anomaly_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.revenue_anomaly_drivers(_fact(spark, source_dir), _anomalies(spark, source_dir))
+
+
+def renewal_outlook(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, horizon_months: int = 3) -> DataFrame:
+    return outlook.renewal_outlook(read_source(spark, source_dir, "contracts"), _fact(spark, source_dir), as_of, horizon_months)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, horizon_months: int = 24) -> DataFrame:
+    return outlook.customer_lifetime_value(read_source(spark, source_dir, "subscriptions"), _fact(spark, source_dir), as_of, horizon_months)
+
+
+def usage_decline_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["daily_product_usage", "subscriptions"])
+    return outlook.usage_decline_episodes(src["daily_product_usage"], src["subscriptions"])
+
+
 # -- predictive jobs ---------------------------------------------------------------------------
 
 

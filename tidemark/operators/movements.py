@@ -138,3 +138,31 @@ def risk_signal_backtest(fact: DataFrame, horizon_months: int = 3, latest: Colum
         pct_half_even(F.col("churned"), F.col("total.churned")).alias("churn_share_pct"),
         F.bround(lift, 2).cast("double").alias("lift"),
     )
+
+
+DRIVER_DIMENSIONS = ("plan_name", "region", "industry", "acquisition_channel", "company_segment")
+
+
+def revenue_anomaly_drivers(fact: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """What moved MRR in each flagged month: its change against the month before, by value of five dimensions.
+
+    The month before is the latest earlier one in the fact.  A null value is a value of its own.
+    ``contribution_pct`` relates a change to all MRR of the month before.
+    """
+    months = fact.select("metric_month").distinct().withColumn("before", F.lag("metric_month").over(Window.orderBy("metric_month")))
+    flagged = months.join(anomalies.select("metric_month"), "metric_month")
+    values = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DRIVER_DIMENSIONS])).alias("v")
+    by_value = (
+        fact.groupBy("metric_month", *DRIVER_DIMENSIONS).agg(F.sum("ending_mrr").alias("mrr"))
+        .select("metric_month", values, "mrr").groupBy(F.col("metric_month").alias("month"), "v.dimension", "v.value")
+        .agg(F.coalesce(F.sum("mrr"), F.lit(0)).cast(MONEY).alias("mrr"))
+    )
+    side = F.explode(F.array(F.struct(F.col("metric_month").alias("month"), F.lit(True).alias("now")), F.struct(F.col("before").alias("month"), F.lit(False).alias("now"))))
+    moved = (
+        flagged.select("metric_month", side.alias("s")).select("metric_month", "s.*").join(by_value, "month")
+        .groupBy("metric_month", "dimension", "value")
+        .agg(*[F.coalesce(F.sum(F.when(when, F.col("mrr"))), F.lit(0)).cast(MONEY).alias(name) for name, when in (("mrr", F.col("now")), ("prior_mrr", ~F.col("now")))])
+        .withColumn("mrr_change", (F.col("mrr") - F.col("prior_mrr")).cast(MONEY))
+    )
+    total = F.sum("prior_mrr").over(Window.partitionBy("metric_month", "dimension"))
+    return moved.withColumn("contribution_pct", pct_half_even(F.col("mrr_change"), total))

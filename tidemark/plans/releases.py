@@ -30,16 +30,16 @@ class Release(NamedTuple):
         return spark.read.parquet(f"{self.folder}/{name}")
 
 
-def source_files(spark: SparkSession, source_dir: str, names: Iterable[str]) -> DataFrame:
+def source_files(spark: SparkSession, source_dir: str, names: Iterable[str], fmt: str = "parquet") -> DataFrame:
     """Path, size and modification time of every file of the sources; no file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([source_path(source_dir, n) for n in names])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([source_path(source_dir, n, fmt) for n in names])
     return files.select("path", "length", "modificationTime")
 
 
-def source_version(spark: SparkSession, source_dir: str, names: Iterable[str]) -> str:
+def source_version(spark: SparkSession, source_dir: str, names: Iterable[str], fmt: str = "parquet") -> str:
     """A text that changes with every file of the sources that is added, removed or replaced."""
     file = F.xxhash64("path", "length", "modificationTime")
-    totals = source_files(spark, source_dir, names).agg(F.count("*"), F.sum("length"), F.bit_xor(file), F.sum(file.cast("decimal(38,0)")))
+    totals = source_files(spark, source_dir, names, fmt).agg(F.count("*"), F.sum("length"), F.bit_xor(file), F.sum(file.cast("decimal(38,0)")))
     return "-".join(map(str, totals.first()))
 
 

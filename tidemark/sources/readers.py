@@ -26,20 +26,31 @@ def source_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+def read_csv(spark: SparkSession, path: str, name: str, broken: str | None = None) -> DataFrame:
+    """A CSV source with its declared types, bound by the names in its header.
+
+    A record with a field too few or too many, or with a value of another type, is an error,
+    unless ``broken`` names a column to take its text.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, **CSV_READ_OPTIONS)
+    types = {f.name: f.dataType for f in SOURCE_SCHEMAS[name]}
+    in_file = [StructField(c, types.get(c, StringType())) for c in reader.csv(path).columns]
+    if broken:
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=broken)
+        in_file.append(StructField(broken, StringType()))
+    return reader.schema(StructType(in_file)).csv(path)
+
+
 def _open(spark: SparkSession, path: str, name: str, fmt: str) -> DataFrame:
-    declared = SOURCE_SCHEMAS[name]
     try:
         if fmt == "csv":
-            reader = spark.read.options(**CSV_OPTIONS, **CSV_READ_OPTIONS)
-            types = {f.name: f.dataType for f in declared}
-            in_file = [StructField(c, types.get(c, StringType())) for c in reader.csv(path).columns]
-            return reader.schema(StructType(in_file)).csv(path)
+            return read_csv(spark, path, name)
         return spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         raise SourceError(f"cannot read source {name!r} at {path}: {exc}") from exc
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str) -> DataFrame:
     """Check columns by name and type; return them in declared order."""
     declared = SOURCE_SCHEMAS[name]
     found = {f.name: f.dataType for f in df.schema.fields}
@@ -70,7 +81,7 @@ def read_sources(
     # they are opened concurrently.
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
         opened = dict(zip(names, pool.map(lambda n: _open(spark, source_path(folder, n, fmt), n, fmt), names)))
-    return {n: _conform(df, n) for n, df in opened.items()}
+    return {n: conform(df, n) for n, df in opened.items()}
 
 
 def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
