@@ -319,3 +319,14 @@ def test_validation_marks_later_copies_as_duplicates(spark):
     deduped = quality.billing_event_dedup(billing).collect()
     assert len(deduped) == 2
     assert min(r.received_at for r in deduped if r.customer_id == "C1") == dt.datetime(2025, 3, 5)
+
+
+def test_high_risk_accounts_are_those_of_the_latest_month(spark):
+    from tidemark.plans import catalog
+
+    rows = [("a", D(2025, 2, 1), 5, 60, "high"), ("b", D(2025, 2, 1), 9, 60, "high"), ("c", D(2025, 2, 1), 1, 90, "high"), ("d", D(2025, 2, 1), 1, 54, "medium"),
+            ("e", D(2025, 1, 1), 1, 95, "high"), ("f", D(2025, 2, 1), 9, 60, "high")]
+    fact = spark.createDataFrame(rows, "customer_id string, metric_month date, ending_mrr int, risk_score int, risk_band string").selectExpr(
+        "*", "'Acme' company_name", "'EMEA' region", "'Lite' plan_name", "0 payment_failures", "0 high_priority_tickets", "5.0 avg_csat")
+    got = catalog.run_sql(spark, catalog.HIGH_RISK_ACCOUNTS, customer_monthly_metrics=fact).collect()
+    assert [r.customer_id for r in got] == ["c", "b", "f", "a"]

@@ -34,12 +34,18 @@ def _fingerprint(parts) -> str:
     return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:10]
 
 
-def _model_path(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
+def _model_root(spark: SparkSession, source_dir: str, output_dir: str | None) -> str:
     from tidemark.operators.models import CHURN_FEATURES
 
     return f"{_out(spark, source_dir, output_dir)}/churn_model-{_fingerprint(CHURN_FEATURES)}"
 
 
+def _save_model(spark: SparkSession, model, root: str) -> None:
+    folder = releases.new_folder(root)
+    model.write().save(f"{folder}/model")
+    releases.make_current(spark, root, folder)
+
+
 def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scored customer-month fact over the five core feeds (lazy, unpublished)."""
     return fact_store.fact_of(read_sources(spark, source_dir, CORE_SOURCES))
@@ -548,9 +554,9 @@ def churn_model_training(spark: SparkSession, source_dir: str, output_dir: str |
     """Train the churn classifier, save it and return its held-out quality metrics."""
     from tidemark.operators import models
 
-    fact = _fact(spark, source_dir).checkpoint()
+    fact = _fact(spark, source_dir)
     model, metrics = models.train_churn_model(fact)
-    model.write().overwrite().save(_model_path(spark, source_dir, output_dir))
+    _save_model(spark, model, _model_root(spark, source_dir, output_dir))
     return metrics
 
 
@@ -560,13 +566,14 @@ def churn_propensity_scoring(spark: SparkSession, source_dir: str, output_dir: s
 
     from tidemark.operators import models
 
-    path = _model_path(spark, source_dir, output_dir)
-    fact = _fact(spark, source_dir).checkpoint()
-    try:
-        model = PipelineModel.load(path)
-    except Exception:  # no saved model yet (Spark raises several error types for a missing path)
+    root = _model_root(spark, source_dir, output_dir)
+    fact = _fact(spark, source_dir, output_dir)
+    saved = releases.current(spark, root)
+    if saved is None:
         model, _ = models.train_churn_model(fact)
-        model.write().overwrite().save(path)
+        _save_model(spark, model, root)
+    else:
+        model = PipelineModel.load(f"{saved.folder}/model")
     return models.score_latest(fact, model)
 
 
@@ -574,7 +581,7 @@ def customer_usage_clusters(spark: SparkSession, source_dir: str, k: int = 4) ->
     """Behaviour segments of customers and the profile of each."""
     from tidemark.operators import models
 
-    _, profile = models.customer_usage_clusters(_fact(spark, source_dir).checkpoint(), k)
+    _, profile = models.customer_usage_clusters(_fact(spark, source_dir), k)
     return profile
 
 
