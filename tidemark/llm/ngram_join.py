@@ -20,7 +20,9 @@ from tidemark.llm.words import U64, mixed, shingles_of, texts_of, words_of
 BLOCK = 256
 HUBS = 32
 SHARERS = 2048
-BINS = 64
+SKETCH_BITS = 9
+BINS = 1 << SKETCH_BITS
+COARSE_BINS = 64
 
 
 class Scheme(NamedTuple):
@@ -116,7 +118,7 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
 
 def sketch(members: np.ndarray) -> np.ndarray:
     """How many members fall in each of BINS bins, modulo 256."""
-    return np.bincount((members >> U64(58)).astype(np.int64), minlength=BINS).astype(np.uint8)
+    return np.bincount((members >> U64(64 - SKETCH_BITS)).astype(np.int64), minlength=BINS).astype(np.uint8)
 
 
 def sketch_links(groups: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +128,13 @@ def sketch_links(groups: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, sketc
     are left unconnected.  Rows of a group lie together.  Each row's label is a row that the
     links found so far connect it with; rows with equal labels need no more links.
     """
+    def possible(bins: np.ndarray) -> np.ndarray:
+        gap = bins[a] - bins[b]
+        differ = np.minimum(gap, -gap).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+
+    # Few wide bins tell most sets apart; only long ones need the narrow bins.
+    coarse = sketches.reshape(len(sketches), COARSE_BINS, -1).sum(axis=2, dtype=np.uint8)
     labels = np.arange(len(nodes))
     at, step = labels, 1
     ends = [(nodes[:0], nodes[:0])]
@@ -136,10 +145,9 @@ def sketch_links(groups: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, sketc
             return tuple(np.concatenate(side) for side in zip(*ends))
         a = at[labels[at] != labels[at + step]]
         b = a + step
-        gap = sketches[a] - sketches[b]
-        differ = np.minimum(gap, -gap).sum(axis=1, dtype=np.int64)
-        near = (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
-        a, b = a[near], b[near]
+        for bins in (coarse, sketches):
+            near = possible(bins)
+            a, b = a[near], b[near]
         ends.append((nodes[a], nodes[b]))
         np.minimum.at(labels, b, labels[a])
         while (labels[labels] != labels).any():
@@ -174,7 +182,7 @@ def _sign(words: int, percent: int):
 
 
 def _sketch_links(percent: int):
-    """Connect the sets that share a signature; rows come sorted by signature, x and y, and the last group waits for its rest."""
+    """Connect the sets of each group; rows come sorted by group, x and y, and the last group waits for its rest."""
     def links_of(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         a, b = sketch_links(np.cumsum(starts), rows["node"].to_numpy(), rows["n_shingles"].to_numpy(),
                             np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, BINS), percent)
@@ -187,7 +195,7 @@ def _sketch_links(percent: int):
             rows = pa.concat_tables([rest, rows]) if rest is not None else rows
             if not len(rows):
                 continue
-            keys = np.column_stack([rows[k].to_numpy() for k in ("signature", "x", "y")])
+            keys = np.column_stack([rows[k].to_numpy() for k in ("group", "x", "y")])
             starts = np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1)))
             last = int(np.flatnonzero(starts)[-1])
             if last:
@@ -235,18 +243,20 @@ def _candidate_links(source: DataFrame, rows: DataFrame, nodes: DataFrame, words
     """Links that connect all nodes whose sets may be similar.
 
     Sets that share a signature are compared by their sketches, in pairs of blocks where
-    more than SHARERS share one.
+    more than SHARERS share one.  Near copies share hundreds of signatures; those that the same
+    sets share make one group, so that these sets meet once.
     """
     chosen = F.col("id") == F.col("node")
     signed = source.join(nodes, chosen, "left_semi").mapInArrow(_sign(words, percent), "node long, signature long")
-    sharers = F.count("*").over(Window.partitionBy("signature"))
-    shared = stage(signed.withColumn("sharers", sharers).where("sharers > 1"), "shared")
+    sharing = Window.partitionBy("signature")
+    group = F.xxhash64(F.bit_xor(F.xxhash64("node")).over(sharing), F.min("node").over(sharing), F.count("*").over(sharing))
+    shared = stage(signed.select("node", F.count("*").over(sharing).alias("sharers"), group.alias("group")).where("sharers > 1").distinct(), "shared")
     blocks = F.ceil(F.col("sharers") / SHARERS)
     own = F.pmod(F.xxhash64("node"), blocks)
     met = (shared.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-           .select("signature", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
+           .select("group", "node", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
     sketches = rows.join(nodes, chosen, "left_semi").select(F.col("id").alias("node"), "n_shingles", "sketch").distinct()
-    keys = ["signature", "x", "y"]
+    keys = ["group", "x", "y"]
     links = met.join(sketches, "node").repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(_sketch_links(percent), "a long, b long")
     return links.where("a <> b")
 
