@@ -19,14 +19,14 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def shingles(text: Column, words: int) -> Column:
-    """Hashes of all runs of ``words`` words, in order and with repeats; none for a shorter text.
+    """Hashes of all runs of ``words`` words, in order and with repeats; a shorter text is one run.
 
     Words are runs of letters and digits in lower case.
     """
     hashes = F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
-    return once(hashes, lambda all: F.transform(
+    return once(hashes, lambda all: F.when(F.size(all).between(1, words - 1), F.array(F.xxhash64(all, F.lit("whole")))).otherwise(F.transform(
         F.slice(all, 1, F.greatest(F.size(all) - (words - 1), F.lit(0))),
-        lambda h, i: F.xxhash64(h, *[F.get(all, i + k) for k in range(1, words)])))
+        lambda h, i: F.xxhash64(h, *[F.get(all, i + k) for k in range(1, words)]))))
 
 
 def fingerprint(members: Column) -> Column:
@@ -58,7 +58,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     Returns ``key``, ``item_key``, the best ``similarity`` and ``first_word``, where its window
     begins (from 0).  A window has as many words as the item; a shorter document is one window.
-    Texts of fewer than ``words`` words, and null ones, match nothing.
+    An item of fewer than ``words`` words is found in documents that consist of it: phrases
+    that short occur in clean texts too.  Null texts, and those without words, match nothing.
 
     Of an item with n shingles, a window that similar misses at most a share of
     (1 - s) / (1 + s).  So one of any larger choice of the item's shingles is in it: the

@@ -17,7 +17,6 @@ CONTEXT = 16
 PAD = 256
 BATCH = 2048
 UNDETERMINED = "und"
-SAMPLE_BYTES = 2048
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 
@@ -171,18 +170,19 @@ def fit(samples: list[tuple[str, bytes]], units: int = 8, steps: int = 150, batc
     return model
 
 
-def train(docs: DataFrame, per_language: int = 200, **options: float) -> Model:
+def train(docs: DataFrame, per_language: int = 200, sample_chars: int = 2048, **options: float) -> Model:
     """Fit on about ``per_language`` labelled texts of each language, chosen by a hash of the text.
 
-    Of each chosen text the sample takes SAMPLE_BYTES characters from a place that the
-    hash decides.  Rows without text or lang are left out.
+    Of each chosen text the sample takes ``sample_chars`` characters from a place that the
+    hash decides; equal samples of a language count once, however often a text is repeated.
+    Rows without text or lang are left out.
     """
     labelled = docs.where("text is not null and lang is not null and length(text) > 0").select("text", "lang")
     counts = labelled.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
-    start = (F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(1))) + 1).cast("int")
+    start = (F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - sample_chars, F.lit(1))) + 1).cast("int")
     rows = (labelled.join(F.broadcast(counts), "lang").where(draw < F.lit(float(per_language << 40)) / F.col("count"))
-            .select("lang", F.substring("text", start, F.lit(SAMPLE_BYTES)).alias("text")).collect())
+            .select("lang", F.substring("text", start, F.lit(sample_chars)).alias("text")).distinct().collect())
     return fit(sorted((r.lang, r.text.encode()) for r in rows), **options)
 
 

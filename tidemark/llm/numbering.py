@@ -23,10 +23,10 @@ def running_total(df: DataFrame, group: str, order: str, ties: list[Column], amo
     whole group.
     """
     from_zero = F.shiftright(order, 11) + F.lit(1 << 52)
-    df = df.withColumn("_slice", F.floor(from_zero / F.lit(float(1 << 53)) * F.lit(slices)).cast("int"))
-    totals = df.groupBy(group, "_slice").agg(F.sum(amount).alias("_total"))
-    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(group, "_slice", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(group, "_slice").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, -1)
-    summed = df.withColumn("_before", F.coalesce(F.sum(amount).over(within), F.lit(0)))
-    return summed.join(starts, [group, "_slice"]).withColumn(out, F.col("_start") + F.col("_before")).drop("_slice", "_start", "_before")
+    df = df.withColumn("_run_slice", F.floor(from_zero / F.lit(float(1 << 53)) * F.lit(slices)).cast("int"))
+    totals = df.groupBy(group, "_run_slice").agg(F.sum(amount).alias("_run_total"))
+    earlier = Window.partitionBy(group).orderBy("_run_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(group, "_run_slice", F.coalesce(F.sum("_run_total").over(earlier), F.lit(0)).alias("_run_start"))
+    within = Window.partitionBy(group, "_run_slice").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, -1)
+    summed = df.withColumn("_run_before", F.coalesce(F.sum(amount).over(within), F.lit(0)))
+    return summed.join(starts, [group, "_run_slice"]).withColumn(out, F.col("_run_start") + F.col("_run_before")).drop("_run_slice", "_run_start", "_run_before")

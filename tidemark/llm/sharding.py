@@ -75,10 +75,11 @@ def shard_rows(df: DataFrame, key: str, topology: list[Shard], seed: int = 0) ->
     """Add ``shard`` and ``slot``, a gapless number from 0 within the shard.
 
     Every row is placed.  Rows with equal keys, null keys included, share a shard and
-    get slots of their own.  An empty table stays empty.
+    get slots of their own.  An empty table stays empty.  Columns called ``shard`` or ``slot``
+    give way.
     """
     rows = df.count()
-    placed = df.withColumn("shard", place(F.col(key), topology, seed)).withColumn("_hash", F.xxhash64(F.col(key), F.lit("slot")))
-    slots = running_total(placed.withColumn("_one", F.lit(1).cast("long")), "shard", "_hash", [F.col(key)], "_one",
+    placed = df.withColumn("shard", place(F.col(key), topology, seed)).withColumn("_slot_hash", F.xxhash64(F.col(key), F.lit("slot")))
+    slots = running_total(placed.withColumn("_slot_one", F.lit(1).cast("long")), "shard", "_slot_hash", [F.col(key)], "_slot_one",
                           slices_for(rows // len(topology)), "slot")
-    return slots.drop("_hash", "_one")
+    return slots.select(*[c for c in df.columns if c not in ("shard", "slot")], "shard", "slot")
