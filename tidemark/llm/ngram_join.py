@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.staging import stage
+from tidemark.llm.staging import sent_if_small, stage
 from tidemark.llm.words import U64, mixed, shingles_of, texts_of, words_of
 
 BLOCK = 256
@@ -57,7 +57,7 @@ def scheme(band: int, percent: int) -> Scheme | None:
     most = 2 * largest * (100 - percent) // (100 + percent)
     if most == 0:
         return None
-    parts, out = (5, 2) if most < 16 else (3, 1)
+    parts, out = (5, 2) if most < 16 else (2, 1)
     keep = list(combinations(range(parts), parts - out))
     subsets = np.zeros((len(keep), parts), dtype=U64)
     for i, kept in enumerate(keep):
@@ -247,7 +247,7 @@ def _candidate_links(source: DataFrame, rows: DataFrame, nodes: DataFrame, words
     sets share make one group, so that these sets meet once.
     """
     chosen = F.col("id") == F.col("node")
-    signed = source.join(nodes, chosen, "left_semi").mapInArrow(_sign(words, percent), "node long, signature long")
+    signed = source.join(sent_if_small(nodes), chosen, "left_semi").mapInArrow(_sign(words, percent), "node long, signature long")
     sharing = Window.partitionBy("signature")
     group = F.xxhash64(F.bit_xor(F.xxhash64("node")).over(sharing), F.min("node").over(sharing), F.count("*").over(sharing))
     shared = stage(signed.select("node", F.count("*").over(sharing).alias("sharers"), group.alias("group")).where("sharers > 1").distinct(), "shared")
@@ -270,20 +270,23 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     with nothing either; rows that share a key count as linked where one of them is.
 
     Equal sets form one class.  Different sets that share a signature, and whose counts of
-    n-grams by hash do not rule out the similarity, meet in a cluster, and clusters are searched in blocks of bounded size.  Blocks of a large cluster share
-    some hubs, which join most of it; what stays apart from its largest part is then
-    compared with all of the cluster.  No link is missed, and no pairs are listed.
+    n-grams by hash do not rule out the similarity, meet in a cluster, and clusters are
+    searched in blocks of bounded size.  Blocks of a large cluster share some hubs, which
+    join most of it; what stays apart from its largest part is then compared with all of
+    the cluster.  No link is missed, and no pairs are listed.
     """
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     rows = stage(source.mapInArrow(_describe(words), "id long, n_shingles long, set_a long, set_b long, sketch binary"), "sets")
     same = ["n_shingles", "set_a", "set_b"]
     classes = stage(rows.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("node")), "classes")
-    clusters = stage(connected_components(_candidate_links(source, rows, classes.select("node").distinct(), words, percent))
+    clusters = stage(connected_components(_candidate_links(source, rows, stage(classes.select("node").distinct(), "nodes"), words, percent))
                      .withColumnRenamed("component", "cluster"), "clusters")
 
     sizes = stage(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "sizes")
     blocks = F.ceil(F.col("size") / BLOCK)
-    members = stage(source.join(clusters.join(sizes, "cluster"), F.col("id") == F.col("node")).drop("id")
+    # Few texts lie in clusters, so the clusters go to the texts.
+    placed = sent_if_small(stage(clusters.join(sizes, "cluster"), "placed"))
+    members = stage(source.join(placed, F.col("id") == F.col("node")).drop("id")
                     .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), blocks)), "members")
     is_hub = F.pmod(F.xxhash64("node", F.lit("hub")), F.col("size")) < HUBS
     blocks_of = F.when((F.col("blocks") > 1) & is_hub, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
@@ -312,7 +315,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of similar texts: that with the smallest key.  Rows with a null key stay."""
     groups = stage(similar_texts(docs, key, text, words, percent).where(F.col(key).isNotNull()), "groups")
-    kept = docs.join(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi")
+    first = stage(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), "first")
+    kept = docs.join(sent_if_small(first), key, "left_semi")
     if not groups.groupBy(key).count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates([key])
     return kept.unionByName(docs.where(F.col(key).isNull()))

@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Tables of a few numbers a row are sent to every executor up to this many rows (under 100 MB).
+MOST_SENT_ROWS = 1_000_000
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -34,3 +38,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(staged: DataFrame) -> DataFrame:
+    """A staged table of narrow rows for a join: sent to every executor if it is small, else left to a shuffle."""
+    return F.broadcast(staged) if staged.count() <= MOST_SENT_ROWS else staged
