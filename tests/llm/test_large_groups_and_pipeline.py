@@ -1,7 +1,9 @@
 """Paths that only large groups take, reached here with small bounds, and the pipeline on made-up rows."""
 
+import os
 import random
 import re
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -45,6 +47,23 @@ def test_split_trees_find_nearly_all_links(spark, monkeypatch):
     assert sum(links.values()) >= 0.9 * near.sum() > 300
 
 
+def test_vectors_are_stored_once_however_many_trees_there_are(spark, monkeypatch):
+    written = []
+    stage = vector_dedup.stage
+
+    def measured(df, name):
+        staged = stage(df, name)
+        written.extend(os.path.getsize(unquote(urlparse(f).path)) for f in staged.inputFiles())
+        return staged
+
+    monkeypatch.setattr(vector_dedup, "stage", measured)
+    monkeypatch.setattr(vector_dedup, "LEAF", 100)
+    vectors = np.random.default_rng(6).standard_normal((4000, 64)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    assert vector_dedup.similar_vectors(rows).count() == len(vectors)
+    assert sum(written) < 2 * vectors.nbytes
+
+
 def test_short_items_are_found_where_they_are_the_whole_text(spark):
     docs = spark.createDataFrame([(1, "Two, words!"), (2, "here two words occur in a text"), (3, "two"), (4, " . ")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "two words"), (8, "..")], "item_id long, text string")

@@ -3,27 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.grouping import sorted_groups
 from tidemark.llm.staging import stage
 
-LEAF = 400
-BLOCK = 1000
-FEWEST_TO_SPLIT = 32
+LEAF = 3000
+BLOCK = 4000
+FEWEST_TO_CENTRE = 16
+MOST_LEVELS = 8
+MOST_TREES = 64
+#: Vectors are sent to the leaves of so many trees at a time; more need more disk at once.
+TREES_AT_ONCE = 2
 
 
 class Tree(NamedTuple):
-    """A direction per level, and a threshold per node (NaN: a leaf); node i has the children 2 i + 1 and 2 i + 2."""
+    """Random directions per level; an inner node sends a vector to the child of the direction it lies furthest along.
 
-    directions: np.ndarray
-    thresholds: np.ndarray
+    Node i looks at the first ``widths[i]`` directions (none: it is a leaf), from the centre whose
+    projections are ``centres[rows[i]]``, and has two children a direction from ``firsts[i]`` on.
+    """
+
+    directions: list[np.ndarray]
+    widths: np.ndarray
+    firsts: np.ndarray
+    rows: np.ndarray
+    centres: np.ndarray
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -32,102 +45,132 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def leaves_of(vectors: np.ndarray, tree: Tree, spill: float) -> tuple[np.ndarray, np.ndarray]:
-    """(vector, leaf) for each leaf that a vector reaches; one closer than ``spill`` to a threshold goes both ways."""
-    at, node = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
-    found = []
-    for direction in [*tree.directions, None]:
-        threshold = tree.thresholds[node]
-        ended = np.isnan(threshold)
-        found.append((at[ended], node[ended]))
-        at, node, threshold = at[~ended], node[~ended], threshold[~ended]
-        if direction is None or not len(at):
-            break
-        away = (vectors @ direction)[at] - threshold
-        left, right = away < spill, away >= -spill
-        at, node = np.concatenate([at[left], at[right]]), np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-
-
-def grow(sample: np.ndarray, rows: int, trees: int, seed: int = 0) -> list[Tree]:
-    """Split at medians of the sample until leaves hold about LEAF of ``rows`` vectors or few of the sample."""
+def _child(away: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+    strength = np.where(np.arange(away.shape[1]) < np.reshape(widths, (-1, 1)), np.abs(away), -1)
+    best = strength.argmax(axis=1)
+    return 2 * best + (away[np.arange(len(away)), best] > 0)
+
+
+def leaf_of(vectors: np.ndarray, tree: Tree) -> np.ndarray:
+    """The leaf of each unit vector."""
+    node = np.zeros(len(vectors), dtype=np.int32)
+    for directions in tree.directions:
+        at = np.flatnonzero(tree.widths[node])
+        inner = node[at]
+        node[at] = tree.firsts[inner] + _child(vectors[at] @ directions - tree.centres[tree.rows[inner]], tree.widths[inner])
+    return node
+
+
+def grow_tree(sample: np.ndarray, rows: int, cosine: float, rng: np.random.Generator) -> Tree:
+    """Split until leaves hold at most about LEAF of ``rows`` vectors, or vectors hardly further apart than linked ones."""
+    width = sample.shape[1]
+    directions, widths, firsts, at, centres = [], [0], [0], [0], []
+    level = [(0, np.arange(len(sample)), sample.mean(axis=0) if len(sample) else np.zeros(width))]
+    while level and len(directions) < MOST_LEVELS:
+        turned = np.linalg.qr(rng.standard_normal((width, width)))[0]
+        below = []
+        for node, members, centre in level:
+            inside = len(members) / len(sample) * rows if len(members) else 0
+            if inside <= LEAF:
+                continue
+            if len(members) >= FEWEST_TO_CENTRE:
+                centre = sample[members].mean(axis=0)
+                if ((sample[members] - centre) ** 2).sum(axis=1).mean() < 4 * (1 - cosine):
+                    continue
+            widths[node], firsts[node], at[node] = int(np.clip(np.ceil(inside / LEAF), 1, width)), len(widths), len(centres)
+            centres.append(centre @ turned)
+            child = _child(sample[members] @ turned - centres[-1], widths[node])
+            below += [(firsts[node] + i, members[child == i], centre) for i in range(2 * widths[node])]
+            for numbers in (widths, firsts, at):
+                numbers += [0] * (2 * widths[node])
+        if below:
+            directions.append(turned)
+        level = below
+    return Tree(directions, np.array(widths), np.array(firsts, dtype=np.int32), np.array(at), np.array(centres).reshape(len(centres), width))
+
+
+def grow(sample: np.ndarray, rows: int, cosine: float, recall: float, seed: int = 0) -> list[Tree]:
+    """Grow trees until ``recall`` of pairs at just ``cosine`` share a leaf, tried on partners made for sampled vectors."""
     rng = np.random.default_rng(seed)
-    depth = max(0, int(np.ceil(np.log2(max(rows, 1) / LEAF))))
+    tried = sample[:5000]
+    aside = rng.standard_normal(tried.shape)
+    aside -= (aside * tried).sum(axis=1, keepdims=True) * tried
+    partners = cosine * tried + np.sqrt(1 - cosine ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    apart = np.ones(len(tried), dtype=bool)
     forest = []
-    for _ in range(trees):
-        directions = rng.standard_normal((depth, sample.shape[1]))
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        thresholds = np.full(2 ** (depth + 1) - 1, np.nan)
-        inside = {0: np.arange(len(sample))}
-        for direction in directions:
-            below = {}
-            for node, members in inside.items():
-                if len(members) >= FEWEST_TO_SPLIT:
-                    away = sample[members] @ direction
-                    thresholds[node] = np.median(away)
-                    below[2 * node + 1] = members[away < thresholds[node]]
-                    below[2 * node + 2] = members[away >= thresholds[node]]
-            inside = below
-        forest.append(Tree(directions, thresholds))
+    while not forest or (apart.sum() > (1 - recall) * len(tried) and len(forest) < MOST_TREES):
+        forest.append(grow_tree(sample, rows, cosine, rng))
+        apart &= leaf_of(tried, forest[-1]) != leaf_of(partners, forest[-1])
     return forest
 
 
-def _place(forest: list[Tree], spill: float, width: int):
-    """A row for each vector and leaf, with all leaves of the vector."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = unit(_matrix(batch.column(2), width))
-            at, leaf = zip(*(leaves_of(vectors, tree, spill) for tree in forest))
-            leaf = np.concatenate([x + (i << 40) for i, x in enumerate(leaf)])
-            at = np.concatenate(at)
-            order = np.lexsort((leaf, at))
-            at, leaf = at[order], leaf[order]
-            counts = np.bincount(at, minlength=len(vectors))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), pa.array(leaf))
-            for a in range(0, len(at), 20_000):
-                rows = pa.array(at[a:a + 20_000])
-                yield pa.RecordBatch.from_arrays([pa.array(leaf[a:a + 20_000]), *(batch.column(i).take(rows) for i in range(3)), lists.take(rows)],
-                                                 names=["leaf", "node", "copies", "vector", "leaves"])
-    return run
-
-
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros, which change no cosine."""
     sizes = np.diff(column.offsets.to_numpy())
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    values = column.flatten().to_numpy(zero_copy_only=False)
     if (sizes == width).all():
         return values.reshape(-1, width)
-    out = np.zeros((len(column), width))
+    out = np.zeros((len(column), width), dtype=values.dtype)
     out[np.arange(width) < sizes[:, None]] = values
     return out
 
 
-def _compare(cosine: float, width: int):
+def _place(forest: list[Tree], width: int):
+    """Add each vector's leaf in every tree, and pack the vector into bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            *others, column = batch.columns
+            vectors = _matrix(column, width)
+            directed = unit(vectors.astype(np.float64))
+            leaves = np.column_stack([leaf_of(directed, tree) for tree in forest])
+            yield pa.RecordBatch.from_arrays([
+                *others, pa.array(np.diff(column.offsets.to_numpy()), pa.int32()),
+                pa.array([v.tobytes() for v in vectors], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, leaves.size + 1, len(forest), dtype=np.int32)), pa.array(leaves.ravel(), pa.int32())),
+            ], names=["node", "copies", "key", "key2", "size", "vector", "leaves"])
+    return run
+
+
+def _near(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Which unit vectors are near which: in single precision, and in double where that could err."""
+    short = vectors.astype(np.float32)
+    found = short @ short.T
+    slack = (vectors.shape[1] + 8) * 2.0 ** -23
+    near = found >= np.float32(cosine + slack)
+    unsure = found >= np.float32(cosine - slack)
+    unsure ^= near
+    np.fill_diagonal(unsure, False)
+    rows = np.flatnonzero(unsure.any(axis=1))
+    if len(rows):
+        inside = np.ix_(rows, rows)
+        near[inside] |= unsure[inside] & (vectors[rows] @ vectors[rows].T >= cosine)
+    np.fill_diagonal(near, False)
+    return near
+
+
+def _compare(cosine: float, width: int, dtype: type):
     """Links in each leaf, or between two blocks of it: counts per vector, and a spanning set of pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, 3):
+        for group in sorted_groups(batches, 4):
             group = group.combine_chunks().to_batches()[0]
-            leaf, x, y = (group.column(i)[0].as_py() for i in range(3))
-            block, node, copies = (group.column(i).to_numpy() for i in (3, 4, 5))
-            vectors = unit(_matrix(group.column(6), width))
-            sizes = np.diff(group.column(6).offsets.to_numpy())
-            near = (vectors @ vectors.T >= cosine) & (sizes[:, None] == sizes)
-            np.fill_diagonal(near, False)
-            if x != y:
-                near &= block[:, None] != block
+            x, y = (group.column(i)[0].as_py() for i in (2, 3))
+            block, node, copies, sizes = (group.column(i).to_numpy() for i in (4, 5, 6, 7))
+            packed = np.frombuffer(b"".join(group.column(8).to_pylist()), dtype=dtype).reshape(-1, width)
+            near = _near(unit(packed.astype(np.float64)), cosine)
             linked = np.flatnonzero(near.any(axis=1))
             if not len(linked):
                 continue
             near = near[np.ix_(linked, linked)]
-            # A pair counts only in the first leaf that both reach.
-            lists = [np.array(group.column(7)[int(i)].as_py()) for i in linked]
-            earlier = [v[v < leaf] for v in lists]
-            values, codes = np.unique(np.concatenate(earlier), return_inverse=True)
-            reached = np.zeros((len(linked), len(values) + 1), dtype=np.float32)
-            reached[np.repeat(np.arange(len(linked)), [len(e) for e in earlier]), codes] = 1
-            near &= reached @ reached.T == 0
+            block, sizes = block[linked], sizes[linked]
+            near &= sizes[:, None] == sizes
+            if x != y:
+                near &= block[:, None] != block
+            # A pair counts only in the first tree where both share a leaf.
+            earlier = group.column(9).take(pa.array(linked)).flatten().to_numpy().reshape(len(linked), -1)
+            for leaves in earlier.T:
+                near &= leaves[:, None] != leaves
             counts = near @ copies[linked]
             ids = node[linked]
             pairs, unseen = [], np.ones(len(ids), dtype=bool)
@@ -148,8 +191,8 @@ def _compare(cosine: float, width: int):
     return run
 
 
-def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.9, trees: int = 12,
-                    spill: float = 0.03, sample_rows: int = 100_000, seed: int = 0) -> DataFrame:
+def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.9, recall: float = 0.998,
+                    sample_rows: int = 100_000, seed: int = 0) -> DataFrame:
     """Group vectors of at least ``cosine`` similarity, as far as the forest brings them together.
 
     Returns, per row, ``key``, ``n_links`` (other rows linked directly), ``component_id``
@@ -159,33 +202,47 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
     Equal vectors are compared once and counted as often as they occur.  The trees are
     fitted on at most about ``sample_rows`` vectors; every vector is placed and compared.
-    Leaves above BLOCK vectors are compared block by block, none is cut.
+    There are as many trees as pairs at just ``cosine`` need to meet with a chance of
+    ``recall``; closer pairs meet more often.  The vectors go to the leaves of a few trees at a
+    time.  Leaves above BLOCK vectors are compared block by block, none is cut.
     """
-    source = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    single = isinstance(rows.select(vector).schema[0].dataType.elementType, FloatType)
+    source = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>" if single else "array<double>").alias("vector"))
     fits = F.coalesce(F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0), F.lit(False))
-    classes = stage(source.where(fits & F.col("id").isNotNull()).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
-    count, width = classes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    # Two hashes stand for a vector; rows that link with nothing have only one, which spreads them.
+    source = source.withColumn("fits", fits & F.col("id").isNotNull()).select(
+        "*", F.when(F.col("fits"), F.xxhash64("vector")).otherwise(F.xxhash64("id")).alias("key"), F.when(F.col("fits"), F.xxhash64(F.lit(1), "vector")).alias("key2"))
+    able = source.where("fits")
+    count, width = able.agg(F.approx_count_distinct("key", 0.02), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     drawn = F.pmod(F.xxhash64("vector", F.lit(seed)), F.lit(1 << 40)) < F.lit(sample_rows / max(count, 1) * (1 << 40))
-    sample = classes.where(drawn).select("node", "vector").toArrow().sort_by("node").column("vector").combine_chunks()
-    forest = grow(unit(_matrix(sample, width)) if len(sample) else np.zeros((0, width)), count, trees, seed)
-
-    placed = stage(classes.select("node", "copies", "vector").mapInArrow(
-        _place(forest, spill, width), "leaf long, node long, copies long, vector array<double>, leaves array<long>"), "placed")
-    blocks = F.ceil(F.col("rows") / BLOCK)
-    sizes = placed.groupBy("leaf").agg(F.count("*").alias("rows"), F.min("node").alias("lowest")).where("rows > 1").select("leaf", blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("node", "leaf"), F.col("blocks"))
+    sample = able.where(drawn).select("vector").distinct().toArrow().column("vector").combine_chunks()
+    vectors = _matrix(sample, width).astype(np.float64) if len(sample) else np.zeros((0, width))
+    forest = grow(unit(vectors[np.lexsort(vectors.T)]) if len(sample) else vectors, count, cosine, recall, seed)
+
+    classes = able.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("key").alias("key"), F.first("key2").alias("key2"))
+    placed = stage(classes.select("node", "copies", "key", "key2", "vector").mapInArrow(
+        _place(forest, width), "node long, copies long, key long, key2 long, size int, vector binary, leaves array<int>"), "placed")
+    crowded = stage(placed.select(F.posexplode("leaves").alias("tree", "leaf")).groupBy("tree", "leaf").agg(F.count("*").alias("rows"))
+                    .where(F.col("rows") > BLOCK).select("tree", "leaf", F.ceil(F.col("rows") / BLOCK).alias("blocks")), "crowded")
+    own = F.pmod(F.xxhash64("node", "tree", "leaf"), F.col("blocks"))
     meets = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("x"), F.greatest("block", other).alias("y")))
-    pairs = (placed.join(stage(sizes, "leaves"), "leaf").withColumn("block", own).withColumn("meet", F.explode(meets))
-             .select("leaf", "meet.x", "meet.y", "block", "node", "copies", "vector", "leaves"))
-    found = stage(pairs.repartition("leaf", "x", "y").sortWithinPartitions("leaf", "x", "y").mapInArrow(
-        _compare(cosine, width), "a long, b long, links long"), "found")
+    found = []
+    for first in range(0, len(forest), TREES_AT_ONCE):
+        sent = placed.select("*", F.posexplode(F.slice("leaves", first + 1, TREES_AT_ONCE)).alias("tree", "leaf")).withColumn("tree", F.col("tree") + first)
+        pairs = (sent.join(crowded, ["tree", "leaf"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+                 .withColumn("block", own).withColumn("meet", F.explode(meets))
+                 .select(F.col("tree").cast("long"), F.col("leaf").cast("long"), "meet.x", "meet.y", "block", "node", "copies", "size", "vector",
+                         F.slice("leaves", F.lit(1), F.col("tree")).alias("earlier")))
+        found.append(stage(pairs.repartition("tree", "leaf", "x", "y").sortWithinPartitions("tree", "leaf", "x", "y").mapInArrow(
+            _compare(cosine, width, np.float32 if single else np.float64), "a long, b long, links long"), "found"))
+    found = reduce(DataFrame.union, found)
 
     links = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     labels = connected_components(found.where("b is not null").select("a", "b"))
-    groups = stage(classes.join(links, "node", "left").join(labels, "node", "left")
-                   .select("vector", "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component"), "groups")
-    return source.join(groups, "vector", "left").select(
+    groups = stage(placed.select("node", "copies", "key", "key2").join(links, "node", "left").join(labels, "node", "left")
+                   .select("key", "key2", "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component"), "groups")
+    return source.select("id", "key", "key2").join(groups, ["key", "key2"], "left").select(
         F.col("id").alias(key), F.when(F.col("id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "node", "id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False)))
