@@ -9,6 +9,7 @@ from tidemark import jobs
 from tidemark.operators import history, movements, quality, rollups
 from tidemark.sources.readers import read_source
 from tidemark.sources.schemas import BILLING_EVENTS, CUSTOMERS, DAILY_PRODUCT_USAGE, PLANS, SUBSCRIPTION_HISTORY, SUBSCRIPTIONS
+from tidemark.sources import writers
 from tidemark.sources.writers import export_csv
 
 D = dt.date
@@ -104,6 +105,14 @@ def test_all_but_one_of_identical_usage_rows_are_duplicates(spark, monkeypatch):
     assert sorted((r.active_users, r.rule or "", r["count"]) for r in got) == [(5, "", 1), (5, "duplicate", 4), (6, "", 1)]
 
 
+def test_a_long_csv_export_comes_in_several_files(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(writers, "CSV_RECORDS_PER_FILE", 10)
+    rows = spark.range(0, 35, 1, 1)
+    back = export_csv(rows, f"{out_dir}/rows.csv")
+    assert len(back.inputFiles()) == 4
+    assert sorted(r.id for r in back.collect()) == list(range(35))
+
+
 def test_every_value_survives_csv(spark, out_dir):
     names = [None, "", " padded ", 'a "quoted", name', "two\nlines", "line\r\nend", "\\", "\\N", "名前", "#1", '"', "\t"]
     rows = [(str(i), name) + (None,) * 10 for i, name in enumerate(names)]
