@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,9 +18,9 @@ def read_catalogue(plans: DataFrame) -> DataFrame:
 
     The ladder lists plans with a tier in tier order (name breaks ties); others have no position.
     """
-    ranked = F.row_number().over(Window.partitionBy(F.col("tier").isNull()).orderBy("tier", "plan_name"))
-    return plans.where("plan_name is not null").select(
-        "plan_name", F.when(F.col("tier").isNotNull(), ranked).alias("position"), "tier", "monthly_price")
+    rungs = F.sort_array(F.collect_list(F.struct("tier", "plan_name", "monthly_price")))
+    ladder = plans.where("plan_name is not null").groupBy(F.col("tier").isNull()).agg(rungs.alias("rungs")).select(F.posexplode("rungs").alias("place", "plan"))
+    return ladder.select("plan.plan_name", F.when(F.col("plan.tier").isNotNull(), F.col("place") + 1).alias("position"), "plan.tier", "plan.monthly_price")
 
 
 def look_up(df: DataFrame, catalogue: DataFrame, column: str, by: str = "plan_name", **found: str) -> DataFrame:
