@@ -41,3 +41,13 @@ def test_the_live_deduplication_has_no_python_node(spark, out_dir):
     spark.createDataFrame([], BILLING_EVENTS).write.parquet(f"{out_dir}/landing")
     plan = live.first_arrivals(live.read_feed(spark, f"{out_dir}/landing", BILLING_EVENTS))._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_alert_feeds_are_read_in_small_pieces(spark, out_dir, monkeypatch):
+    from tidemark.streaming import alerts
+
+    monkeypatch.setattr(alerts, "PIECE_BYTES", 2000)
+    spark.range(0, 20_000, 1, 1).write.parquet(f"{out_dir}/rows")
+    session = alerts._feed_session(spark)
+    assert session.read.parquet(f"{out_dir}/rows").rdd.getNumPartitions() > 10
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")

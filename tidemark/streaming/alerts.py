@@ -24,6 +24,8 @@ FEEDS = {
     "daily_product_usage": DAILY_PRODUCT_USAGE,
     "support_tickets": SUPPORT_TICKETS,
 }
+#: Kept in memory, rows take about ten times their space in the feed files, so tasks read smaller pieces of them.
+PIECE_BYTES = 16 << 20
 ALERT_COLUMNS = ["customer_id", "metric_month", "risk_score"]
 ALERT_SCHEMA = "customer_id string, metric_month date, risk_score int"
 
@@ -93,6 +95,16 @@ def process_batch(batch: DataFrame, batch_id: int, base: str, customers: DataFra
         batch.unpersist()
 
 
+def _feed_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` whose tasks read the feeds in pieces of PIECE_BYTES."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(PIECE_BYTES))
+    return session
+
+
 def risk_alert_stream(
     spark: SparkSession,
     landing_dirs: dict[str, str],
@@ -102,7 +114,8 @@ def risk_alert_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the alert stream over the three landing folders; state lives below ``base``."""
-    streams = {name: read_feed(spark, landing_dirs[name], schema) for name, schema in FEEDS.items()}
+    session = _feed_session(spark)
+    streams = {name: read_feed(session, landing_dirs[name], schema) for name, schema in FEEDS.items()}
     writer = (
         tagged_union(streams)
         .writeStream.option("checkpointLocation", f"{base}/checkpoint")
