@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tidemark import jobs
 from tidemark.plans import refresh, releases
 from tidemark.operators import fact as fact_ops
+from tidemark.sources import readers
 from tidemark.sources.readers import SourceError, read_source, read_sources
+from tidemark.sources.schemas import SOURCE_SCHEMAS
 
 
 def test_missing_source_fails_before_anything_is_read(spark, out_dir):
@@ -37,6 +39,31 @@ def test_csv_round_trip(spark, data_root, out_dir):
     assert sorted(back.collect()) == sorted(src.collect())
 
 
+@pytest.mark.parametrize("company, end, tasks", [
+    ('"A ""b"", c"', "\n", "many"), ('"A ""b"", c"', "\r\n", "many"), ("plain", "\n", "many"),
+    ('"A\nb, ""c"""', "\n", "one"), ('"A\rb"', "\n", "one"), ('A "b', "\n", "one"),
+])
+def test_a_large_csv_file_is_read_by_many_tasks_where_lines_are_records(spark, tmp_path, monkeypatch, company, end, tasks):
+    # Made-up customers; one record lacks its last fields.
+    columns = [f.name for f in SOURCE_SCHEMAS["subscriptions"]]
+    rows = [f"C{i},{company},2024-01-01,2024-01-01,,active,Basic,Basic,good" for i in range(2000)]
+    file = tmp_path / "subscriptions.csv" / "delivery.csv"
+    file.parent.mkdir()
+    file.write_bytes(end.join([",".join(columns), *rows, "C-short,x", ""]).encode())
+    (file.parent / "more.csv").write_bytes(end.join([",".join(columns), rows[0], ""]).encode())
+    whole = readers.read_csv(spark, str(file.parent), "subscriptions", broken="_record").collect()
+    monkeypatch.setattr(readers, "LARGE_CSV_BYTES", 10_000)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = readers.read_csv(spark, str(file.parent), "subscriptions", broken="_record")
+        most = read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert sorted(map(str, read.collect())) == sorted(map(str, whole)) and len(whole) == 2002
+        assert (most < 1000) == (tasks == "many")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_source_load_stores_sources_unchanged(spark, data_root, out_dir):
     folder = f"{data_root}/sf0.001"
     counts = {r.source_name: (r.row_count, r.column_count) for r in jobs.source_load(spark, folder, out_dir).collect()}
